@@ -7,12 +7,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import earlier, utc_hour
+from tidewatch.functions.times import earlier, from_epoch, utc_hour
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-# The access log's time, dd/MM/yyyy:HH:mm:ss, with optional leading zeros.
-_LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
-_LOG_YEARS = (1971, 2285)
+# The access log's time, dd/MM/yyyy:HH:mm:ss with optional leading zeros, and the range of each part.
+_LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+_LOG_TIME_RANGES = ((1, 31), (1, 12), (1971, 2285), (0, 23), (0, 59), (0, 59))
 # A zone offset: a sign and HHMM, up to 14:59.
 _ZONE_OFFSET = r"\A[+-](0[0-9]|1[0-4])[0-5][0-9]\z"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,10 +34,16 @@ def strict_integer(text: Column, data_type: str = "long") -> Column:
 
 def log_time(text: Column) -> Column:
     """A time of the access log, on the 24-hour clock and in UTC. Impossible dates do not roll over."""
+    # Plain arithmetic is several times faster here than Spark's timestamp parser or constructor.
     parts = F.split(F.replace(text, F.lit("/"), F.lit(":")), ":")
-    day, month, year, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
-    instant = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(year.between(*_LOG_YEARS) & text.rlike(_LOG_TIME), instant)
+    numbers = (F.get(parts, i).try_cast("int") for i in range(len(_LOG_TIME_RANGES)))
+    day, month, year, hour, minute, second = (
+        F.when(number.between(*allowed), number) for number, allowed in zip(numbers, _LOG_TIME_RANGES)
+    )
+    first_of_month = F.make_date(year, month, F.lit(1))
+    days = F.unix_date(first_of_month).cast("long") + day - 1
+    is_real = (day <= F.dayofmonth(F.last_day(first_of_month))) & text.rlike(_LOG_TIME)
+    return from_epoch(F.when(is_real, ((days * 24 + hour) * 60 + minute) * 60 + second))
 
 
 def noon_as_midnight(ts: Column) -> Column:

@@ -18,9 +18,11 @@ ARCHIVE_SCHEMA = "shard BIGINT, record_offset BIGINT, payload STRING, append_dat
 
 def screen(parsed: DataFrame, output: str, strict: bool) -> DataFrame:
     """The valid ones of parsed lines. The others go to `quarantine`, or with `strict` fail the job."""
-    if not strict:
-        store(malformed(parsed), output, "quarantine")
-    return valid(parsed, strict)
+    if strict:
+        # Checked up front, so that a job that fails has not yet touched the tables of its last run.
+        valid(parsed, strict=True).count()
+    store(malformed(parsed).where(F.lit(not strict)), output, "quarantine")
+    return valid(parsed)
 
 
 def load_behavior_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

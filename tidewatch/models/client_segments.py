@@ -31,17 +31,21 @@ def segment_clients(requests: DataFrame, segments: int = 5, restarts: int = 3) -
     K-means can settle on a poor grouping, so the best of several `restarts` is kept.
     """
     profiles = materialize(client_profiles(requests))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    point = [F.log1p(name) for name in PROFILE]
     # Most addresses share their profile with many others, so each profile is trained on once, with a weight.
-    weighted = materialize(profiles.groupBy(*PROFILE).count()).withColumn("features", array_to_vector(F.array(*point)))
-    fits = (KMeans(k=segments, weightCol="count", tol=1e-2, seed=seed).fit(weighted) for seed in range(restarts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    points = materialize(profiles.groupBy(*PROFILE).count()).select(
+        array_to_vector(F.array(*map(F.log1p, PROFILE))).alias("features"), "count"
+    )
+    if points.count() <= segments:
+        centres = [row.features for row in points.take(segments)] or [[0.0] * len(PROFILE)]
+    else:
+        fits = (KMeans(k=segments, weightCol="count", tol=1e-2, seed=seed).fit(points) for seed in range(restarts))
+        centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    choices = (
+        F.struct(_distance(centre), F.lit(number).alias("segment"))
+        for number, centre in enumerate(sorted(list(map(float, centre)) for centre in centres))
+    )
+    return profiles.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
-    def distance(centre: list[float]) -> Column:
-        return sum((value - target) ** 2 for value, target in zip(point, centre))
 
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    choices = (F.struct(distance(centre), F.lit(number).alias("segment")) for number, centre in enumerate(centres))
-    return profiles.withColumn("segment", F.array_min(F.array(*choices))["segment"])
+def _distance(centre: list[float]) -> Column:
+    return sum((F.log1p(name) - target) ** 2 for name, target in zip(PROFILE, centre))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import floor_div, micros
 from tidewatch.operators.rows import named
 
-_SHORTEST_BLOCK = "1 hour"
+_SHORTEST_BLOCK = "15 minutes"
 # Stands for the opening time of the burst before a key's first one.
 _LONG_AGO = -(2**62)
 

@@ -64,67 +64,96 @@ def hops_through_hubs(links: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).select("node", F.col("hops").cast("long"), "origin")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The long-run share of time, `score`, that a random walker spends at each `node`.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """The long-run share of time, `score`, that a random walker spends at each distinct `node`.
 
-    `edges` are unique in `source` and `target`, which must be among the distinct `nodes`, and have a
-    `weight`. The walker follows an edge with probability `damping`. Otherwise, and always from a dead
-    end, they jump to any node. Iteration ends once a step changes no score by more than the fraction
-    `tolerance` of itself.
+    `edges` are unique in `source` and `target`, which are among the nodes, and have a `weight`. The
+    walker follows an edge with probability `damping`. Otherwise, and always from a dead end, they jump
+    to any node. Iteration ends once a step changes no score by more than `tolerance` times itself.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    edges = materialize(edges.select(F.col("source").alias("node"), "target", "weight"))
-    # A node's edges are divided into parts of a bounded size, and its score is sent to each part.
-    outgoing = (
-        edges.unionByName(nodes.select("node"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("weight").alias("total"), F.ceil(F.count("target") / _EDGES_PER_PART).alias("parts"))
-    )
-    scores = materialize(outgoing.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
-    flows = (
-        lookup(edges, scores, ["node"])
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "parts").alias("part"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
-        .repartition(shuffle_partitions(edges.sparkSession), "node", "part")
-        .persist()
-    )
+    edges = materialize(edges)
+    nodes = materialize(_numbered_nodes(nodes, edges, damping))
+    n_nodes, most_parts = nodes.agg(F.count("*"), F.max("parts")).first()
+    if n_nodes == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    # The flows stay partitioned by their join keys, so a step shuffles only the scores.
+    keys = ["id", "part"] if most_parts > 1 else ["id"]
+    flows = materialize(_flows(nodes, edges)).repartition(shuffle_partitions(edges.sparkSession), *keys).persist()
     try:
+        flows.count()
+        arrivals = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
         while True:
-            state = scores.agg(
-                F.count("*").alias("nodes"),
-                F.sum("score").alias("mass"),
-                F.sum(F.when(F.col("parts") > 0, F.col("score")).otherwise(0)).alias("walking"),
-                F.max(F.abs(1 - F.col("before") / F.col("score"))).alias("change"),
+            jumping, change = arrivals.agg(
+                F.sum(F.col("score") * F.col("jump_chance")), F.max(F.abs(1 - F.col("before") / F.col("score")))
             ).first()
-            if state.nodes == 0 or state.change <= tolerance:
-                return scores.select("node", (F.col("score") / F.lit(state.mass)).alias("score"))
-            # The jump is worked out only once for several steps, which leaves the fixed point as it is.
-            jump = (state.mass - damping * state.walking) / state.nodes
-            moved = scores
-            for _ in range(_STEPS_PER_CHECK - 1):
-                moved = _walk(moved, flows, scores, jump)
-            moved = materialize(moved)
-            scores = materialize(_walk(moved, flows, moved, jump))
+            if change <= tolerance:
+                break
+            # The jumps are totalled only once for several steps, which leaves the fixed point as it is.
+            arrivals = arrivals.withColumn("jump", F.lit(jumping / n_nodes))
+            for _ in range(_STEPS_PER_CHECK):
+                arrivals = _walk(arrivals, flows, keys)
+            arrivals = materialize(arrivals)
     finally:
         flows.unpersist()
+    time_spent = nodes.join(arrivals, "id").select("node", (F.col("score") * F.col("stay")).alias("score"))
+    return time_spent.withColumn("score", F.col("score") / time_spent.agg(F.sum("score")).first()[0])
 
 
-def _walk(scores: DataFrame, flows: DataFrame, stored: DataFrame, jump: float) -> DataFrame:
-    """The scores one step later, beside those of the `stored` table in `before`."""
-    senders = scores.where(F.col("parts") > 0).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    received = flows.join(senders.hint("shuffle_hash"), ["node", "part"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-    )
-    jumped = stored.select("node", "parts", *named(before=F.col("score"), score=F.lit(jump)))
-    return (
-        received.unionByName(jumped, allowMissingColumns=True)
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each node with a short `id`, the number of `parts` for its edges, and how a walker leaves it.
+
+    Loops make a walk converge slowly, so they are solved here. What is iterated is how often a walker
+    arrives at a node, and `stay` is the number of steps that they then spend there on average.
+    """
+    weight = F.col("weight").cast("double")
+    totals = (
+        edges.withColumnRenamed("source", "node")
+        .unionByName(nodes.select("node"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(*named(parts=F.max("parts"), before=F.max("before"), score=F.sum("score")))
+        .agg(
+            F.sum(weight).alias("total"),
+            F.sum(F.when(F.col("target") == F.col("node"), weight)).alias("loop"),
+            (F.floor(F.count("target") / _EDGES_PER_PART) + 1).alias("parts"),
+        )
+    )
+    stay = 1 / (1 - F.zeroifnull(damping * F.col("loop") / F.col("total")))
+    leaving = named(
+        stay=stay,
+        jump_chance=F.when(F.isnull("total"), 1.0).otherwise((1 - damping) * stay),
+        chance_per_weight=damping * stay / F.col("total"),
+    )
+    return totals.select("node", F.monotonically_increasing_id().alias("id"), "parts", *leaving)
+
+
+def _flows(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `chance` of going from each `id` to each `target`. A hub's edges are spread over its parts.
+
+    Each node also gets a flow of no chance to itself, which takes its own facts along to the next step.
+    """
+    sources = nodes.select(F.col("node").alias("source"), "id", "parts", "chance_per_weight")
+    targets = nodes.select(*named(target=F.col("node"), target_id=F.col("id")))
+    moves = lookup(lookup(edges.where(F.col("source") != F.col("target")), sources, ["source"]), targets, ["target"])
+    onward = named(
+        part=F.pmod(F.xxhash64("target_id"), "parts"),
+        target=F.col("target_id"),
+        chance=F.col("weight") * F.col("chance_per_weight"),
+    )
+    own = nodes.select("id", *named(part=F.lit(0), target=F.col("id"), chance=F.lit(0.0)), "parts", "jump_chance")
+    return moves.select("id", *onward).unionByName(own, allowMissingColumns=True)
+
+
+def _walk(arrivals: DataFrame, flows: DataFrame, keys: list[str]) -> DataFrame:
+    """The arrivals one step later, with the present ones in `before`."""
+    if "part" in keys:
+        arrivals = arrivals.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sent = flows.join(arrivals.select(*keys, "score", "jump").hint("shuffle_hash"), keys)
+    return sent.groupBy(F.col("target").alias("id")).agg(
+        (F.sum(F.col("score") * F.col("chance")) + F.max("jump")).alias("score"),
+        F.max(F.when(F.col("target") == F.col("id"), F.col("score"))).alias("before"),
+        *(F.max(name).alias(name) for name in ("jump", "parts", "jump_chance")),
     )
 
 

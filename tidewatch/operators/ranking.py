@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import ranking_text
-from tidewatch.functions.times import later
+from tidewatch.functions.times import floor_div, later
+from tidewatch.operators.joins import lookup
 from tidewatch.operators.rows import present
 from tidewatch.operators.windows import Windows, per_window, summed_stretches
 
-# Up to this overlap, stretches have so few different ranges that they compete as they are.
-_SHORT_OVERLAP = 16
+# Long stretches are cut into pieces in steps, each this many times finer than the one before.
+_CUT_RATIO = 8
 
 
 def by_count(key: str, count: str = "cnt") -> list[Column]:
@@ -44,11 +46,13 @@ def top_n_per_window(
     """The first `n` keys of every group and window, from the keys' stretches.
 
     A stretch that is beaten by `n` others over the same range of windows cannot rank in any of them.
-    Those go first, so that the number of rows expanded does not grow with the number of keys.
+    Those go first, so that the number of rows expanded does not grow with the number of keys. Long
+    stretches seldom share a range, so they also compete in ever shorter, aligned pieces.
     """
-    if windows.overlap > _SHORT_OVERLAP:
-        stretches = _aligned_pieces(stretches, windows.overlap)
-    contenders = top_n(stretches, ["start", "stop", *groups], order, n).drop("rnk")
+    same_range = ["start", "stop", *groups]
+    contenders = top_n(stretches, same_range, order, n).drop("rnk")
+    for power in range(int(math.log(windows.overlap / 2, _CUT_RATIO)), 0, -1):
+        contenders = top_n(_cut(contenders, _CUT_RATIO**power), same_range, order, n).drop("rnk")
     return top_n(per_window(contenders, windows), ["window_end", *groups], order, n)
 
 
@@ -61,6 +65,24 @@ def most_frequent(
     return top.select("window_end", *groups, "rnk", key, "cnt")
 
 
+def with_places(pane_rows: DataFrame, rankings: DataFrame, key: str, windows: Windows) -> DataFrame:
+    """Add the `places` that a pane's key holds in the pane's windows, as `window_end`, `rnk` and `cnt`.
+
+    The places are gathered per block of windows first, so that a pane meets one row in the join.
+    A pane without places has an empty array or is left out.
+    """
+    block = floor_div(windows.start("window_end") - 1, windows.overlap)
+    nearby = (
+        rankings.withColumn("_block", F.explode(F.array(block - 1, block)))
+        .groupBy(key, "_block")
+        .agg(F.collect_list(F.struct("window_end", "rnk", "cnt")).alias("places"))
+    )
+    blocked = pane_rows.withColumn("_block", floor_div(F.col("start"), windows.overlap))
+    ends = {"_first": windows.end(F.col("start")), "_last": windows.end(F.col("stop") - 1)}
+    own = F.filter("places", lambda place: place["window_end"].between(F.col("_first"), F.col("_last")))
+    return lookup(blocked.withColumns(ends), nearby, [key, "_block"]).select(*pane_rows.columns, own.alias("places"))
+
+
 def ranking_changes(rankings: DataFrame, former: DataFrame, key: str, prefix: str) -> DataFrame:
     """The places whose key or count is not as in `former`, with the former values under `prefix`."""
     former_key, former_cnt = prefix + key, prefix + "cnt"
@@ -78,17 +100,9 @@ def ranking_reports(rankings: DataFrame, key: str, header_delay: str = "0 second
     return windows.select("window_end", report.alias("report"))
 
 
-def _aligned_pieces(stretches: DataFrame, longest: int) -> DataFrame:
-    """Cut stretches into the fewest pieces that are 2**k windows long and start at a multiple of that.
-
-    Long stretches rarely share a range, but their pieces do.
-    """
-    pieces = []
-    for k in range(longest.bit_length()):
-        length = 1 << k
-        low, high = F.shiftright(F.col("start") + length - 1, k), F.shiftright("stop", k)
-        for bound, index in ((low, low), (high, high - 1)):
-            piece = F.struct((index * length).alias("start"), ((index + 1) * length).alias("stop"))
-            pieces.append(F.when((low < high) & (bound.bitwiseAND(1) == 1), piece))
-    cut = stretches.withColumn("piece", F.explode(F.array(*pieces))).where(present("piece"))
-    return cut.withColumns({"start": F.col("piece.start"), "stop": F.col("piece.stop")}).drop("piece")
+def _cut(stretches: DataFrame, length: int) -> DataFrame:
+    """Cut stretches at every window number that is a multiple of `length`."""
+    first = floor_div(F.col("start"), length) * length
+    pieces = stretches.withColumn("_from", F.explode(F.sequence(first, F.col("stop") - 1, F.lit(length))))
+    bounds = {"start": F.greatest("start", "_from"), "stop": F.least("stop", F.col("_from") + length)}
+    return pieces.withColumns(bounds).drop("_from")

@@ -24,4 +24,5 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into each later filter that uses it, but filters stay behind
     a generator. This one generates a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+    computed = rows.withColumn("_computed", F.array(F.struct(*named(**columns))))
+    return computed.select(*rows.columns, F.inline_outer("_computed"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import later
-from tidewatch.operators.timeline import Timeline, following
+from tidewatch.operators.timeline import Timeline, following, next_values
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,17 +48,17 @@ def attempts(events: DataFrame, keys: Sequence[str], pattern: Pattern) -> DataFr
     """
     events = events.where(pattern.concerns())
     event = F.struct(*(name for name in events.columns if name not in keys))
-    timeline = Timeline.of(events, keys).next_values("next", F.when(pattern.then, event), pattern.times)
-
+    scans = {"next": next_values(F.when(pattern.then, event), pattern.times)}
     matched = F.size("next") == pattern.times
     if pattern.adjacent:
-        timeline = timeline.scan(_adjacent=following(F.coalesce(pattern.then, F.lit(False))))
+        scans["_adjacent"] = following(F.coalesce(pattern.then, F.lit(False)))
         matched &= F.col("_adjacent")
     deadline = F.lit(None).cast("timestamp")
     if pattern.within is not None:
         deadline = later("ts", pattern.within)
         matched &= last_event()["ts"] < deadline
-    return timeline.rows.where(pattern.begin).select(
+    beginnings = Timeline.of(events, keys).scan(**scans).rows.where(pattern.begin)
+    return beginnings.select(
         *keys, event.alias("begin"), "next", deadline.alias("deadline"), matched.alias("matched")
     )
 

@@ -49,6 +49,8 @@ class Scan:
     summary: Callable[[Column, Column], Column]
     # The result from the fold within the slice and the fold over the other slices.
     merge: Callable[[Column, Column], Column]
+    # If set, a slice's summary is made from only this many of its first values.
+    depth: int | None = None
 
 
 def previous(value: Column) -> Scan:
@@ -91,6 +93,26 @@ def sum_before(value: Column) -> Scan:
     )
 
 
+def next_values(value: Column, count: int) -> Scan:
+    """An array of the nearest `count` later values that are not null, or of as many as there are."""
+
+    def joined(*arrays: Column) -> Column:
+        return F.slice(F.concat(*(F.coalesce(array, F.array()) for array in arrays)), 1, count)
+
+    def in_order(column: Column, position: Column) -> Column:
+        entry = F.when(column.isNotNull(), F.struct(position.alias("position"), column.alias("values")))
+        # Null, not empty, so that the search goes on past a slice without values.
+        return F.when(F.count(column) > 0, F.flatten(F.sort_array(F.collect_list(entry))["values"]))
+
+    return Scan(
+        F.when(value.isNotNull(), F.array(value)),
+        fold=lambda name, window: joined(*(_lead(name, i + 1).over(window) for i in range(count))),
+        summary=in_order,
+        merge=joined,
+        depth=count,
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in order within their keys. Scans can be chained, and all of them share one shuffle."""
@@ -98,7 +120,8 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _sliced: bool
+    # Whether a row's key is cut into slices. None if no key is.
+    _is_large: Column | None = None
 
     @classmethod
     def of(
@@ -116,13 +139,11 @@ class Timeline:
         """
         cuts = _draw_cuts(rows if like is None else like, keys, order)
         if keys and not cuts:
-            return cls(rows, tuple(keys), tuple(order), False)
-        number = _count_at_or_before(cuts, _position(rows, keys, order))
+            return cls(rows, tuple(keys), tuple(order))
+        sliced = _with_slice(rows, cuts, _position(rows, keys, order))
         if not keys:
-            sliced = rows.withColumns({_SLICE: number, _WHOLE: present(*order)})
-            return cls(sliced, (_WHOLE,), tuple(order), True)
-        is_large = F.xxhash64(*keys).isin(sorted({cut[0] for cut in cuts}))
-        return cls(rows.withColumn(_SLICE, F.when(is_large, number)), tuple(keys), tuple(order), True)
+            return cls(sliced.withColumn(_WHOLE, present(*order)), (_WHOLE,), tuple(order), F.lit(True))
+        return cls(sliced, tuple(keys), tuple(order), F.xxhash64(*keys).isin(sorted({cut[0] for cut in cuts})))
 
     @property
     def rows(self) -> DataFrame:
@@ -131,43 +152,29 @@ class Timeline:
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
         rows = self._rows.withColumns({name: scan.value for name, scan in scans.items()})
-        return self._fold(rows, scans, to_summarize=rows)
-
-    def next_values(self, name: str, value: Column, count: int) -> Timeline:
-        """Add an array of the nearest `count` later values that are not null, or of all that exist."""
-
-        def joined(*arrays: Column) -> Column:
-            return F.slice(F.concat(*(F.coalesce(array, F.array()) for array in arrays)), 1, count)
-
-        def in_order(column: Column, position: Column) -> Column:
-            entry = F.when(column.isNotNull(), F.struct(position.alias("position"), column.alias("values")))
-            return F.flatten(F.sort_array(F.collect_list(entry))["values"])
-
-        scan = Scan(
-            F.when(value.isNotNull(), F.array(value)),
-            fold=lambda column, window: joined(*(_lead(column, i + 1).over(window) for i in range(count))),
-            summary=in_order,
-            merge=joined,
-        )
-        rows = self._rows.withColumn(name, scan.value)
-        # Only a slice's first `count` values matter to earlier slices, so no more are collected.
-        values_first = self._in_slice().orderBy(F.isnull(name), *self._order)
-        numbered = rows.withColumn("_number", F.row_number().over(values_first))
-        return self._fold(rows, {name: scan}, to_summarize=numbered.where(F.col("_number") <= count))
+        result = rows.withColumns({name: scan.fold(name, self._in_slice()) for name, scan in scans.items()})
+        if self._is_large is None:
+            return replace(self, _rows=result)
+
+        large = rows.where(self._is_large)
+        if plain := {name: scan for name, scan in scans.items() if scan.depth is None}:
+            result = self._complete(result, plain, large)
+        for name, scan in scans.items():
+            if scan.depth is not None:
+                number = F.row_number().over(self._in_slice().orderBy(F.isnull(name), *self._order))
+                first_values = large.withColumn("_number", number).where(F.col("_number") <= scan.depth)
+                result = self._complete(result, {name: scan}, first_values)
+        return replace(self, _rows=result)
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *([_SLICE] if self._sliced else [])).orderBy(*self._order)
-
-    def _fold(self, rows: DataFrame, scans: dict[str, Scan], to_summarize: DataFrame) -> Timeline:
-        near = rows.withColumns({name: scan.fold(name, self._in_slice()) for name, scan in scans.items()})
-        if not self._sliced:
-            return replace(self, _rows=near)
+        parts = self._keys if self._is_large is None else (*self._keys, _SLICE)
+        return Window.partitionBy(*parts).orderBy(*self._order)
 
+    def _complete(self, near: DataFrame, scans: dict[str, Scan], values: DataFrame) -> DataFrame:
+        """Merge the results within each slice with what `values` hold in the key's other slices."""
         position = F.struct(*self._order)
-        summaries = (
-            to_summarize.where(present(_SLICE))
-            .groupBy(*self._keys, _SLICE)
-            .agg(*(scan.summary(F.col(name), position).alias(name) for name, scan in scans.items()))
+        summaries = values.groupBy(*self._keys, _SLICE).agg(
+            *(scan.summary(F.col(name), position).alias(name) for name, scan in scans.items())
         )
         across = Window.partitionBy(*self._keys).orderBy(_SLICE)
         slice_id = F.struct(*self._keys, _SLICE)
@@ -178,7 +185,7 @@ class Timeline:
         # `far` has one row per slice of a large key, so MAX_CUTS bounds its size.
         both = near.join(F.broadcast(far), slice_id == F.col("_slice_id"), "left")
         merged = {name: scan.merge(F.col(name), F.col("_far")[name]) for name, scan in scans.items()}
-        return replace(self, _rows=both.withColumns(merged).drop("_slice_id", "_far"))
+        return both.withColumns(merged).drop("_slice_id", "_far")
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -193,7 +200,7 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Col
     """A row's place among all rows, as an array of integers: its key's hash, then its order columns."""
     types = dict(rows.dtypes)
     numbers = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order)
-    return F.array(F.xxhash64(*keys) if keys else F.lit(0), *numbers).cast("array<long>")
+    return F.array(*(number.cast("long") for number in (F.xxhash64(*keys) if keys else F.lit(0), *numbers)))
 
 
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[list[int]]:
@@ -207,7 +214,7 @@ def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     min_cuts = int(spark.conf.get(MIN_CUTS_SETTING, _MIN_CUTS)) if keys else 1
     partitions = shuffle_partitions(spark)
     drawn = (
-        rows.select(*keys, *order)
+        rows.select(*keys, *(name for name in order if name not in keys))
         .sample(1 / rows_per_cut, seed=0)
         .select(_position(rows, keys, order).alias("position"))
         # Each of these few tasks hands in its best candidates, in place of each task of the scan.
@@ -219,12 +226,14 @@ def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     return sorted(row.position for row in drawn if cuts_of_key[row.position[0]] >= min_cuts)
 
 
-def _count_at_or_before(cuts: list[list[int]], position: Column) -> Column:
-    """How many of the sorted `cuts` do not come after `position`, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<long>>")
-    steps = F.lit([1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(table, found + step - 1) <= position, found + step).otherwise(found),
-    )
+def _with_slice(rows: DataFrame, cuts: list[list[int]], position: Column) -> DataFrame:
+    """Number each row's slice by how many of the sorted `cuts` are at or before its position.
+
+    This is a binary search with one projection for each halving, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for bit in reversed(range(max(len(cuts), 1).bit_length())):
+        midpoints = F.from_json(F.lit(json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])), "array<array<long>>")
+        upper_half = F.when(F.get(midpoints, _SLICE) <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
+    return rows.drop("_position")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import later
 from tidewatch.operators.graphs import connected_components, hops_through_hubs
 from tidewatch.operators.joins import lookup, with_group_totals
+from tidewatch.operators.ranking import with_places
 from tidewatch.operators.rows import named, present
 from tidewatch.operators.sequences import last_event
 from tidewatch.operators.time_joins import as_of_join
@@ -55,9 +56,9 @@ def alerts_from_hot_clients(
     beginnings = alerts(logins).select(
         "begin.seq", "user_id", "begin.ip", *named(start=windows.start("begin.ts"), stop=windows.stop("begin.ts"))
     )
-    ranks = F.filter("places", lambda place: place["number"] < F.col("stop"))["rnk"]
+    ranks = F.col("places.rnk")
     return (
-        lookup(beginnings, traffic.hot_client_panes(requests, windows, n), ["ip", "start"])
+        with_places(beginnings, traffic.hot_traffic(requests, "ip", windows, n), "ip", windows)
         .select("seq", "user_id", "ip", *named(hot_windows=F.size(ranks).cast("long"), best_rnk=F.array_min(ranks)))
         .where(F.col("hot_windows") > 0)
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import later
 from tidewatch.operators.graphs import page_rank
-from tidewatch.operators.joins import lookup, with_group_totals
-from tidewatch.operators.ranking import most_frequent
+from tidewatch.operators.joins import with_group_totals
+from tidewatch.operators.ranking import most_frequent, with_places
 from tidewatch.operators.rows import named, present
 from tidewatch.operators.timeline import Timeline, following
 from tidewatch.operators.windows import Windows, panes, stretches, with_run
@@ -30,30 +30,13 @@ def hot_traffic(
     return most_frequent(requests, key, windows, n)
 
 
-def hot_client_panes(requests: DataFrame, windows: Windows = SLIDING_MINUTE, n: int = TOP_N) -> DataFrame:
-    """The client rankings, arranged to be looked up by a client and a time.
-
-    One row per `ip` and pane `start` lists the client's `places` in the windows from `start` on, as
-    far as a pane can reach: structs of the window's `number`, its `window_end`, `rnk` and `cnt`.
-    """
-    number = windows.start("window_end") - 1
-    place = F.struct(number.alias("number"), "window_end", "rnk", "cnt")
-    return (
-        hot_traffic(requests, "ip", windows, n)
-        .withColumn("start", F.explode(F.sequence(number - windows.overlap + 1, number)))
-        .groupBy("ip", "start")
-        .agg(F.collect_list(place).alias("places"))
-    )
-
-
 def hot_client_top_pages(requests: DataFrame, windows: Windows = SLIDING_MINUTE, n: int = TOP_N) -> DataFrame:
     """The busiest clients, each with its number of different urls and the one it requested most."""
     url_panes = panes(requests.where(present("ip")), ["ip", "url"], windows, url_cnt=F.count("url"))
     ranking = ("window_end", "rnk", "ip", "cnt")
     per_url = (
-        lookup(url_panes, hot_client_panes(requests, windows, n), ["ip", "start"])
-        .select("ip", "url", "url_cnt", "stop", F.inline("places"))
-        .where(F.col("number") < F.col("stop"))
+        with_places(url_panes, hot_traffic(requests, "ip", windows, n), "ip", windows)
+        .select("ip", "url", "url_cnt", F.inline("places"))
         .groupBy(*ranking, "url")
         .agg(F.sum("url_cnt").alias("url_cnt"))
     )

@@ -73,7 +73,10 @@ SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, http_met
 FROM {counts(in_windows(ALL_REQUESTS, SLIDING_HOUR), "http_method")} WHERE http_method IS NOT NULL
 """
 
-TOP_N_PER_WINDOW = f"SELECT * FROM {ranking(_PURCHASE_WINDOWS, 'item_id', n=5)}"
+TOP_N_PER_WINDOW = f"""
+WITH known AS (FROM {_PURCHASE_WINDOWS} WHERE item_id IS NOT NULL)
+SELECT * FROM {ranking("known", "item_id", n=5)}
+"""
 
 
 def _closed_minutes(events: str, key: str, delay_ms: int) -> str:

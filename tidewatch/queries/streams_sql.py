@@ -13,6 +13,7 @@ from tidewatch.queries.common_sql import (
     REQUESTS,
     SLIDING_HOUR,
     SLIDING_MINUTE,
+    VIEWS,
     counts,
     in_windows,
     parsed_behavior,
@@ -79,6 +80,11 @@ FROM (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY ms) AS v
 GROUP BY user_id, visit
 """
 
+EXACT_WINDOW_VISITORS = f"""
+SELECT window_end, count(*) AS n_views, count(DISTINCT user_id) AS est_users
+FROM {in_windows(VIEWS, SLIDING_HOUR)} WHERE user_id IS NOT NULL GROUP BY window_end
+"""
+
 CLIENT_WINDOW_COUNTS_STREAM = f"SELECT * FROM {counts(in_windows(REQUESTS, SLIDING_MINUTE), 'ip')}"
 
 FAILED_LOGIN_TRAFFIC_STREAM = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -82,6 +83,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Insert or update `rows`, which hold each key once, unless `change` was committed before."""
+        if change == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", change):
+            raise ValueError(f"{change!r} cannot be the name of a change, which becomes part of a folder's name")
         if self.has(change):
             return
         self._commit(rows, change)

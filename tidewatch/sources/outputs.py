@@ -20,7 +20,8 @@ def store(rows: DataFrame, folder: str, name: str, partition_by: str | None = No
         rows.write.mode("overwrite").parquet(path)
     else:
         # Unlike a repartition, a rebalance spreads an oversized value over several tasks.
-        rows.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
