@@ -7,6 +7,7 @@ a few keys, sit exactly on every bound, repeat, lack values and carry the extrem
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -35,6 +36,8 @@ _IDS = (1, 1, 1, 1, 2, 3, 9, 10, 11, -5, 0, _LONG - 1, -_LONG, None)
 _IPS = ("10.0.0.1", "10.0.0.1", "10.0.0.1", "10.0.0.10", "10.0.0.2", "2001:db8::1", "", None, "～", "😀")
 _URLS = ("/", "/", "/a", "/A", "/a/", "/é", "/e\u0301", "/%s", "/～", "/😀", "", None)
 _BEHAVIORS = ("pv",) * 6 + ("cart", "cart", "buy", "buy", "fav", "PV", "pv ", "", None)
+_LOGIN_TYPES = ("fail",) * 7 + ("success",) * 3 + ("FAIL", None)
+_ORDER_TYPES = ("create",) * 4 + ("pay",) * 3 + ("cancel", "PAY", None)
 
 _ODD_BEHAVIOR_LINES = (
     None,
@@ -138,58 +141,86 @@ def write_empty_tables(folder: Path) -> str:
 
 
 def write_awkward_tables(folder: Path, seed: int = 7, size: int = 900) -> str:
-    """Write every table as a folder of two files."""
-    rng = random.Random(seed)
-    pick = rng.choice
-
-    def second() -> int:
-        return _MIDNIGHT + pick(_BOUNDS) + rng.randint(-6, 6)
-
-    def epoch(per_second: int = 1) -> int | None:
-        if rng.random() < 0.06:
-            return pick((None, 0, -1, 1, 1, 10**10 * per_second - 1, 10**10 * per_second, _LONG - 1, -_LONG))
-        return second() * per_second + pick((0, 0, 1, 500, 999)) % per_second
-
-    def numbered(rows: list[tuple], per_second: int = 1) -> list[tuple]:
-        """Add resent copies, and number the rows with gaps in an order that is only roughly that of time."""
-        rows = rows + rng.sample(rows, size // 10)
-        rows.sort(key=lambda row: (row[-1] or 0) / per_second + rng.expovariate(1 / 60))
-        return [(seq, *row) for seq, row in zip(sorted(rng.sample(range(-(10**12), 10**12), len(rows))), rows)]
-
-    def shopping() -> tuple:
-        return pick(_IDS), pick(_IDS), pick((1, 1, 2, -3, None)), pick(_BEHAVIORS), epoch()
-
-    def log_line() -> str:
-        time = datetime(1970, 1, 1) + timedelta(seconds=second())
-        return f"{pick(_IPS)} - x {time:%d/%m/%Y:%H:%M:%S} {pick(_ZONES)} GET {pick(_URLS)}{pick(('', '  ', ' HTTP/1.1 200'))}"
-
-    events = [shopping() for _ in range(size)]
-    lines = [(",".join(map(str, row)), row[-1]) for row in (shopping() for _ in range(size))]
-    lines += [(line, _MIDNIGHT) for line in _ODD_BEHAVIOR_LINES]
-    records = [
-        (offset, pick((0, 0, 1, -1)), pick(("test", "test", "Test")), None, line, datetime(2024, 3, 10) + timedelta(seconds=pick(_BOUNDS)))
-        for offset, (line, _) in zip(rng.sample(range(2**32 - size, 2**32 + size), len(lines)), lines)
-    ]
-    login_types = ("fail",) * 7 + ("success",) * 3 + ("FAIL", None)
-    order_types = ("create",) * 4 + ("pay",) * 3 + ("cancel", "PAY", None)
-    props = [*_ODD_PROPS, *(f'{{"k": {rng.randint(1, 6)}}}' for _ in range(20))]
+    """Write every table, shuffled, as a folder of two files."""
+    maker = _RowMaker(seed, size)
     contents = {
-        tables.BEHAVIOR_EVENTS: events + rng.sample(events, size // 10),
-        tables.BEHAVIOR_LINES: [row[:2] for row in numbered(lines)],
-        tables.BEHAVIOR_TOPIC: records + rng.sample(records, size // 10),
-        tables.ACCESS_LOG_LINES: list(enumerate([*_ODD_LOG_LINES, *(log_line() for _ in range(size))])),
-        tables.WEB_REQUESTS: numbered([(pick(_IPS), "-", pick(("GET", "POST", None)), pick(_URLS), epoch(1000)) for _ in range(size)], 1000),
-        tables.LOGIN_EVENTS: numbered([(pick(_IDS), pick(_IPS), pick(login_types), epoch()) for _ in range(size)]),
-        tables.ORDER_EVENTS: numbered([(pick((pick(_IDS), rng.randrange(99))), pick(order_types), epoch()) for _ in range(size)]),
-        tables.JSON_EVENTS: [
-            (i % 50, pick((None, datetime(2024, 3, 10) + timedelta(minutes=17 * i))), 1, pick(("view", "view", "View")), 0.0, pick(props))
-            for i in range(size)
-        ],
+        tables.BEHAVIOR_EVENTS: maker.behavior_events(),
+        tables.BEHAVIOR_LINES: maker.behavior_lines(),
+        tables.BEHAVIOR_TOPIC: maker.topic_records(),
+        tables.ACCESS_LOG_LINES: maker.log_lines(),
+        tables.WEB_REQUESTS: maker.numbered_events(_IPS, ("-",), ("GET", "POST", None), _URLS, per_second=1000),
+        tables.LOGIN_EVENTS: maker.numbered_events(_IDS, _IPS, _LOGIN_TYPES),
+        tables.ORDER_EVENTS: maker.numbered_events((*_IDS * 7, *range(99)), _ORDER_TYPES),
+        tables.JSON_EVENTS: maker.json_events(),
     }
     for table, rows in contents.items():
-        rng.shuffle(rows)
+        random.Random(seed).shuffle(rows)
         target = Path(table.path(str(folder)))
         target.mkdir()
         for part in range(2):
             pq.write_table(arrow_table(rows[part::2], table.schema), target / f"part-{part}.parquet")
     return str(folder)
+
+
+class _RowMaker:
+    def __init__(self, seed: int, size: int):
+        self._rng = random.Random(seed)
+        self._pick = self._rng.choice
+        self._size = size
+
+    def behavior_events(self) -> list[tuple]:
+        return self._events(_IDS, _IDS, (1, 1, 2, -3, None), _BEHAVIORS)
+
+    def numbered_events(self, *choices: Sequence, per_second: int = 1) -> list[tuple]:
+        return self._numbered(self._events(*choices, per_second=per_second))
+
+    def behavior_lines(self) -> list[tuple]:
+        lines = [*_ODD_BEHAVIOR_LINES, *(",".join(map(str, event)) for event in self.behavior_events())]
+        return self._numbered([(line,) for line in lines])
+
+    def topic_records(self) -> list[tuple]:
+        lines = self.behavior_lines()
+        offsets = self._rng.sample(range(2**32 - len(lines), 2**32 + len(lines)), len(lines))
+        records = [
+            (offset, self._pick((0, 0, 1, -1)), self._pick(("test", "test", "Test")), None, line, self._time())
+            for offset, (_, line) in zip(offsets, lines)
+        ]
+        return self._with_copies(records)
+
+    def log_lines(self) -> list[tuple]:
+        def line() -> str:
+            ip, zone, url, rest = map(self._pick, (_IPS, _ZONES, _URLS, ("", "  ", " HTTP/1.1 200")))
+            return f"{ip} - x {self._time():%d/%m/%Y:%H:%M:%S} {zone} GET {url}{rest}"
+
+        return list(enumerate([*_ODD_LOG_LINES, *(line() for _ in range(self._size))]))
+
+    def json_events(self) -> list[tuple]:
+        props = [*_ODD_PROPS, *(f'{{"k": {k % 6}}}' for k in range(20))]
+        return [
+            (i % 50, self._pick((None, self._time())), 1, self._pick(("view", "view", "View")), 0.0, self._pick(props))
+            for i in range(self._size)
+        ]
+
+    def _events(self, *choices: Sequence, per_second: int = 1) -> list[tuple]:
+        """Rows of one value from each of the choices and an epoch time, only roughly in order of time."""
+        rows = self._with_copies([(*map(self._pick, choices), self._epoch(per_second)) for _ in range(self._size)])
+        return sorted(rows, key=lambda row: (row[-1] or 0) / per_second + self._rng.expovariate(1 / 60))
+
+    def _numbered(self, rows: list[tuple]) -> list[tuple]:
+        numbers = sorted(self._rng.sample(range(-(10**12), 10**12), len(rows)))
+        return [(number, *row) for number, row in zip(numbers, rows)]
+
+    def _with_copies(self, rows: list[tuple]) -> list[tuple]:
+        return rows + self._rng.sample(rows, len(rows) // 10)
+
+    def _second(self) -> int:
+        return _MIDNIGHT + self._pick(_BOUNDS) + self._rng.randint(-6, 6)
+
+    def _time(self) -> datetime:
+        return datetime(1970, 1, 1) + timedelta(seconds=self._second())
+
+    def _epoch(self, per_second: int) -> int | None:
+        if self._rng.random() < 0.06:
+            limit = 10**10 * per_second
+            return self._pick((None, 0, -1, 1, 1, limit - 1, limit, _LONG - 1, -_LONG))
+        return self._second() * per_second + self._pick((0, 0, 1, 500, 999)) % per_second

@@ -32,11 +32,16 @@ LOG = [
 
 def login_script(user, letters, seconds):
     """One user's logins, with F for a failure and S for a success."""
-    return [(user, f"ip{i}", "fail" if letter == "F" else "success", t) for i, (letter, t) in enumerate(zip(letters, seconds))]
+    types = {"F": "fail", "S": "success"}
+    return [(user, f"ip{i}", types[letter], second) for i, (letter, second) in enumerate(zip(letters, seconds))]
 
 
 def test_hot_items(spark):
-    rankings = [(300, [(10, 2), (20, 1), (30, 1)]), *((end, [(10, 2), (40, 2), (20, 1)]) for end in range(600, 3_601, 300)), (3_900, [(40, 1)])]
+    rankings = [
+        (300, [(10, 2), (20, 1), (30, 1)]),
+        *((end, [(10, 2), (40, 2), (20, 1)]) for end in range(600, 3_601, 300)),
+        (3_900, [(40, 1)]),
+    ]
     assert rows_of(items.hot_items(behavior(spark, VIEWS))) == [
         (at(end), rnk, *place) for end, places in rankings for rnk, place in enumerate(places, 1)
     ]
@@ -81,7 +86,13 @@ def test_successes_make_a_burst_unless_a_type_is_asked_for(spark):
 
 
 def test_only_the_first_two_failures_must_be_adjacent(spark):
-    scripts = [("FFFFF", (0, 1, 2, 3, 9)), ("FFFFF", (0, 1, 2, 3, 10)), ("FFSFFF", range(6)), ("FSFFFF", range(6)), ("FFFFFF", range(6))]
+    scripts = [
+        ("FFFFF", (0, 1, 2, 3, 9)),
+        ("FFFFF", (0, 1, 2, 3, 10)),
+        ("FFSFFF", range(6)),
+        ("FSFFFF", range(6)),
+        ("FFFFFF", range(6)),
+    ]
     events = logins(spark, [row for user, script in enumerate(scripts) for row in login_script(user, *script)])
     assert rows_of(login_plans.alert_messages(login_plans.alerts(events)), "alert") == [
         ("(0,ip0,ip1,fail)",),
@@ -93,7 +104,12 @@ def test_only_the_first_two_failures_must_be_adjacent(spark):
 
 @pytest.mark.parametrize(
     ("options", "first_ips"),
-    [({}, []), ({"within": "14 seconds"}, []), ({"within": "15 seconds"}, ["ip0"]), ({"repeats": 1}, ["ip1", "ip2", "ip3"])],
+    [
+        ({}, []),
+        ({"within": "14 seconds"}, []),
+        ({"within": "15 seconds"}, ["ip0"]),
+        ({"repeats": 1}, ["ip1", "ip2", "ip3"]),
+    ],
 )
 def test_failure_sequence_options(spark, options, first_ips):
     events = logins(spark, login_script(1, "FFFFF", (0, 11, 12, 13, 14)) + login_script(2, "FS", (13, 13)))
@@ -128,7 +144,7 @@ def test_order_timeouts(spark):
         ("create pay pay", (0, 1, 2), ["success"]),
         ("create create pay", (0, 1, 2), ["success", "success"]),
     ]
-    events = [(order, step, t) for order, (steps, times, _) in enumerate(cases) for step, t in zip(steps.split(), times)]
+    events = [(order, *event) for order, (steps, times, _) in enumerate(cases) for event in zip(steps.split(), times)]
     assert rows_of(orders.order_timeouts(order_events(spark, events)), "order_id", "status") == [
         (order, status) for order, (_, _, statuses) in enumerate(cases) for status in statuses
     ]

@@ -1,8 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tests.awkward_data import write_table
 from tests.support import T0, arrivals, at, rows_of
@@ -17,8 +15,9 @@ MINUTES = "--size=1 minute", "--slide=1 minute"
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command on small made-up inputs, and return a reader for the tables that it wrote."""
-    views = "".join(f"1,{item},1,{behavior},{T0}\n" for item, behavior in [(7, "pv"), (8, "buy"), (8, "buy"), (9, "buy")])
-    (tmp_path / "behavior.csv").write_text(views + "broken\n")
+    events = [(7, "pv"), (8, "buy"), (8, "buy"), (9, "buy")]
+    lines = "".join(f"1,{item},1,{behavior},{T0}\n" for item, behavior in events)
+    (tmp_path / "behavior.csv").write_text(lines + "broken\n")
     (tmp_path / "access.log").write_text("10.0.0.1 - - 26/11/2017:12:00:00 +0000 GET /a\nbroken\n")
     write_table(tmp_path, LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (1, "b", "fail", 20), (1, "c", "success", 21)]))
     write_table(tmp_path, ORDER_EVENTS, arrivals([(1, "create", 0), (1, "pay", 59), (2, "create", 0), (2, "pay", 60)]))
@@ -42,15 +41,20 @@ def test_hot_traffic_by_url(run):
 
 
 @pytest.mark.parametrize(
-    ("command", "source"),
-    [("hot-items", "behavior.csv"), ("hot-traffic", "access.log"), ("parse-behavior", "behavior.csv"), ("parse-access-log", "access.log")],
+    ("command", "source", "result"),
+    [
+        ("hot-items", "behavior.csv", "rankings"),
+        ("hot-traffic", "access.log", "rankings"),
+        ("parse-behavior", "behavior.csv", "events"),
+        ("parse-access-log", "access.log", "requests"),
+    ],
 )
-def test_a_strict_run_fails_and_leaves_the_earlier_tables(run, tmp_path, command, source):
+def test_a_strict_run_fails_and_leaves_the_earlier_result(run, tmp_path, command, source, result):
     run(command, source)
-    files = sorted(tmp_path.glob("out/**/*.parquet"))
-    with pytest.raises((PySparkException, Py4JJavaError), match=r"malformed line \(short\): broken"):
+    files = sorted(tmp_path.glob(f"out/{result}/**/*.parquet"))
+    with pytest.raises(ValueError, match=r"malformed line \(short\): broken"):
         run(command, source, "--strict")
-    assert sorted(tmp_path.glob("out/**/*.parquet")) == files
+    assert files and sorted(tmp_path.glob(f"out/{result}/**/*.parquet")) == files
 
 
 def test_the_twelve_hour_reading(run):
@@ -63,7 +67,9 @@ def test_burst_options(run, command):
     assert table("alerts", "seq", "cnt") == [(0, 2)]
 
 
-@pytest.mark.parametrize(("command", "name"), [(["login-failures"], "matches"), (["watch-login-failures", "--run=finish"], "alerts")])
+@pytest.mark.parametrize(
+    ("command", "name"), [(["login-failures"], "matches"), (["watch-login-failures", "--run=finish"], "alerts")]
+)
 def test_failure_options(run, command, name):
     table = run(command[0], "login_events.parquet", "--repeats=1", "--within=21 seconds", *command[1:])
     assert table(name, "first_ip", "second_ip") == [("a", "b")]

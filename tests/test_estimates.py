@@ -23,7 +23,8 @@ def crowded_dir(tmp_path_factory):
     events = rng.sample(flat + peaked, len(flat) + len(peaked))
     write_table(folder, BEHAVIOR_EVENTS, [(key, key, 1, "pv", T0 + second) for key, second in events])
     write_table(folder, WEB_REQUESTS, request_rows((str(key), "/", second) for key, second in events))
-    steps = [(order, step, T0 + wait) for order in range(30_000) for step, wait in (("create", 0), ("pay", rng.randrange(10**6)))]
+    steps = [(order, "create", T0) for order in range(30_000)]
+    steps += [(order, "pay", T0 + rng.randrange(10**6)) for order in range(30_000)]
     return write_table(folder, ORDER_EVENTS, [(seq, *step) for seq, step in enumerate(steps)])
 
 
@@ -81,7 +82,8 @@ def test_payment_wait_quantiles(spark, tables):
 
 
 def test_category_reach(spark, tables):
-    found, expected = rows_of(estimates.approx_category_reach(spark, tables)), sorted(exact(tables, estimates_sql.EXACT_CATEGORY_REACH))
+    found = rows_of(estimates.approx_category_reach(spark, tables))
+    expected = sorted(exact(tables, estimates_sql.EXACT_CATEGORY_REACH))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     for column in (3, 4):
         assert_close_counts((ours[column], true[column]) for ours, true in zip(found, expected))

@@ -74,7 +74,7 @@ def test_log_times(spark, either_mode):
         "29/2/2024:0:0:0": datetime(2024, 2, 29),
         "31/12/2285:23:59:59": datetime(2285, 12, 31, 23, 59, 59),
     }
-    refused = [None, "-", "29/02/2023:00:00:00", "1/13/2024:0:0:0", "1/1/2024:24:0:0", "1/1/2024:0:0:60", "1/1/1970:0:0:1"]
+    refused = [None, "-", "29/2/2023:0:0:0", "1/13/2024:0:0:0", "1/1/2024:24:0:0", "1/1/2024:0:0:60", "1/1/1970:0:0:1"]
     assert evaluate(spark, fields.log_time, [*accepted, *refused]) == [*accepted.values()] + [None] * len(refused)
 
 
@@ -89,4 +89,5 @@ def test_json_integers(spark, either_mode):
 
 
 def test_record_text_spells_out_nulls(spark):
-    assert evaluate(spark, lambda ip: record_text("Event", F.lit(1), ip), ["a", None]) == ["Event(1,a)", "Event(1,null)"]
+    texts = evaluate(spark, lambda ip: record_text("Event", F.lit(1), ip), ["a", None])
+    assert texts == ["Event(1,a)", "Event(1,null)"]

@@ -22,12 +22,12 @@ from tidewatch.queries.common_sql import REQUESTS
 from tidewatch.sources.tables import BEHAVIOR_EVENTS, LOGIN_EVENTS
 
 # Each query with the SQL for its facts, its predicted column and that column's greatest value.
-PREDICTIONS = [
-    (models.item_view_forecast, models_sql.HELD_OUT_ITEM_HOURS, "forecast", 1e18),
-    (models.cart_timeout_model, models_sql.HELD_OUT_CARTS, "risk", 1),
-    (models.login_failure_model, models_sql.HELD_OUT_LOGINS, "risk", 1),
-    (models.client_segments, models_sql.CLIENT_PROFILES, "segment", 4),
-]
+PREDICTIONS = {
+    models.item_view_forecast: (models_sql.HELD_OUT_ITEM_HOURS, "forecast", 1e18),
+    models.cart_timeout_model: (models_sql.HELD_OUT_CARTS, "risk", 1),
+    models.login_failure_model: (models_sql.HELD_OUT_LOGINS, "risk", 1),
+    models.client_segments: (models_sql.CLIENT_PROFILES, "segment", 4),
+}
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -46,14 +46,17 @@ def middle(rows, time):
     return sorted(row[0] for row in rows.select(time).collect())[rows.count() // 2]
 
 
-@pytest.mark.parametrize(("query", "sql", "prediction", "highest"), PREDICTIONS, ids=[p[0].__name__ for p in PREDICTIONS])
-def test_awkward_tables(spark, awkward_dir, sliced, query, sql, prediction, highest):
+@pytest.mark.parametrize("query", PREDICTIONS)
+def test_awkward_tables(spark, awkward_dir, sliced, query):
+    sql, prediction, highest = PREDICTIONS[query]
     result = query(spark, awkward_dir)
     assert assert_matches_sql(result.drop(prediction), sql, awkward_dir) > 0
     assert all(0 <= value <= highest for (value,) in rows_of(result, prediction))
 
 
-@pytest.mark.parametrize(("seconds", "cutoff"), [([5], 5), ([1, 2, 3, 90_000, 90_001], 90_000), ([1, 1, 1, 1, 2, 3], 2)])
+@pytest.mark.parametrize(
+    ("seconds", "cutoff"), [([5], 5), ([1, 2, 3, 90_000, 90_001], 90_000), ([1, 1, 1, 1, 2, 3], 2)]
+)
 def test_the_cutoff_is_exact(spark, seconds, cutoff):
     events = frame(spark, [(at(second),) for second in seconds], "ts TIMESTAMP")
     assert events.select(training_cutoff(events)).first()[0] == at(cutoff)
@@ -114,7 +117,8 @@ def test_client_segments(spark, data_dir):
 
 
 def test_fewer_profiles_than_segments(spark):
-    assert rows_of(segment_clients(requests(spark, [("a", None, 0), ("b", None, 9)]))) == [(ip, 1, 0, 1, 1, 0) for ip in "ab"]
+    clients = segment_clients(requests(spark, [("a", None, 0), ("b", None, 9)]))
+    assert rows_of(clients) == [(ip, 1, 0, 1, 1, 0) for ip in "ab"]
 
 
 def test_personal_lists_beat_the_overall_list(spark, data_dir):
@@ -130,9 +134,15 @@ def test_personal_lists_beat_the_overall_list(spark, data_dir):
 
     popular = sorted(viewers, key=lambda item: (-viewers[item], item))
     baseline = {user: [item for item in popular if item not in items][:10] for user, items in seen.items()}
-    hits, variety = zip(*((sum(len(later[user] & set(items)) for user, items in chosen.items()), len(set().union(*chosen.values()))) for chosen in (lists, baseline)))
-    assert hits[0] >= hits[1]
-    assert variety[0] >= 2 * variety[1]
+
+    def hits(chosen):
+        return sum(len(later[user] & set(items)) for user, items in chosen.items())
+
+    def variety(chosen):
+        return len(set().union(*chosen.values()))
+
+    assert hits(lists) >= hits(baseline)
+    assert variety(lists) >= 2 * variety(baseline)
 
 
 def test_personal_lists_are_the_best_of_all_unseen_items(spark, sliced):

@@ -24,7 +24,8 @@ SCHEMA = "key BIGINT, ts TIMESTAMP, seq BIGINT, value BIGINT"
 def random_events(seed: int, seconds: int, count: int = 300, values=(None, None, None, 1, 2, 3)) -> list[tuple]:
     """`(key, second, seq, value)` in event order. Key 1 holds half of the rows."""
     rng = random.Random(seed)
-    events = [(rng.choice((1, 1, 1, 1, 2, 3, 4, 5)), rng.randrange(seconds), seq, rng.choice(values)) for seq in range(count)]
+    keys = (1, 1, 1, 1, 2, 3, 4, 5)
+    events = [(rng.choice(keys), rng.randrange(seconds), seq, rng.choice(values)) for seq in range(count)]
     return sorted(events, key=lambda event: event[1:3])
 
 
@@ -53,7 +54,8 @@ def test_timeline_scans(spark, whole_or_sliced, keys):
 
     expected, totals = [], Counter()
     for i, (key, _, seq, _) in enumerate(events):
-        earlier, later = ([v for k, _, _, v in part if v and (k == key or not keys)] for part in (events[:i], events[i + 1 :]))
+        earlier = [v for k, _, _, v in events[:i] if v and (k == key or not keys)]
+        later = [v for k, _, _, v in events[i + 1 :] if v and (k == key or not keys)]
         group = key if keys else None
         nearest = (earlier[-1] if earlier else None, later[0] if later else None)
         expected.append((seq, *nearest, max(earlier, default=None), sum(earlier), later[:3], totals[group]))
@@ -62,7 +64,9 @@ def test_timeline_scans(spark, whole_or_sliced, keys):
     assert rows_of(chained.rows, *columns) == sorted(expected)
 
 
-@pytest.mark.parametrize(("times", "adjacent", "within"), [(1, False, None), (1, True, 2), (3, False, 9), (4, True, 12)])
+@pytest.mark.parametrize(
+    ("times", "adjacent", "within"), [(1, False, None), (1, True, 2), (3, False, 9), (4, True, 12)]
+)
 def test_sequences(spark, whole_or_sliced, times, adjacent, within):
     events = random_events(seed=times, seconds=120)
     pattern = Pattern(F.col("value") <= 2, F.col("value") >= 2, times, adjacent, within and f"{within} seconds")
@@ -127,7 +131,11 @@ def test_window_totals_distinct_counts_and_rankings(spark, size, slide):
         by_window[end].append((-cnt, key))
     totals = [(end, -sum(cnt for cnt, _ in entries)) for end, entries in by_window.items()]
     assert rows_of(window_totals(rows, [], windows)) == totals
-    places = [(end, rnk, key, -cnt) for end, entries in by_window.items() for rnk, (cnt, key) in enumerate(sorted(entries)[:2], 1)]
+    places = [
+        (end, rnk, key, -cnt)
+        for end, entries in by_window.items()
+        for rnk, (cnt, key) in enumerate(sorted(entries)[:2], 1)
+    ]
     assert rows_of(most_frequent(rows, "key", windows, 2)) == places
 
 
@@ -149,7 +157,7 @@ def test_as_of_join(spark, whole_or_sliced):
 
 def test_trailing_count(spark, whole_or_sliced):
     events, others = random_events(seed=4, seconds=200), random_events(seed=5, seconds=200)
-    counts = event_frame(spark, others).groupBy("key", "ts").agg(F.count("*").alias("cnt"), F.max("ts").alias("last_ts"))
+    counts = ticks(event_frame(spark, others), ["key"]).withColumn("last_ts", F.col("ts"))
     expected = []
     for key, second, seq, _ in events:
         recent = [at(t) for k, t, _, _ in others if k == key and second - 5 <= t < second]
@@ -161,8 +169,9 @@ def test_trailing_count(spark, whole_or_sliced):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     groups = [set(range(200)), set(range(1_000, 1_050)), {-7}]
     edges = [(n, n + 1) for n in range(199)] + [(1_049, n) for n in range(1_000, 1_049)] + [(-7, -7), (1, 0)]
+    components = graphs.connected_components(frame(spark, edges, "a BIGINT, b BIGINT"))
     found = defaultdict(set)
-    for node, component in rows_of(graphs.connected_components(frame(spark, edges, "a BIGINT, b BIGINT")), "node", "component"):
+    for node, component in rows_of(components, "node", "component"):
         found[component].add(node)
     assert sorted(found.values(), key=len, reverse=True) == groups
 
@@ -172,7 +181,8 @@ def test_hops_prefer_the_nearest_and_then_the_smallest_source(spark, monkeypatch
     chain = [(node + step, node) for node in range(1, 7) for step in (0, 1)] + [(50, 50)]
     sources = frame(spark, [(7,), (1,), (1,), (99,)], "node BIGINT")
     reached = graphs.hops_through_hubs(frame(spark, chain, "node BIGINT, hub BIGINT"), sources)
-    assert rows_of(reached) == [(1, 0, 1), (2, 1, 1), (3, 2, 1), (4, 3, 1), (5, 2, 7), (6, 1, 7), (7, 0, 7), (99, 0, 99)]
+    from_first, from_last = [(1, 0, 1), (2, 1, 1), (3, 2, 1), (4, 3, 1)], [(5, 2, 7), (6, 1, 7), (7, 0, 7)]
+    assert rows_of(reached) == [*from_first, *from_last, (99, 0, 99)]
 
 
 def test_page_rank_solves_the_walk_with_hubs_loops_and_dead_ends(spark, monkeypatch):
@@ -186,6 +196,7 @@ def test_page_rank_solves_the_walk_with_hubs_loops_and_dead_ends(spark, monkeypa
         moves[target, source] = weight
     visits = np.linalg.solve(np.eye(size) - damping * moves / np.maximum(moves.sum(axis=0), 1), np.ones(size))
 
-    edges = frame(spark, [(*edge, weight) for edge, weight in weights.items()], "source BIGINT, target BIGINT, weight BIGINT")
+    weighted = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, weighted, "source BIGINT, target BIGINT, weight BIGINT")
     scores = rows_of(graphs.page_rank(spark.range(size).toDF("node"), edges, damping))
     assert [score for _, score in scores] == pytest.approx(visits / visits.sum(), rel=1e-7)

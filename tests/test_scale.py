@@ -28,7 +28,10 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("feed", "analysis"), [pytest.param(feed, plan, id=plan.__name__) for feed, plans in PLANS.items() for plan in plans])
+@pytest.mark.parametrize(
+    ("feed", "analysis"),
+    [pytest.param(feed, plan, id=plan.__name__) for feed, plans in PLANS.items() for plan in plans],
+)
 def test_no_python_stage_cross_join_or_single_task(spark, small_data_dir, sliced, capsys, feed, analysis):
     plan = plan_of(analysis(feed.events(spark, small_data_dir)), capsys)
     assert re.findall(r"Python|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan) == []
@@ -50,7 +53,7 @@ def test_a_line_is_split_once(spark, small_data_dir, capsys):
 def test_copies_of_one_event_are_spread_over_the_tasks(spark, keys):
     size = 200_000
     key = F.when(F.col("id") < 0.9 * size, 0).otherwise(F.col("id"))
-    rows = spark.range(size).select(key.alias("key"), F.timestamp_seconds(F.lit(1)).alias("ts"), F.col("id").alias("seq"))
+    rows = spark.range(size).withColumns({"key": key, "ts": F.timestamp_seconds(F.lit(1)), "seq": F.col("id")})
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         scanned = Timeline.of(rows, keys).scan(ahead=sum_before(F.lit(1))).rows.where(F.col("key") == 0)
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("ahead") == F.col("seq")).alias("right"))
@@ -66,7 +69,8 @@ def test_a_lookup_lets_spark_split_a_dominant_key(spark, capsys):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
     with settings(spark, small_limits):
         totals = with_group_totals(rows, ["key"], size=F.count("*")).groupBy("key").agg(F.max("size"), F.sum("id"))
         assert len(totals.collect()) == 10_000

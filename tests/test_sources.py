@@ -103,14 +103,15 @@ class TestKeyedTable:
     def table(self, spark, tmp_path, **options):
         return KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], **options)
 
-    def test_the_newest_row_wins_across_snapshots(self, spark, tmp_path):
-        table, expected = self.table(spark, tmp_path, snapshot_every=2), {}
+    def test_the_newest_row_wins_across_compactions(self, spark, tmp_path):
+        table, expected = self.table(spark, tmp_path, fan_in=2), {}
         assert rows_of(table.read()) == []
-        for number, change in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "d"}]):
+        for number, change in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "d"}, {3: "e"}, {4: "f"}]):
             table.upsert(frame(spark, change.items(), self.SCHEMA), f"change-{number}")
             expected.update(change)
             assert rows_of(table.read()) == sorted(expected.items())
-        assert len(list(tmp_path.glob("*.snapshot"))) == 1
+        in_use = {folder.name for folder in tmp_path.glob("0*") if str(folder) not in table.superseded()}
+        assert in_use == {"000000001.000000004.compacted", "000000005.000000006.compacted"}
 
     def test_a_change_applies_once(self, spark, tmp_path):
         for value, change in [("a", "first"), ("b", "second"), ("a", "first")]:
@@ -120,12 +121,12 @@ class TestKeyedTable:
     def test_a_write_without_its_commit_is_invisible(self, spark, tmp_path):
         table = self.table(spark, tmp_path)
         table.upsert(frame(spark, [(1, "a")], self.SCHEMA), "first")
-        store(frame(spark, [(1, "half"), (9, "written")], self.SCHEMA), str(tmp_path), "0000000002.second")
+        store(frame(spark, [(1, "half"), (9, "written")], self.SCHEMA), str(tmp_path), "000000002.000000002.second")
         assert rows_of(table.read()) == [(1, "a")]
         table.upsert(frame(spark, [(1, "b")], self.SCHEMA), "second")
         assert rows_of(table.read()) == [(1, "b")]
 
-    @pytest.mark.parametrize("change", ["snapshot", "../elsewhere", "day=1", ""])
+    @pytest.mark.parametrize("change", ["compacted", "../elsewhere", "day=1", ""])
     def test_a_change_needs_a_plain_name(self, spark, tmp_path, change):
         with pytest.raises(ValueError, match="name of a change"):
             self.table(spark, tmp_path).upsert(frame(spark, [], self.SCHEMA), change)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import threading
 import time
@@ -26,60 +27,82 @@ from tidewatch.sources.tables import (
     LOGIN_EVENTS,
     ORDER_EVENTS,
     WEB_REQUESTS,
+    Feed,
     Table,
 )
 from tidewatch.sources.topics import FolderTopic, record_lines
 from tidewatch.streaming.job import CONSOLE, STREAM_SETTINGS, StreamJob
 from tidewatch.streaming.monitoring import lag_report
 
+DELAY = "5 seconds"
+
 
 class Harness:
     """A data folder that grows one delivery at a time, and a job that is set up anew for every start."""
 
     def __init__(self, spark, folder: Path):
-        self.spark = spark
-        self.data_dir = str(folder / "data")
-        self.job_dir = folder / "job"
+        self._spark = spark
+        self._data_dir = str(folder / "data")
+        self._job_dir = folder / "job"
         self._files = count()
+        self._set_ups = []
 
-    def inbox(self, table: Table) -> str:
-        Path(table.path(self.data_dir)).mkdir(parents=True, exist_ok=True)
-        return table.path(self.data_dir)
-
-    def events(self, feed):
-        return feed.timed(feed.stream(self.spark, self.inbox(feed)))
+    def add(self, add_queries, *tables: Table, **options) -> None:
+        """Have the job run `add_queries` on the streams of these tables."""
+        self._set_ups.append(lambda job: add_queries(job, *map(self._stream, tables), **options))
 
     def deliver(self, table: Table, rows: list[tuple]) -> None:
-        pq.write_table(arrow_table(rows, table.schema), f"{self.inbox(table)}/{next(self._files)}.parquet")
+        pq.write_table(arrow_table(rows, table.schema), f"{self._inbox(table)}/{next(self._files)}.parquet")
+
+    def topic(self) -> FolderTopic:
+        return FolderTopic(self._inbox(BEHAVIOR_TOPIC))
 
-    def job(self, set_up) -> StreamJob:
-        job = StreamJob(self.spark, str(self.job_dir))
-        set_up(job)
+    def job(self) -> StreamJob:
+        job = StreamJob(self._spark, str(self._job_dir))
+        for set_up in self._set_ups:
+            set_up(job)
         return job
 
-    def forget_last_commits(self) -> None:
-        """Leave the checkpoints as a crash does that comes after a batch's output and before its commit."""
-        for commits in self.job_dir.glob("_checkpoints/*/commits"):
-            last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
+    def catch_up_with(self, table: Table, rows: list[tuple]) -> StreamJob:
+        self.deliver(table, rows)
+        job = self.job()
+        job.catch_up()
+        return job
 
-    def run(self, set_up, tables: dict[Table, list[tuple]]) -> StreamJob:
-        """Deliver each table in three parts, with a crash after the first and a restart after the second."""
-        for part in range(3):
+    def run(self, tables: dict[Table, list[tuple]]) -> StreamJob:
+        """Deliver each table in three parts, with a restart after the first and a crash after the second."""
+
+        def job_after(part: int) -> StreamJob:
             for table, rows in tables.items():
                 self.deliver(table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
-            job = self.job(set_up)
-            if part == 2:
-                job.finish(one_batch=True)
-            else:
-                job.catch_up()
-            if part == 0:
-                self.forget_last_commits()
+            return self.job()
+
+        job_after(0).catch_up()
+        job_after(1).catch_up()
+        self._forget_last_commits()
+        job = job_after(2)
+        job.finish(one_batch=True)
         return job
 
     def check(self, result, sql: str) -> None:
-        assert assert_matches_sql(result, sql, self.data_dir) > 0
+        assert assert_matches_sql(result, sql, self._data_dir) > 0
+
+    def _inbox(self, table: Table) -> str:
+        Path(table.path(self._data_dir)).mkdir(parents=True, exist_ok=True)
+        return table.path(self._data_dir)
+
+    def _stream(self, table: Table):
+        if table is BEHAVIOR_TOPIC:
+            return record_lines(self.topic().stream(self._spark))
+        rows = table.stream(self._spark, self._inbox(table))
+        return table.timed(rows) if isinstance(table, Feed) else rows
+
+    def _forget_last_commits(self) -> None:
+        """Leave the checkpoints as a crash does that comes after a batch's output and before its commit."""
+        for commits in self._job_dir.glob("_checkpoints/*/commits"):
+            last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+            (commits / str(last)).unlink()
+            (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.fixture
@@ -87,24 +110,25 @@ def harness(spark, tmp_path):
     return Harness(spark, tmp_path)
 
 
-def disordered(make_row, seconds: int, disorder: int, rows: int = 240) -> list[tuple]:
-    """Rows that end in a time, in an order of arrival in which none is `disorder` seconds behind."""
+def disordered(*choices, seconds: int, disorder: int = 5) -> list[tuple]:
+    """Rows of one value from each of the choices and a time. None arrives `disorder` seconds behind."""
     rng = random.Random(seconds)
-    events = [(*make_row(rng.choice), rng.randrange(seconds)) for _ in range(rows)]
+    events = [(*map(rng.choice, choices), rng.randrange(seconds)) for _ in range(240)]
     return sorted(events + events[:20], key=lambda event: event[-1] + rng.uniform(0, disorder - 1))
 
 
 def login_rows() -> list[tuple]:
-    return arrivals(disordered(lambda pick: (pick((1, 1, 2, None)), pick(("a", "b", None)), pick(("fail", "fail", "fail", "success", None))), 120, 5))
+    return arrivals(disordered((1, 1, 2, None), ("a", "b", None), ("fail",) * 3 + ("success", None), seconds=120))
 
 
 def order_rows() -> list[tuple]:
-    return arrivals(disordered(lambda pick: (pick((1, 1, 1, *range(20))), pick(("create", "create", "pay", "cancel", None))), 5_000, 5))
+    return arrivals(disordered((1, 1, 1, *range(20)), ("create", "create", "pay", "cancel", None), seconds=5_000))
 
 
 def behavior_rows(disorder: int = 5) -> list[tuple]:
-    rows = disordered(lambda pick: (pick((1, 1, 1, 1, 2, 3, 4, None)), pick(range(5)), 1, pick(("pv", "pv", "cart", "buy"))), 30_000, disorder)
-    return [(*row[:-1], T0 + row[-1]) for row in rows]
+    users, behaviors = (1, 1, 1, 1, 2, 3, 4, None), ("pv", "pv", "cart", "buy")
+    events = disordered(users, range(5), (1,), behaviors, seconds=30_000, disorder=disorder)
+    return [(*event[:-1], T0 + event[-1]) for event in events]
 
 
 def topic_rows() -> list[tuple]:
@@ -112,115 +136,102 @@ def topic_rows() -> list[tuple]:
     return [(offset, offset % 2, "test", None, payload, at(offset * 600)) for offset, payload in enumerate(payloads)]
 
 
+def log_rows() -> list[tuple]:
+    events = disordered("aabcde", seconds=200, disorder=10)
+    return list(enumerate(f"{ip} - - {at(second):%d/%m/%Y:%H:%M:%S} +0000 GET /" for ip, second in events))
+
+
 def web_rows() -> list[tuple]:
-    return request_rows((ip, "/", second + 0.25 * (second % 4)) for ip, second in disordered(lambda pick: (pick("aab"),), 121, 4))
+    events = disordered("aab", (0, 0.001, 0.999), seconds=121, disorder=4)
+    return request_rows((ip, "/", second + fraction) for ip, fraction, second in events)
 
 
 class TestDeliveriesCrashesAndRestartsChangeNothing:
-    DELAY = "5 seconds"
-
     def test_hot_items(self, harness):
-        lines = record_lines(FolderTopic(harness.inbox(BEHAVIOR_TOPIC)).stream(harness.spark))
         records = topic_rows()
-        job = harness.run(lambda job: live.watch_items(job, lines, delay=self.DELAY), {BEHAVIOR_TOPIC: records})
+        harness.add(live.watch_items, BEHAVIOR_TOPIC, delay=DELAY)
+        job = harness.run({BEHAVIOR_TOPIC: records})
         harness.check(job.output("reports"), streams_sql.HOT_ITEMS_JOB)
         assert rows_of(job.output("raw_lines"), "record_offset", "line") == [(row[0], row[4]) for row in records]
         assert rows_of(job.output("quarantine"), "record_offset") == [row[:1] for row in records if "None" in row[4]]
 
     def test_hot_traffic(self, harness):
-        log = [f"{ip} - - {at(t):%d/%m/%Y:%H:%M:%S} +0000 GET /" for ip, t in disordered(lambda pick: (pick("aabcde"),), 200, 10)]
-        lines = ACCESS_LOG_LINES.stream(harness.spark, harness.inbox(ACCESS_LOG_LINES))
-        job = harness.run(lambda job: live.watch_traffic(job, lines), {ACCESS_LOG_LINES: list(enumerate(log))})
-        harness.check(job.output("reports"), streams_sql.HOT_TRAFFIC_JOB)
+        harness.add(live.watch_traffic, ACCESS_LOG_LINES)
+        harness.check(harness.run({ACCESS_LOG_LINES: log_rows()}).output("reports"), streams_sql.HOT_TRAFFIC_JOB)
 
     def test_login_bursts(self, harness):
-        events = harness.events(LOGIN_EVENTS)
-        job = harness.run(lambda job: live.watch_login_bursts(job, events, delay=self.DELAY), {LOGIN_EVENTS: login_rows()})
-        harness.check(job.output("alerts"), streams_sql.LOGIN_BURSTS_JOB)
+        harness.add(live.watch_login_bursts, LOGIN_EVENTS, delay=DELAY)
+        harness.check(harness.run({LOGIN_EVENTS: login_rows()}).output("alerts"), streams_sql.LOGIN_BURSTS_JOB)
 
     def test_failure_sequences(self, harness):
-        events = harness.events(LOGIN_EVENTS)
-        job = harness.run(lambda job: live.watch_failure_sequences(job, events, delay=self.DELAY), {LOGIN_EVENTS: login_rows()})
-        harness.check(job.output("alerts"), streams_sql.LOGIN_FAIL_SEQUENCES_JOB)
+        harness.add(live.watch_failure_sequences, LOGIN_EVENTS, delay=DELAY)
+        harness.check(harness.run({LOGIN_EVENTS: login_rows()}).output("alerts"), streams_sql.LOGIN_FAIL_SEQUENCES_JOB)
 
     def test_order_timeouts(self, harness):
-        events = harness.events(ORDER_EVENTS)
-        job = harness.run(lambda job: live.watch_orders(job, events, delay=self.DELAY), {ORDER_EVENTS: order_rows()})
+        harness.add(live.watch_orders, ORDER_EVENTS, delay=DELAY)
+        job = harness.run({ORDER_EVENTS: order_rows()})
         for name, status in (("successes", "success"), ("timeouts", "timeout")):
             results = job.output(name).select("seq", "order_id", "status", "result_text")
             harness.check(results, f"FROM ({streams_sql.ORDER_TIMEOUTS_JOB}) WHERE status = '{status}'")
 
     def test_alert_feed(self, harness):
-        events = harness.events(LOGIN_EVENTS), harness.events(ORDER_EVENTS)
-        tables = {LOGIN_EVENTS: login_rows(), ORDER_EVENTS: order_rows()}
-        job = harness.run(lambda job: live.watch_alerts(job, *events, delay=self.DELAY), tables)
-        harness.check(job.output("alerts").select("kind", "seq", "subject_id", "alert_ts"), streams_sql.ALERT_FEED_STREAM)
+        harness.add(live.watch_alerts, LOGIN_EVENTS, ORDER_EVENTS, delay=DELAY)
+        alerts = harness.run({LOGIN_EVENTS: login_rows(), ORDER_EVENTS: order_rows()}).output("alerts")
+        harness.check(alerts.select("kind", "seq", "subject_id", "alert_ts"), streams_sql.ALERT_FEED_STREAM)
 
     def test_carts_sessions_and_visitors(self, harness):
-        def set_up(job):
-            for watch in (live.watch_carts, live.watch_sessions, live.watch_visitors):
-                watch(job, harness.events(BEHAVIOR_EVENTS), delay=self.DELAY)
-
-        job = harness.run(set_up, {BEHAVIOR_EVENTS: behavior_rows()})
+        for watch in (live.watch_carts, live.watch_sessions, live.watch_visitors):
+            harness.add(watch, BEHAVIOR_EVENTS, delay=DELAY)
+        job = harness.run({BEHAVIOR_EVENTS: behavior_rows()})
         harness.check(job.output("successes").unionByName(job.output("timeouts")), streams_sql.CART_TIMEOUTS_STREAM)
         harness.check(job.output("sessions"), streams_sql.USER_SESSIONS_STREAM)
         harness.check(job.output("visitors"), streams_sql.EXACT_WINDOW_VISITORS)
 
     def test_failed_login_traffic_and_client_rates(self, harness):
-        def set_up(job):
-            live.watch_failed_login_traffic(job, harness.events(LOGIN_EVENTS), harness.events(WEB_REQUESTS), delay=self.DELAY)
-            live.watch_client_rates(job, harness.events(WEB_REQUESTS), delay=self.DELAY)
-
-        job = harness.run(set_up, {LOGIN_EVENTS: login_rows(), WEB_REQUESTS: web_rows()})
+        harness.add(live.watch_failed_login_traffic, LOGIN_EVENTS, WEB_REQUESTS, delay=DELAY)
+        harness.add(live.watch_client_rates, WEB_REQUESTS, delay=DELAY)
+        job = harness.run({LOGIN_EVENTS: login_rows(), WEB_REQUESTS: web_rows()})
         harness.check(job.output("logins"), streams_sql.FAILED_LOGIN_TRAFFIC_STREAM)
         harness.check(job.output("counts"), streams_sql.CLIENT_WINDOW_COUNTS_STREAM)
 
     def test_login_copies_however_late(self, harness):
-        rows = login_rows()
-        resent = [(seq + 1_000, *rest) for seq, *rest in rows[:50]]
-        job = harness.run(lambda job: live.deduplicate_logins(job, harness.events(LOGIN_EVENTS)), {LOGIN_EVENTS: rows + resent})
+        resent = [(seq + 1_000, *rest) for seq, *rest in login_rows()[:50]]
+        harness.add(live.deduplicate_logins, LOGIN_EVENTS)
+        job = harness.run({LOGIN_EVENTS: login_rows() + resent})
         harness.check(job.output("logins"), streams_sql.LOGIN_DEDUP_STREAM)
 
     def test_redelivered_records(self, harness):
-        records = FolderTopic(harness.inbox(BEHAVIOR_TOPIC)).stream(harness.spark)
-        job = harness.run(lambda job: ingest.archive_topic(job, records), {BEHAVIOR_TOPIC: topic_rows() + topic_rows()[::3]})
+        harness.add(lambda job: ingest.archive_topic(job, harness.topic().stream(job.spark)))
+        job = harness.run({BEHAVIOR_TOPIC: topic_rows() + topic_rows()[::3]})
         harness.check(job.output("archive"), ingest_sql.TOPIC_ARCHIVE_STREAM)
 
     def test_the_board_and_order_states_in_any_order(self, harness):
-        def set_up(job):
-            incremental.keep_hot_item_board(job, harness.events(BEHAVIOR_EVENTS))
-            incremental.keep_order_states(job, harness.events(ORDER_EVENTS))
-
-        job = harness.run(set_up, {BEHAVIOR_EVENTS: behavior_rows(disorder=100_000), ORDER_EVENTS: order_rows()[::-1]})
+        harness.add(incremental.keep_hot_item_board, BEHAVIOR_EVENTS)
+        harness.add(incremental.keep_order_states, ORDER_EVENTS)
+        job = harness.run({BEHAVIOR_EVENTS: behavior_rows(disorder=100_000), ORDER_EVENTS: order_rows()[::-1]})
         harness.check(incremental.HotItemBoard(job.spark, job.folder.path).read(), streams_sql.HOT_ITEMS_LIVE_BOARD)
         harness.check(incremental.OrderStates(job.spark, job.folder.path).read(), streams_sql.ORDER_STATE_UPSERT)
 
 
 class TestResultsComeWhenTheyAreDue:
-    def step(self, harness, set_up, table, rows):
-        harness.deliver(table, rows)
-        job = harness.job(set_up)
-        job.catch_up()
-        return job
-
     def test_a_burst_waits_for_its_horizon_and_for_nothing_else(self, harness):
-        def alerts_after(rows):
-            job = self.step(harness, lambda job: live.watch_login_bursts(job, harness.events(LOGIN_EVENTS)), LOGIN_EVENTS, rows)
-            return rows_of(job.output("alerts"), "seq", "cnt")
+        def alerts_after(first_seq, *users_and_seconds):
+            rows = arrivals([(user, "a", "fail", second) for user, second in users_and_seconds], first_seq)
+            return rows_of(harness.catch_up_with(LOGIN_EVENTS, rows).output("alerts"), "seq", "cnt")
 
-        assert alerts_after(arrivals([(1, "a", "fail", 0), (1, "a", "fail", 1), (2, "b", "fail", 2)])) == []
-        assert alerts_after(arrivals([(1, "a", "fail", 2), (3, "c", "fail", 50), (3, "c", "fail", 50)], 3)) == [(0, 3)]
-        assert alerts_after(arrivals([(4, "d", "fail", 500)], 6)) == [(0, 3), (4, 2)]
+        harness.add(live.watch_login_bursts, LOGIN_EVENTS)
+        assert alerts_after(0, (1, 0), (1, 1), (2, 2)) == []
+        assert alerts_after(3, (1, 2), (3, 50), (3, 50)) == [(0, 3)]
+        assert alerts_after(6, (4, 500)) == [(0, 3), (4, 2)]
 
     def test_a_payment_is_reported_at_once_and_a_late_one_is_dropped(self, harness):
-        def after(rows):
-            return self.step(harness, lambda job: live.watch_orders(job, harness.events(ORDER_EVENTS)), ORDER_EVENTS, rows)
-
-        job = after(arrivals([(1, "create", 0), (2, "create", 1), (2, "pay", 2), (3, "modify", 10)]))
+        harness.add(live.watch_orders, ORDER_EVENTS)
+        first = [(1, "create", 0), (2, "create", 1), (2, "pay", 2), (3, "modify", 10)]
+        job = harness.catch_up_with(ORDER_EVENTS, arrivals(first))
         assert rows_of(job.output("successes"), "result_text") == [("OrderResult(2,success)",)]
         assert rows_of(job.output("timeouts")) == []
 
-        job = after(arrivals([(1, "pay", 5), (3, "modify", 901), (4, "pay", 901)], 4))
+        job = harness.catch_up_with(ORDER_EVENTS, arrivals([(1, "pay", 5), (3, "modify", 901), (4, "pay", 901)], 4))
         assert rows_of(job.output("timeouts"), "result_text", "deadline") == [("OrderResult(1,timeout)", at(900))]
         report = lag_report(job.spark, {"orders": job})
         columns = ("input_rows", "latest_event_ts", "watermark_lag_ms", "late_rows", "pending_rows")
@@ -228,36 +239,54 @@ class TestResultsComeWhenTheyAreDue:
         assert rows_of(report, *columns) == [(3, at(901), 1, 1, 2)]
 
     def test_events_of_other_behaviours_close_item_windows(self, harness):
-        lines = record_lines(FolderTopic(harness.inbox(BEHAVIOR_TOPIC)).stream(harness.spark))
         payloads = [f"1,10,1,pv,{T0}", f"1,10,1,buy,{T0 + 601}"]
         records = [(offset, 0, "test", None, payload, at(0)) for offset, payload in enumerate(payloads)]
-        job = self.step(harness, lambda job: live.watch_items(job, lines), BEHAVIOR_TOPIC, records)
+        harness.add(live.watch_items, BEHAVIOR_TOPIC)
+        job = harness.catch_up_with(BEHAVIOR_TOPIC, records)
         assert rows_of(job.output("reports"), "window_end") == [(at(300),), (at(600),)]
 
     def test_a_late_event_misses_closed_windows_and_counts_in_open_ones(self, harness):
-        def set_up(job):
-            live.watch_client_rates(job, harness.events(WEB_REQUESTS), Windows("20 seconds", "10 seconds"), "1 millisecond")
-
-        self.step(harness, set_up, WEB_REQUESTS, request_rows([("a", "/", 101), ("b", "/", 112)]))
-        harness.deliver(WEB_REQUESTS, request_rows([("late", "/", 105)]))
-        job = harness.job(set_up)
-        job.finish(one_batch=True)
+        harness.add(live.watch_client_rates, WEB_REQUESTS, windows=Windows("20 seconds", "10 seconds"), delay=DELAY)
+        harness.catch_up_with(WEB_REQUESTS, request_rows([("a", "/", 101), ("b", "/", 115)]))
+        job = harness.catch_up_with(WEB_REQUESTS, request_rows([("late", "/", 105), ("c", "/", 999)]))
         assert rows_of(job.output("counts").where(F.col("ip") == "late")) == [("late", at(120), 1)]
 
+    def test_forgotten_logins_do_not_come_back(self, harness):
+        harness.add(live.deduplicate_logins, LOGIN_EVENTS, forget_after="1 minute")
+        harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (2, "b", "fail", 100)]))
+        job = harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (3, "c", "fail", 50)], 2))
+        assert rows_of(job.output("logins"), "user_id") == [(1,), (2,), (3,)]
+        assert lag_report(job.spark, {"logins": job}).first().pending_rows == 2
+
 
 def test_a_replay_drops_only_what_its_earlier_delivery_closed(spark, tmp_path):
-    rows = request_rows([("a", "/", 0), ("a", "/", 40), ("a", "/", 1), ("a", "/", 100)])
-    counts = dict(rows_of(operators.late_data_drop(spark, write_table(tmp_path, WEB_REQUESTS, rows)), "window_end", "cnt"))
+    data_dir = write_table(tmp_path, WEB_REQUESTS, request_rows(("a", "/", second) for second in (0, 40, 1, 100)))
+    counts = dict(rows_of(operators.late_data_drop(spark, data_dir), "window_end", "cnt"))
     assert [counts[at(end)] for end in (5, 30, 35, 45, 65, 105)] == [1, 1, 2, 3, 1, 1]
     assert sum(counts.values()) == 4 * 12 - 6
 
 
+def test_many_micro_batches_leave_two_carried_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for second in range(4):
+        file = tmp_path / "in" / f"{second}.parquet"
+        pq.write_table(arrow_table(arrivals([(1, "a", "fail", second)] * 2, 2 * second), LOGIN_EVENTS.schema), file)
+        os.utime(file, (T0 + second, T0 + second))
+    job = StreamJob(spark, str(tmp_path / "job"))
+    events = LOGIN_EVENTS.timed(LOGIN_EVENTS.stream(spark, str(tmp_path / "in"), files_per_batch=1))
+    live.watch_failure_sequences(job, events)
+    job.finish()
+    assert rows_of(job.output("alerts"), "seq") == [(0,), (1,), (2,), (3,)]
+    assert len(list(tmp_path.glob("job/_carried/*/*"))) == 2
+
+
 def test_the_lag_report_covers_the_five_main_jobs(spark, small_data_dir):
     report = {row.job: row for row in streams.stream_lag_report(spark, small_data_dir).collect()}
     delays = {"hot_items": 1, "hot_traffic": 10_000, "login_bursts": 1, "login_fail_sequences": 1, "order_timeouts": 1}
+    last_login = LOGIN_EVENTS.events(spark, small_data_dir).agg(F.max("ts")).first()[0]
     assert {name: row.watermark_lag_ms for name, row in report.items()} == delays
     assert report["hot_traffic"].input_rows == ACCESS_LOG_LINES.load(spark, small_data_dir).count()
-    assert report["login_bursts"].latest_event_ts == LOGIN_EVENTS.events(spark, small_data_dir).agg(F.max("ts")).first()[0]
+    assert report["login_bursts"].latest_event_ts == last_login
     assert all(row.pending_rows > 0 for row in report.values())
 
 
@@ -269,7 +298,8 @@ class TestLifeCycle:
         (tmp_path / "log").mkdir(exist_ok=True)
         (tmp_path / "log" / "access.log").write_text(text)
         job = StreamJob(spark, str(tmp_path / "job"), sink)
-        live.watch_traffic(job, stream_text(spark, str(tmp_path / "log")), windows=Windows("5 seconds", "5 seconds"), **options)
+        lines = stream_text(spark, str(tmp_path / "log"))
+        live.watch_traffic(job, lines, windows=Windows("5 seconds", "5 seconds"), **options)
         return job
 
     def test_the_console_prints_whole_reports(self, spark, tmp_path, capsys):

@@ -29,7 +29,7 @@ from tidewatch.sources.tables import (
     Feed,
     Table,
 )
-from tidewatch.sources.topics import DEFAULT_TOPIC, open_topic, record_lines
+from tidewatch.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, open_topic, record_lines
 from tidewatch.streaming.job import FILES, SINKS, StreamJob
 from tidewatch.streaming.monitoring import lag_report
 
@@ -86,7 +86,11 @@ TOPIC = [
     option("--topic", "name of the topic", default=DEFAULT_TOPIC),
     option("--kafka-option", "passed to the Kafka connector", type=setting, action="append", metavar="KEY=VALUE"),
 ]
-ITEM_RANKING = [option("--behavior", "behaviour to count", default=items.VIEW), *window_options(items.SLIDING_HOUR), TOP]
+ITEM_RANKING = [
+    option("--behavior", "behaviour to count", default=items.VIEW),
+    *window_options(items.SLIDING_HOUR),
+    TOP,
+]
 TRAFFIC_RANKING = [
     option("--key", "what to rank", choices=("ip", "url", "user_id", "method"), default="ip"),
     *window_options(traffic.SLIDING_MINUTE),
@@ -154,19 +158,22 @@ def stream_command(*options: Option) -> Callable[[Callable[[StreamJob, Namespace
 @command(SOURCE, OUTPUT, FORMAT, *ITEM_RANKING, STRICT)
 def hot_items(spark: SparkSession, args: Namespace) -> None:
     """Rank the items in finished behaviour files per sliding window."""
-    batch.rank_items(_lines(spark, args, BEHAVIOR_LINES), args.output, args.behavior, _windows(args), args.top, args.strict)
+    source = _lines(spark, args, BEHAVIOR_LINES)
+    batch.rank_items(source, args.output, args.behavior, _windows(args), args.top, args.strict)
 
 
 @command(SOURCE, OUTPUT, FORMAT, *TRAFFIC_RANKING, STRICT)
 def hot_traffic(spark: SparkSession, args: Namespace) -> None:
     """Rank the clients or pages in finished access logs per sliding window."""
-    batch.rank_traffic(_lines(spark, args, ACCESS_LOG_LINES), args.output, args.key, _windows(args), args.top, args.strict)
+    source = _lines(spark, args, ACCESS_LOG_LINES)
+    batch.rank_traffic(source, args.output, args.key, _windows(args), args.top, args.strict)
 
 
 @command(SOURCE, OUTPUT, *BURSTS)
 def login_bursts(spark: SparkSession, args: Namespace) -> None:
     """List the bursts in stored logins."""
-    batch.find_login_bursts(_events(spark, args, LOGIN_EVENTS), args.output, args.horizon, args.min_events, args.event_type)
+    events = _events(spark, args, LOGIN_EVENTS)
+    batch.find_login_bursts(events, args.output, args.horizon, args.min_events, args.event_type)
 
 
 @command(SOURCE, OUTPUT, *FAILURES)
@@ -349,7 +356,7 @@ def _windows(args: Namespace) -> Windows:
     return Windows(args.size, args.slide)
 
 
-def _topic(args: Namespace):
+def _topic(args: Namespace) -> FolderTopic | KafkaTopic:
     return open_topic(args.broker, args.topic, dict(args.kafka_option or ()))
 
 

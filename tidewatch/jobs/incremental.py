@@ -21,41 +21,44 @@ from tidewatch.sources.keyed_table import KeyedTable
 from tidewatch.sources.lines import parse_behavior, valid
 from tidewatch.streaming.job import StreamJob
 
+_COUNTS_SCHEMA = "day DATE, item_id BIGINT, slot_end TIMESTAMP, cnt BIGINT, merge_action STRING, delivery STRING"
+_COUNTS_KEY = ["day", "item_id", "slot_end"]
+_RANKINGS_SCHEMA = (
+    "day DATE, window_end TIMESTAMP, rnk BIGINT, item_id BIGINT, cnt BIGINT, old_item_id BIGINT, old_cnt BIGINT"
+)
+_RANKINGS_KEY = ["day", "window_end", "rnk"]
+_RANKING = ["window_end", "rnk", "item_id", "cnt"]
+_SLOT = SLIDING_HOUR.slide
+
 
 def content_name(rows: DataFrame) -> str:
     """A delivery name that depends on the rows alone, not on their order or on where they are stored."""
-    totals = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)")).alias("hashes"))
-    return "rows-" + totals.select(F.md5(F.concat_ws(":", "n", "hashes"))).first()[0]
+    hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
+    return "rows-" + rows.agg(F.md5(F.concat_ws(":", F.count("*"), hashes))).first()[0]
 
 
 class ViewCounts:
     """Every item's views per five-minute slot, in `<folder>/counts`."""
 
-    SLOT = SLIDING_HOUR.slide
-    _KEY = ("day", "item_id", "slot_end")
-
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "day DATE, item_id BIGINT, slot_end TIMESTAMP, cnt BIGINT, merge_action STRING, delivery STRING"
-        self.table = KeyedTable(spark, f"{folder}/counts", schema, self._KEY, partition_by="day")
+        self.table = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, _COUNTS_KEY, partition_by="day")
 
     def merge(self, events: DataFrame, delivery: str) -> None:
         """Add the views among behaviour events. Only the stored days that they fall on are read."""
         if self.table.has(delivery):
             return
-        slots = views(events, "item_id").withColumn("slot_end", slot_end("ts", self.SLOT))
+        slots = views(events, "item_id").withColumn("slot_end", slot_end("ts", _SLOT))
         new = slots.groupBy(utc_date("slot_end").alias("day"), "item_id", "slot_end").count()
         stored = self.table.read()
         if not self.table.is_new():
-            stored = stored.where(F.col("day").isin(_days(slots, F.col("slot_end"))))
-        merged = new.join(stored, list(self._KEY), "left").select(
-            *self._KEY,
-            *named(
-                cnt=F.zeroifnull("cnt") + F.col("count"),
-                merge_action=F.when(present("cnt"), "updated").otherwise("inserted"),
-                delivery=F.lit(delivery),
-            ),
+            [days] = _days(slots, F.col("slot_end"))
+            stored = stored.where(F.col("day").isin(days))
+        totals = named(
+            cnt=F.zeroifnull("cnt") + F.col("count"),
+            merge_action=F.when(present("cnt"), "updated").otherwise("inserted"),
+            delivery=F.lit(delivery),
         )
-        self.table.upsert(merged, delivery)
+        self.table.upsert(new.join(stored, _COUNTS_KEY, "left").select(*_COUNTS_KEY, *totals), delivery)
 
     def merge_file(self, lines: DataFrame) -> DataFrame:
         """Merge a file of behaviour lines, and return the whole table with the file's `merge_action`s.
@@ -71,23 +74,20 @@ class ViewCounts:
 class HotItemBoard:
     """The most viewed items of every sliding hour, in `<folder>/rankings`, beside their `ViewCounts`."""
 
-    _RANKING = ("window_end", "rnk", "item_id", "cnt")
-
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "day DATE, window_end TIMESTAMP, rnk BIGINT, item_id BIGINT, cnt BIGINT, old_item_id BIGINT, old_cnt BIGINT"
-        self._counts = ViewCounts(spark, folder)
-        self._rankings = KeyedTable(spark, f"{folder}/rankings", schema, ("day", "window_end", "rnk"), partition_by="day")
+        self.counts = ViewCounts(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/rankings", _RANKINGS_SCHEMA, _RANKINGS_KEY, partition_by="day")
 
     def read(self) -> DataFrame:
-        return self._rankings.read().select(*self._RANKING)
+        return self.table.read().select(*_RANKING)
 
     def refresh(self, events: DataFrame, delivery: str) -> DataFrame:
         """Add behaviour events, upsert the places that change, and return those with their old values."""
-        self._counts.merge(events, delivery)
-        if not self._rankings.has(delivery):
-            changes = self._changes(self._counts.table.rows_of(delivery))
-            self._rankings.upsert(changes.withColumn("day", utc_date("window_end")), delivery)
-        return self._rankings.rows_of(delivery).drop("day")
+        self.counts.merge(events, delivery)
+        if not self.table.has(delivery):
+            changes = self._changes(self.counts.table.rows_of(delivery))
+            self.table.upsert(changes.withColumn("day", utc_date("window_end")), delivery)
+        return self.table.rows_of(delivery).drop("day")
 
     def refresh_file(self, lines: DataFrame) -> DataFrame:
         """`refresh` from a file of behaviour lines."""
@@ -99,38 +99,38 @@ class HotItemBoard:
         Counts only grow, so a window's new leaders are among its old ones and those items. Only the
         days that the slots' windows touch are read.
         """
-        slot, size = F.col("slot_end"), SLIDING_HOUR.size
-        window_days = _days(raised, slot, later(slot, size))
-        slot_days = _days(raised, earlier(slot, size), later(slot, size))
+        slot, size, order = F.col("slot_end"), SLIDING_HOUR.size, by_count("item_id")
+        days_before, own_days, days_after = _days(raised, earlier(slot, size), slot, later(slot, size))
+        window_days = own_days | days_after
 
-        slots = self._counts.table.read().where(F.col("day").isin(slot_days))
+        slots = self.counts.table.read().where(F.col("day").isin(days_before | window_days))
         own_slots = slots.join(raised.select("item_id").distinct(), "item_id", "left_semi")
-        timed = own_slots.withColumn("ts", earlier(slot, ViewCounts.SLOT))
+        timed = own_slots.withColumn("ts", earlier(slot, _SLOT))
         totals = summed_stretches(timed, ["item_id"], SLIDING_HOUR, cnt=F.sum("cnt"))
-        challengers = top_n_per_window(totals, SLIDING_HOUR, by_count("item_id"), TOP_N)
+        challengers = top_n_per_window(totals, SLIDING_HOUR, order, TOP_N)
 
-        leaders = self._rankings.read().where(F.col("day").isin(window_days)).select(*self._RANKING)
+        leaders = self.table.read().where(F.col("day").isin(window_days)).select(*_RANKING)
         contenders = (
             leaders.unionByName(challengers.where(utc_date("window_end").isin(window_days)))
             .groupBy("window_end", "item_id")
             .agg(F.max("cnt").alias("cnt"))
         )
-        return ranking_changes(top_n(contenders, ["window_end"], by_count("item_id"), TOP_N), leaders, "item_id", "old_")
+        return ranking_changes(top_n(contenders, ["window_end"], order, TOP_N), leaders, "item_id", prefix="old_")
 
 
 class OrderStates:
     """Every order's current state, in `<folder>/orders`. See `orders.states`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, f"{folder}/orders", orders.STATE_SCHEMA, orders.ORDER, merge=orders.merge_states)
+        self.table = KeyedTable(spark, f"{folder}/orders", orders.STATE_SCHEMA, orders.ORDER, merge=orders.merge_states)
 
     def read(self) -> DataFrame:
         last = named(last_type=F.col("last.event_type"), last_ts=F.col("last.ts"))
-        return self._table.read().select("order_id", "created_at", "paid_at", *last, "n_events")
+        return self.table.read().select("order_id", "created_at", "paid_at", *last, "n_events")
 
     def upsert(self, order_events: DataFrame, delivery: str) -> None:
-        """Merge the events' states into the table, at a cost that does not depend on the table's size."""
-        self._table.upsert(orders.states(order_events), delivery)
+        """Merge the events' states into the table, without reading what it holds."""
+        self.table.upsert(orders.states(order_events), delivery)
 
 
 def keep_hot_item_board(job: StreamJob, events: DataFrame) -> HotItemBoard:
@@ -147,7 +147,6 @@ def keep_order_states(job: StreamJob, order_events: DataFrame) -> OrderStates:
     return states
 
 
-def _days(rows: DataFrame, *times: Column) -> list[date]:
-    """The UTC days that the times fall on. Usable event times span fewer than 116,000 days."""
-    days = rows.select(F.explode(F.array(*map(utc_date, times))).alias("day"))
-    return days.agg(F.collect_set("day")).first()[0]
+def _days(rows: DataFrame, *times: Column) -> list[set[date]]:
+    """For each of the times, the UTC days that it falls on. Usable event times span under 116,000 days."""
+    return [set(days) for days in rows.agg(*(F.collect_set(utc_date(time)) for time in times)).first()]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
 from tidewatch.operators.rows import named, present
 from tidewatch.plans.quality import by_feed
+from tidewatch.session import side_by_side
 from tidewatch.sources.lines import malformed, parse_access_log, parse_behavior, valid
 from tidewatch.sources.outputs import store, store_by_day
 from tidewatch.sources.tables import FEEDS, Feed
@@ -17,11 +18,13 @@ ARCHIVE_SCHEMA = "shard BIGINT, record_offset BIGINT, payload STRING, append_dat
 
 
 def screen(parsed: DataFrame, output: str, strict: bool) -> DataFrame:
-    """The valid ones of parsed lines. The others go to `quarantine`, or with `strict` fail the job."""
-    if strict:
-        # Checked up front, so that a job that fails has not yet touched the tables of its last run.
-        valid(parsed, strict=True).count()
-    store(malformed(parsed).where(F.lit(not strict)), output, "quarantine")
+    """The valid ones of parsed lines. The others go to `quarantine`.
+
+    With `strict`, a malformed line then fails the job, before it has touched its other tables.
+    """
+    rejected = store(malformed(parsed), output, "quarantine")
+    if strict and (example := rejected.first()):
+        raise ValueError(f"malformed line ({example.reason}): {example.line}; {output}/quarantine lists all of them")
     return valid(parsed)
 
 
@@ -40,7 +43,8 @@ def load_access_log(
 
 def load_feeds(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Run `load_feed` on each typed feed of a data folder and return one row of accounts for each."""
-    return by_feed({feed.name: load_feed(feed, spark.read.parquet(feed.path(data_dir)), output) for feed in FEEDS})
+    accounts = side_by_side(spark, lambda feed: load_feed(feed, spark.read.parquet(feed.path(data_dir)), output), FEEDS)
+    return by_feed({feed.name: account for feed, account in zip(FEEDS, accounts)})
 
 
 def load_feed(feed: Feed, rows: DataFrame, output: str) -> DataFrame:
@@ -58,7 +62,7 @@ def load_feed(feed: Feed, rows: DataFrame, output: str) -> DataFrame:
     copies = loaded.groupBy(*loaded.drop("seq").columns).count().select("ts", "count")
     tallies = copies.unionByName(rejected.groupBy("reason").count(), allowMissingColumns=True)
 
-    def total(why: str | None):
+    def total(why: str | None) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("reason").eqNullSafe(why), F.col("count"))))
 
     accounts = named(

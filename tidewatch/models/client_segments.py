@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import slot_number
 from tidewatch.operators.rows import named, present
-from tidewatch.session import materialize
+from tidewatch.session import materialize, side_by_side
 
 PROFILE = ("n_requests", "n_urls", "n_minutes", "peak_minute")
 
@@ -38,7 +38,8 @@ def segment_clients(requests: DataFrame, segments: int = 5, restarts: int = 3) -
     if points.count() <= segments:
         centres = [row.features for row in points.take(segments)] or [[0.0] * len(PROFILE)]
     else:
-        fits = (KMeans(k=segments, weightCol="count", tol=1e-2, seed=seed).fit(points) for seed in range(restarts))
+        starts = [KMeans(k=segments, weightCol="count", tol=1e-2, seed=seed) for seed in range(restarts)]
+        fits = side_by_side(requests.sparkSession, lambda start: start.fit(points), starts)
         centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
     choices = (
         F.struct(_distance(centre), F.lit(number).alias("segment"))

@@ -13,7 +13,7 @@ A block has at most one tick for each step of the feed's clock, however many eve
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def _opening(opened: Column, now: Column, reach: int) -> Column:
     return F.when(now > opened + reach, now).otherwise(opened)
 
 
-def _running_fold(items: Column, initial: Column, step) -> Column:
+def _running_fold(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The initial state, followed by the state after each item."""
     return F.aggregate(
         items,

@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Each step ends in a written table, so plans stay short and a lost executor costs at most one step.
+Steps end in written tables, so plans stay short and a lost executor costs only the work since the last.
 No algorithm lists a node's neighbours or pairs them up, so hubs of any degree are safe.
 """
 
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import lookup
 from tidewatch.operators.rows import named
-from tidewatch.session import materialize, shuffle_partitions
+from tidewatch.session import materialize, shuffle_partitions, tuned_session
 
 _LEVELS_PER_TABLE = 64
 _STEPS_PER_CHECK = 8
-_EDGES_PER_PART = 100_000
+_EDGES_PER_PART = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,30 +75,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     edges = materialize(edges)
     nodes = materialize(_numbered_nodes(nodes, edges, damping))
-    n_nodes, most_parts = nodes.agg(F.count("*"), F.max("parts")).first()
-    if n_nodes == 0:
+    if nodes.isEmpty():
         return nodes.select("node", F.lit(0.0).alias("score"))
-
-    # The flows stay partitioned by their join keys, so a step shuffles only the scores.
-    keys = ["id", "part"] if most_parts > 1 else ["id"]
-    flows = materialize(_flows(nodes, edges)).repartition(shuffle_partitions(edges.sparkSession), *keys).persist()
-    try:
-        flows.count()
-        arrivals = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
-        while True:
-            jumping, change = arrivals.agg(
-                F.sum(F.col("score") * F.col("jump_chance")), F.max(F.abs(1 - F.col("before") / F.col("score")))
-            ).first()
-            if change <= tolerance:
-                break
-            # The jumps are totalled only once for several steps, which leaves the fixed point as it is.
-            arrivals = arrivals.withColumn("jump", F.lit(jumping / n_nodes))
-            for _ in range(_STEPS_PER_CHECK):
-                arrivals = _walk(arrivals, flows, keys)
-            arrivals = materialize(arrivals)
-    finally:
-        flows.unpersist()
-    time_spent = nodes.join(arrivals, "id").select("node", (F.col("score") * F.col("stay")).alias("score"))
+    # A step is short and always the same, so it gets a fixed plan and no more tasks than the graph needs.
+    partitions = min(shuffle_partitions(edges.sparkSession), (edges.count() + nodes.count()) // _EDGES_PER_PART + 2)
+    walker = tuned_session(
+        edges.sparkSession, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+    )
+    arrivals = _settled_arrivals(materialize(_flows(nodes, edges), walker), tolerance)
+    time_spent = nodes.join(materialize(arrivals, nodes.sparkSession), "id").select(
+        "node", (F.col("score") * F.col("stay")).alias("score")
+    )
     return time_spent.withColumn("score", F.col("score") / time_spent.agg(F.sum("score")).first()[0])
 
 
@@ -145,6 +132,28 @@ def _flows(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return moves.select("id", *onward).unionByName(own, allowMissingColumns=True)
 
 
+def _settled_arrivals(flows: DataFrame, tolerance: float) -> DataFrame:
+    """Walk along the flows until the arrivals at each `id`, its `score`, no longer change."""
+    arrivals = flows.where(F.isnotnull("parts")).withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
+    # The flows stay partitioned by their join keys, so a step shuffles only the scores.
+    keys = ["id", "part"] if arrivals.agg(F.max("parts")).first()[0] > 1 else ["id"]
+    flows = flows.repartition(shuffle_partitions(flows.sparkSession), *keys).persist()
+    try:
+        while True:
+            jump, change = arrivals.agg(
+                F.avg(F.col("score") * F.col("jump_chance")), F.max(F.abs(1 - F.col("before") / F.col("score")))
+            ).first()
+            if change <= tolerance:
+                return arrivals.select("id", "score")
+            # The jumps are totalled only once for several steps, which leaves the fixed point as it is.
+            arrivals = arrivals.withColumn("jump", F.lit(jump))
+            for _ in range(_STEPS_PER_CHECK):
+                arrivals = _walk(arrivals, flows, keys)
+            arrivals = materialize(arrivals)
+    finally:
+        flows.unpersist()
+
+
 def _walk(arrivals: DataFrame, flows: DataFrame, keys: list[str]) -> DataFrame:
     """The arrivals one step later, with the present ones in `before`."""
     if "part" in keys:

@@ -142,6 +142,7 @@ class Timeline:
             return cls(rows, tuple(keys), tuple(order))
         sliced = _with_slice(rows, cuts, _position(rows, keys, order))
         if not keys:
+            # All rows share one key, which is sliced however few they are.
             return cls(sliced.withColumn(_WHOLE, present(*order)), (_WHOLE,), tuple(order), F.lit(True))
         return cls(sliced, tuple(keys), tuple(order), F.xxhash64(*keys).isin(sorted({cut[0] for cut in cuts})))
 

@@ -29,9 +29,8 @@ def hot_items(events: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_N
     # classes then fills the list with the one view that it is known to have.
     item_class = F.pmod(F.xxhash64("item_id"), F.lit(n))
     witnesses = {f"witness_{i}": F.min(F.when(item_class == i, F.col("item_id"))) for i in range(n)}
-    summaries = panes(
-        views(events, "item_id"), [], windows, sketch=sketches.frequent_sketch("item_id"), n_views=F.count("*"), **witnesses
-    )
+    sketch = sketches.frequent_sketch("item_id")
+    summaries = panes(views(events, "item_id"), [], windows, sketch=sketch, n_views=F.count("*"), **witnesses)
     merged = per_window(summaries, windows).groupBy("window_end").agg(
         sketches.frequent_values(sketches.merge_frequent_sketches("sketch"), n).alias("frequent"),
         F.sum("n_views").alias("n_views"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import later, micros, slot_end, utc_date
@@ -52,7 +52,7 @@ def purchase_funnel(events: DataFrame, within: str = "1 hour") -> DataFrame:
         .scan(cart=following(F.when(behavior == CART, F.struct("ts", "bought_at"))))
     )
 
-    def views_that_reached(step: str):
+    def views_that_reached(step: str) -> Column:
         return F.sum(F.when(F.col(step) < later("ts", within), F.col("cnt")).otherwise(0))
 
     return (

@@ -75,7 +75,8 @@ def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line's time field as written, and as an instant if it is a real time."""
     written = F.get(fields.split_fields(F.col("line"), " "), ACCESS_LOG_POSITIONS["ts"])
-    return ACCESS_LOG_LINES.load(spark, data_dir).select("line_no", *named(written=written, ts=fields.log_time(written)))
+    readings = named(written=written, ts=fields.log_time(written))
+    return ACCESS_LOG_LINES.load(spark, data_dir).select("line_no", *readings)
 
 
 def format_window_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def window_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order events of each type per sliding hour, labelled with both bounds of the window."""
     windows = items.SLIDING_HOUR
     totals = window_totals(ORDER_EVENTS.events(spark, data_dir), ["event_type"], windows)
-    return totals.select("event_type", times.earlier("window_end", windows.size).alias("window_start"), "window_end", "cnt")
+    start = times.earlier("window_end", windows.size)
+    return totals.select("event_type", start.alias("window_start"), "window_end", "cnt")
 
 
 def rank_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +151,8 @@ def late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     job, replay = StreamJob(spark, scratch_folder(spark, "late-drop")), Replay(deliveries=2)
     requests = WEB_REQUESTS.timed(replay.stream(WEB_REQUESTS.load(spark, data_dir), order="seq"))
     timed = job.watermarked(requests, TRAFFIC_DELAY, present("http_method"))
-    job.append("counts", window_counts(timed, "http_method", traffic.SLIDING_MINUTE).where(~is_end_marker("window_end")))
+    counts = window_counts(timed, "http_method", traffic.SLIDING_MINUTE)
+    job.append("counts", counts.where(~is_end_marker("window_end")))
     replay.run(job)
     job.finish(one_batch=True)
     return job.output("counts")

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.sources.folders import Folder
-from tidewatch.sources.outputs import store
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts compress well and then fan out to windows, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,6 +33,11 @@ def builder(app_name: str = "tidewatch") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start from."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,12 +51,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a table that outlives any executor.
 
     Unlike a checkpoint, a table tells the planner its true size, so later joins are planned by it.
+    It is read back by the session of the rows, unless another is given as `reader`.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "step"), "rows")
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for these settings, which other work in `spark` thus never sees."""
+    tuned = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if tuned.conf.get(key, None) != value:
+            tuned.conf.set(key, value)
+    return tuned
+
+
+def side_by_side(spark: SparkSession, run: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Call `run` on all of a few items at once, so that their Spark jobs fill the cluster together."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [call.result() for call in calls]
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -51,7 +83,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
     return context.getCheckpointDir()

@@ -14,16 +14,19 @@ from pyspark.sql.types import StructType
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.outputs import store
 
-_SNAPSHOT = "snapshot"
+_COMPACTED = "compacted"
 
 
-class _Version(NamedTuple):
-    number: int
+class _Part(NamedTuple):
+    """A folder with the rows of the upserts numbered `first` to `last`."""
+
+    first: int
+    last: int
     change: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}.{self.change}"
+        return f"{self.first:09d}.{self.last:09d}.{self.change}"
 
 
 class KeyedTable:
@@ -31,8 +34,10 @@ class KeyedTable:
 
     An upsert writes only its own rows, into a new folder, and then an empty file of the same name
     into `_commits`. Stored files are never changed, so a writer that stops halfway leaves the table
-    as it was. Readers combine each key's rows from the committed folders. After `snapshot_every`
-    upserts the whole table is written once, and `read` no longer needs the folders before that.
+    as it was. Readers combine each key's rows from the committed folders.
+
+    Every `fan_in` upserts are compacted into one folder, every `fan_in` of those into one, and so on.
+    A reader thus opens few folders, and a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -43,12 +48,14 @@ class KeyedTable:
         key: Sequence[str],
         partition_by: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        snapshot_every: int = 16,
+        fan_in: int = 8,
     ):
         """`partition_by` is one of the key columns; filters on it skip files.
 
         An upserted row replaces the stored one, unless `merge` says how to reduce rows to one per key.
         """
+        if fan_in < 2:
+            raise ValueError(f"compaction needs at least two folders to combine, got {fan_in}")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._commits = self._folder / "_commits"
@@ -56,59 +63,76 @@ class KeyedTable:
         self._key = list(key)
         self._partition_by = partition_by
         self._merge = merge or self._newest
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        versions = self._current_versions()
-        if not versions:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(0).select(*nulls).where(F.lit(False))
-        if len(versions) == 1:
-            return self._rows(versions[0])
-        numbered = (self._rows(version).withColumn("_number", F.lit(version.number)) for version in versions)
-        return self._merge(reduce(DataFrame.unionByName, numbered)).select(*self._schema.names)
+        return self._combined(self._current_parts())
 
     def is_new(self) -> bool:
         """Whether nothing was committed yet."""
-        return not self._versions()
+        return not self._parts()
 
     def has(self, change: str) -> bool:
         """Whether the upsert of this name was committed."""
-        return any(version.change == change for version in self._versions())
+        return any(part.change == change for part in self._parts())
 
     def rows_of(self, change: str) -> DataFrame:
         """The rows that a committed upsert wrote."""
-        return self._rows({version.change: version for version in self._versions()}[change])
+        return self._rows({part.change: part for part in self._parts()}[change])
+
+    def superseded(self) -> list[str]:
+        """The folders that `read` no longer needs, for a retention job to remove once readers are done."""
+        current = self._current_parts()
+        return [f"{self._folder.path}/{part.name}" for part in self._parts() if part not in current]
 
     def upsert(self, rows: DataFrame, change: str) -> None:
         """Insert or update `rows`, which hold each key once, unless `change` was committed before."""
-        if change == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", change):
+        if change == _COMPACTED or not re.fullmatch(r"[\w.-]+", change):
             raise ValueError(f"{change!r} cannot be the name of a change, which becomes part of a folder's name")
-        if self.has(change):
+        parts = self._parts()
+        if any(part.change == change for part in parts):
             return
-        self._commit(rows, change)
-        if len(self._current_versions()) > self._snapshot_every:
-            self._commit(self.read(), _SNAPSHOT)
+        number = max((part.last for part in parts), default=0) + 1
+        self._commit(rows, _Part(number, number, change))
+
+        span = 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if span > 1:
+            recent = [part for part in self._current_parts() if part.first > number - span]
+            self._commit(self._combined(recent), _Part(number - span + 1, number, _COMPACTED))
+
+    def _commit(self, rows: DataFrame, part: _Part) -> None:
+        store(rows.select(*self._schema.names), self._folder.path, part.name, self._partition_by)
+        self._commits.put(part.name)
+
+    def _parts(self) -> list[_Part]:
+        fields = (name.split(".", 2) for name in self._commits.names())
+        return [_Part(int(first), int(last), change) for first, last, change in fields]
+
+    def _current_parts(self) -> list[_Part]:
+        """The widest folders that together hold every upsert once."""
+        widest = {part.first: part for part in self._parts()}
+        current, number = [], 1
+        while number in widest:
+            current.append(widest[number])
+            number = widest[number].last + 1
+        return current
+
+    def _combined(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._spark.range(0).select(*nulls).where(F.lit(False))
+        if len(parts) == 1:
+            return self._rows(parts[0])
+        numbered = (self._rows(part).withColumn("_number", F.lit(part.last)) for part in parts)
+        return self._merge(reduce(DataFrame.unionByName, numbered)).select(*self._schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in self._schema.names if name not in self._key)
         return rows.groupBy(*self._key).agg(*(F.max_by(name, "_number").alias(name) for name in values))
 
-    def _commit(self, rows: DataFrame, change: str) -> None:
-        version = _Version(max((version.number for version in self._versions()), default=0) + 1, change)
-        store(rows.select(*self._schema.names), self._folder.path, version.name, self._partition_by)
-        self._commits.put(version.name)
-
-    def _versions(self) -> list[_Version]:
-        parts = (name.split(".", 1) for name in self._commits.names())
-        return [_Version(int(number), change) for number, change in parts]
-
-    def _current_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((i for i, version in enumerate(versions) if version.change == _SNAPSHOT), default=0)
-        return versions[start:]
-
-    def _rows(self, version: _Version) -> DataFrame:
-        stored = self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{version.name}")
+    def _rows(self, part: _Part) -> DataFrame:
+        stored = self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{part.name}")
         return stored.select(*self._schema.names)

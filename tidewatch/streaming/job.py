@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import from_epoch
+from tidewatch.session import is_local
 from tidewatch.sources.folders import Folder
 
 FILES, CONSOLE = "files", "console"
@@ -171,9 +172,13 @@ class StreamJob:
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Apply `STREAM_SETTINGS` just while queries start, which is when they copy the session's settings."""
-    unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STREAM_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
