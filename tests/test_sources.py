@@ -68,6 +68,13 @@ def test_a_folder_keeps_topics_apart_and_lines_unchanged(spark, tmp_path):
     ]
 
 
+def test_published_records_have_positions_of_their_own(spark, tmp_path):
+    topic = topics.FolderTopic(str(tmp_path / "new"))
+    for _ in range(2):
+        topic.publish(text_lines(spark, ["same", None, "same"]).coalesce(1))
+    assert rows_of(topic.read(spark), "shard", "record_offset") == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def test_kafka_options():
     topic = topics.open_topic("kafka://one:9092,two:9092", "clicks", {"kafka.group.id": "shop"})
     assert topic.write_options() == {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.group.id": "shop"}

@@ -76,7 +76,9 @@ def stretches(
     in_order = Window.partitionBy(*keys).orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pane_rows.select(*keys, F.inline(F.array(*steps)))
+        # Shuffling the panes moves fewer rows than shuffling their changes.
+        pane_rows.repartition(*keys)
+        .select(*keys, F.inline(F.array(*steps)))
         .select(
             *keys,
             "start",

@@ -73,7 +73,9 @@ def failure_bursts(
     """Bursts among a user's failures alone, with when each ended and from how many addresses it came."""
     failures = logins.where(counts_for_burst(FAIL))
     instants = with_burst_ts(failures.select("user_id", "ts").distinct(), USER, horizon)
-    summary = _summarize(lookup(failures, instants, ["user_id", "ts"]), "burst_ts")
+    # Resent copies are merged first, so that a flood of them does not reach the join.
+    senders = failures.groupBy("user_id", "ts", "ip").agg(*named(seq=F.min("seq"), copies=F.count("*")))
+    summary = _summarize(lookup(senders, instants, ["user_id", "ts"]), "burst_ts", cnt=F.sum("copies"))
     return summary.where(F.col("cnt") >= min_events).select(
         "first.seq", "user_id", "first.ip", "first.ts", "last_ts", "cnt", "n_ips"
     )
@@ -181,11 +183,10 @@ def password_sprays(logins: DataFrame, min_users: int = 5, windows: Windows = SP
 
 def _summarize(events: DataFrame, group: str, **more: Column) -> DataFrame:
     """Reduce each of a user's groups of events to its `first` event, `last_ts`, `cnt` and `n_ips`."""
-    summary = named(
-        first=F.min(F.struct("ts", "seq", "ip")),
-        last_ts=F.max("ts"),
-        cnt=F.count("*"),
-        n_ips=F.count_distinct("ip"),
-        **more,
-    )
-    return events.groupBy("user_id", group).agg(*summary)
+    summary = {
+        "first": F.min(F.struct("ts", "seq", "ip")),
+        "last_ts": F.max("ts"),
+        "cnt": F.count("*"),
+        "n_ips": F.count_distinct("ip"),
+    }
+    return events.groupBy("user_id", group).agg(*named(**(summary | more)))

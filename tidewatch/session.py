@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Counts compress well and then fan out to windows, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A micro-batch runs many small plans, whose generated code should still be there for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,7 +49,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
     folder = Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
     folder.create()
-    folder.remove_on_exit()
+    folder.discard_on_exit()
     return folder.path
 
 

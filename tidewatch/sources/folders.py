@@ -13,6 +13,7 @@ class Folder:
         self._spark = spark
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
@@ -30,7 +31,8 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def create(self) -> None:
-        self._files.mkdirs(self._location)
+        if not self.exists():
+            self._made_here = self._files.mkdirs(self._location)
 
     def put(self, name: str, text: str = "") -> None:
         """Write a small text file into the folder."""
@@ -40,8 +42,12 @@ class Folder:
         finally:
             stream.close()
 
-    def remove(self) -> None:
-        self._files.delete(self._location, True)
+    def discard(self) -> None:
+        """Remove the folder if this object's `create` made it. One that was already there stays."""
+        if self._made_here:
+            self._files.delete(self._location, True)
 
-    def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._location)
+    def discard_on_exit(self) -> None:
+        """Like `discard`, when the Spark application ends."""
+        if self._made_here:
+            self._files.deleteOnExit(self._location)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.sources.folders import Folder
 from tidewatch.sources.tables import BEHAVIOR_TOPIC
 
 DEFAULT_TOPIC = "test"
@@ -20,17 +21,23 @@ KAFKA_SCHEME = "kafka://"
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic among the Parquet records in a folder.
-
-    Records captured from a broker have a shard, an offset and an append time. Those published
-    straight to the folder have nulls there.
-    """
+    """A topic among the Parquet records in a folder, captured from a broker or published straight to it."""
 
     path: str
     name: str = DEFAULT_TOPIC
 
     def publish(self, lines: DataFrame) -> None:
-        line_records(lines, self.name).write.mode("append").parquet(self.path)
+        """Append the lines as records. Each task fills a new shard, so one publisher may run at a time."""
+        spark = lines.sparkSession
+        Folder(spark, self.path).create()
+        first_shard = self.read(spark).agg(F.zeroifnull(F.max("shard") + 1)).first()[0]
+        positions = {
+            "shard": F.spark_partition_id().cast("long") + first_shard,
+            # The lower 33 bits of this id count a task's rows.
+            "record_offset": F.monotonically_increasing_id().bitwiseAND(2**33 - 1),
+            "appended_at": F.current_timestamp(),
+        }
+        line_records(lines, self.name).withColumns(positions).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return BEHAVIOR_TOPIC.read(spark, self.path).where(F.col("topic") == self.name)

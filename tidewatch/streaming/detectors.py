@@ -196,8 +196,9 @@ class _CarryOver:
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         target = self._folder / str(batch_id)
+        target.create()
         rows.write.mode("overwrite").parquet(target.path)
         self._written = [folder for folder in self._written if folder.path != target.path] + [target]
         # This batch may be run again, so the folder before it stays. Older ones from this run can go.
         while len(self._written) > 2:
-            self._written.pop(0).remove()
+            self._written.pop(0).discard()

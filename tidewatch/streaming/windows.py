@@ -1,7 +1,6 @@
 """Sliding windows over streams. The functions take events from `StreamJob.watermarked`.
 
-Each window comes out once, when the watermark passes its end. A late event misses the windows that
-have closed and still counts in the others.
+Each window comes out once, when the watermark passes its end.
 """
 
 from __future__ import annotations
@@ -21,7 +20,10 @@ from tidewatch.streaming.job import StreamJob, is_end_marker
 
 
 def window_counts(events: DataFrame, key: str, windows: Windows) -> DataFrame:
-    """The number of events, `cnt`, per key and `window_end`."""
+    """The number of events, `cnt`, per key and `window_end`.
+
+    The state is per window and not per pane, so a late event still counts in the windows that are open.
+    """
     counts = events.groupBy(key, F.window("ts", windows.size, windows.slide)).agg(F.count("*").alias("cnt"))
     return counts.select(key, F.col("window.end").alias("window_end"), "cnt")
 
@@ -29,7 +31,8 @@ def window_counts(events: DataFrame, key: str, windows: Windows) -> DataFrame:
 def window_distinct_estimates(events: DataFrame, member: str, windows: Windows) -> DataFrame:
     """Per `window_end`: `cnt`, the events, and `members`, an estimate of the distinct `member` values.
 
-    An event updates only its pane's sketch. The panes are merged into windows as they close.
+    An event updates only its pane's sketch. The panes are merged into windows as they close, and an
+    event that comes after its pane has closed is dropped.
     """
     pane = f"{gcd(micros(windows.size), micros(windows.slide))} microseconds"
     panes = events.groupBy(F.window("ts", pane)).agg(*named(cnt=F.count("*"), sketch=distinct_sketch(member)))
