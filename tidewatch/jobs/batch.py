@@ -5,12 +5,16 @@ Each writes its tables into the folder `output` and returns the result as stored
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidewatch.jobs.ingest import screen
-from tidewatch.operators.windows import Windows
+from tidewatch.operators.ranking import rank_panes
+from tidewatch.operators.rows import present
+from tidewatch.operators.windows import Windows, panes
 from tidewatch.plans import estimates, items, logins, orders, traffic
-from tidewatch.sources.lines import parse_access_log, parse_behavior
+from tidewatch.session import materialize
+from tidewatch.sources.lines import malformed, parse_access_log, parse_behavior, valid
 from tidewatch.sources.outputs import store, store_routed
 
 
@@ -23,8 +27,8 @@ def rank_items(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the items in behaviour lines. Writes `rankings` and `quarantine`."""
-    events = screen(parse_behavior(lines), output, strict)
-    return store(items.hot_items(events, behavior, windows, n), output, "rankings")
+    counts = _count_and_screen(parse_behavior(lines), F.col("behavior") == behavior, "item_id", windows, output, strict)
+    return store(rank_panes(counts, "item_id", windows, n), output, "rankings")
 
 
 def rank_traffic(
@@ -36,8 +40,8 @@ def rank_traffic(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the clients, or by another `key`, in access log lines. Writes `rankings` and `quarantine`."""
-    requests = screen(parse_access_log(lines), output, strict)
-    return store(traffic.hot_traffic(requests, key, windows, n), output, "rankings")
+    counts = _count_and_screen(parse_access_log(lines), present(key), key, windows, output, strict)
+    return store(rank_panes(counts, key, windows, n), output, "rankings")
 
 
 def find_login_bursts(
@@ -71,3 +75,19 @@ def count_item_views(events: DataFrame, output: str, windows: Windows = items.SL
 def summarize_viewers(events: DataFrame, output: str) -> DataFrame:
     """Sketch each category's viewers per day, for `estimates.category_reach`. Writes `summaries`."""
     return store(estimates.daily_viewer_summaries(events), output, "summaries", partition_by="view_date")
+
+
+def _count_and_screen(
+    parsed: DataFrame, counted: Column, key: str, windows: Windows, output: str, strict: bool
+) -> DataFrame:
+    """The `counted` lines per key and pane, with the malformed lines handled as by `screen`.
+
+    Reading and parsing the lines is the bulk of a ranking job, so both come out of one aggregation.
+    Lines that are equal in text and origin are thus quarantined as one row, with their `copies`.
+    """
+    rejected = present("reason")
+    kept_aside = {name: F.when(rejected, F.col(name)) for name in malformed(parsed).columns}
+    rows = parsed.where(rejected | counted).withColumns(kept_aside)
+    tallies = materialize(panes(rows, [key, *kept_aside], windows, cnt=F.count("*")))
+    screen(tallies.select(*kept_aside, F.col("cnt").alias("copies")), output, strict)
+    return valid(tallies)

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import earlier, later, slot_end, utc_date
-from tidewatch.operators.ranking import by_count, ranking_changes, top_n, top_n_per_window
+from tidewatch.operators.ranking import by_count, rank_panes, ranking_changes, top_n
 from tidewatch.operators.rows import named, present
-from tidewatch.operators.windows import summed_stretches
 from tidewatch.plans import orders
 from tidewatch.plans.items import SLIDING_HOUR, TOP_N, views
 from tidewatch.sources.keyed_table import KeyedTable
@@ -105,9 +104,9 @@ class HotItemBoard:
 
         slots = self.counts.table.read().where(F.col("day").isin(days_before | window_days))
         own_slots = slots.join(raised.select("item_id").distinct(), "item_id", "left_semi")
-        timed = own_slots.withColumn("ts", earlier(slot, _SLOT))
-        totals = summed_stretches(timed, ["item_id"], SLIDING_HOUR, cnt=F.sum("cnt"))
-        challengers = top_n_per_window(totals, SLIDING_HOUR, order, TOP_N)
+        slot_start = earlier(slot, _SLOT)
+        bounds = {"start": SLIDING_HOUR.start(slot_start), "stop": SLIDING_HOUR.stop(slot_start)}
+        challengers = rank_panes(own_slots.withColumns(bounds), "item_id", SLIDING_HOUR, TOP_N)
 
         leaders = self.table.read().where(F.col("day").isin(window_days)).select(*_RANKING)
         contenders = (

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = materialize(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        lower = F.least(*(F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("id")) for end in "ab"))
+        lower = F.least(*(_with_priority(F.col(end), step=len(merges)) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
         merges.append(materialize(ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))))
         for end in "ab":
@@ -166,6 +166,15 @@ def _walk(arrivals: DataFrame, flows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _with_priority(node: Column, step: int) -> Column:
+    """A node behind a hash that is new in each step.
+
+    The first step goes by the node alone, which folds a star around its smallest node at once.
+    """
+    priority = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
+    return F.struct(priority.alias("priority"), node.alias("id"))
+
+
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their components, where `labels` has them."""
     renamed = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))

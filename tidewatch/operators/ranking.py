@@ -12,7 +12,7 @@ from tidewatch.functions.text import ranking_text
 from tidewatch.functions.times import floor_div, later
 from tidewatch.operators.joins import lookup
 from tidewatch.operators.rows import present
-from tidewatch.operators.windows import Windows, per_window, summed_stretches
+from tidewatch.operators.windows import Windows, panes, per_window, summed_panes
 
 # Long stretches are cut into pieces in steps, each this many times finer than the one before.
 _CUT_RATIO = 8
@@ -60,8 +60,13 @@ def most_frequent(
     events: DataFrame, key: str, windows: Windows, n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
     """The `n` values of `key` with the most events in each group and window. Nulls do not rank."""
-    counts = summed_stretches(events.where(present(key, *groups)), [key, *groups], windows)
-    top = top_n_per_window(counts, windows, by_count(key), n, groups)
+    counts = panes(events.where(present(key, *groups)), [key, *groups], windows, cnt=F.count("*"))
+    return rank_panes(counts, key, windows, n, groups)
+
+
+def rank_panes(counts: DataFrame, key: str, windows: Windows, n: int, groups: Sequence[str] = ()) -> DataFrame:
+    """`most_frequent` from events that are already counted per pane, in `cnt`."""
+    top = top_n_per_window(summed_panes(counts, [key, *groups]), windows, by_count(key), n, groups)
     return top.select("window_end", *groups, "rnk", key, "cnt")
 
 

@@ -103,17 +103,22 @@ def with_run(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.withColumn("run", F.max("run").over(in_order))
 
 
-def summed_stretches(events: DataFrame, keys: Sequence[str], windows: Windows, **sums: Column) -> DataFrame:
-    """Stretches of additive aggregates. Without any, `cnt` counts the events."""
-    sums = sums or {"cnt": F.count("*")}
+def summed_panes(pane_rows: DataFrame, keys: Sequence[str], totals: Sequence[str] = ("cnt",)) -> DataFrame:
+    """Stretches of the panes' `totals`, with each pane counted in all of its windows."""
     return stretches(
-        panes(events, keys, windows, **sums),
+        pane_rows,
         keys,
-        (F.col("start"), {name: F.col(name) for name in sums}),
-        (F.col("stop"), {name: -F.col(name) for name in sums}),
+        (F.col("start"), {name: F.col(name) for name in totals}),
+        (F.col("stop"), {name: -F.col(name) for name in totals}),
     )
 
 
+def summed_stretches(events: DataFrame, keys: Sequence[str], windows: Windows, **sums: Column) -> DataFrame:
+    """Stretches of additive aggregates. Without any, `cnt` counts the events."""
+    sums = sums or {"cnt": F.count("*")}
+    return summed_panes(panes(events, keys, windows, **sums), keys, list(sums))
+
+
 def distinct_stretches(events: DataFrame, keys: Sequence[str], member: str, windows: Windows) -> DataFrame:
     """Stretches of `cnt`, the events, and `members`, the exact number of distinct `member` values.
 

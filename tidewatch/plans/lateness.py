@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import earlier, later, seconds_between
-from tidewatch.operators.ranking import by_count, most_frequent, ranking_changes, top_n_per_window
+from tidewatch.operators.ranking import most_frequent, rank_panes, ranking_changes
 from tidewatch.operators.rows import named, present
 from tidewatch.operators.timeline import Timeline, following, max_before
-from tidewatch.operators.windows import Windows, stretches
+from tidewatch.operators.windows import Windows
 from tidewatch.plans import items, orders, traffic
 
 # The disorder that the live jobs allow. One millisecond admits equal times and nothing else.
@@ -129,6 +129,4 @@ def _live_ranking(arrivals: DataFrame, key: str, delay: str, windows: Windows, n
         .agg(F.count("*").alias("cnt"))
         .where(F.col("start") < F.col("stop"))
     )
-    cnt = F.col("cnt")
-    counts = stretches(open_panes, [key], (F.col("start"), {"cnt": cnt}), (F.col("stop"), {"cnt": -cnt}))
-    return top_n_per_window(counts, windows, by_count(key), n).select("window_end", "rnk", key, "cnt")
+    return rank_panes(open_panes, key, windows, n)
