@@ -113,6 +113,8 @@ _ODD_PROPS = (
     '{"k": null}',
     '{"k": 4} trailing',
     '{"k": 4}}',
+    '{"k": 4}, "j": 5',
+    '{"k": 4}, {"k": 5}',
     '{"k": 4',
     "{'k': 4}",
     '{"inner": {"k": 4}}',

@@ -2,34 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, expected_sql, settings
+from tests.support import EVERY_ROW_A_CUT, assert_matches_sql, expected_sql, settings
 from tidewatch.queries.catalog import QUERIES
 
 WITH_SQL = [name for name in QUERIES if expected_sql(name)]
 
+# On such small tables a query mostly waits, so several run at once.
+QUERIES_AT_ONCE = 6
+
+
+def run_ahead(request, check) -> Iterator[dict[str, Future]]:
+    """Start `check` for each query that the class is about to test. A test then waits for its own outcome."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def compare(spark, name: str, data_dir: str) -> int:
+    return assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+
+
+class TestShopTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def row_counts(request, spark, data_dir):
+        yield from run_ahead(request, lambda name: compare(spark, name, data_dir))
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, row_counts, name):
+        assert row_counts[name].result() > 0
+
+
+class TestAwkwardTablesWithSlicedKeysInAnotherZone:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def row_counts(request, spark, awkward_dir):
+        with settings(spark, {**EVERY_ROW_A_CUT, "spark.sql.session.timeZone": "America/St_Johns"}):
+            yield from run_ahead(request, lambda name: compare(spark, name, awkward_dir))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_shop_tables(spark, data_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir) > 0
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, row_counts, name):
+        assert row_counts[name].result() > 0
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_sliced_keys_in_another_zone(spark, awkward_dir, sliced, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert assert_matches_sql(QUERIES[name](spark, awkward_dir), expected_sql(name), awkward_dir) > 0
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, empty_dir):
+        def check(name: str) -> None:
+            if name in WITH_SQL:
+                compare(spark, name, empty_dir)
+            elif name == "stream_lag_report":
+                report = QUERIES[name](spark, empty_dir).collect()
+                assert {(row.input_rows, row.pending_rows) for row in report} == {(0, 0)}
+            else:
+                assert QUERIES[name](spark, empty_dir).collect() == []
 
+        yield from run_ahead(request, check)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, expected_sql(name), empty_dir)
-    elif name == "stream_lag_report":
-        assert {(row.input_rows, row.pending_rows) for row in result.collect()} == {(0, 0)}
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_reports_nothing(self, checks, name):
+        checks[name].result()
 
 
 def test_every_query_says_what_it_is_for():

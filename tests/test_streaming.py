@@ -31,7 +31,7 @@ from tidewatch.sources.tables import (
     Table,
 )
 from tidewatch.sources.topics import FolderTopic, record_lines
-from tidewatch.streaming.job import CONSOLE, STREAM_SETTINGS, StreamJob
+from tidewatch.streaming.job import CONSOLE, StreamJob
 from tidewatch.streaming.monitoring import lag_report
 
 DELAY = "5 seconds"
@@ -57,15 +57,15 @@ class Harness:
     def topic(self) -> FolderTopic:
         return FolderTopic(self._inbox(BEHAVIOR_TOPIC))
 
-    def job(self) -> StreamJob:
-        job = StreamJob(self._spark, str(self._job_dir))
+    def job(self, count_state: bool = False) -> StreamJob:
+        job = StreamJob(self._spark, str(self._job_dir), count_state=count_state)
         for set_up in self._set_ups:
             set_up(job)
         return job
 
-    def catch_up_with(self, table: Table, rows: list[tuple]) -> StreamJob:
+    def catch_up_with(self, table: Table, rows: list[tuple], count_state: bool = False) -> StreamJob:
         self.deliver(table, rows)
-        job = self.job()
+        job = self.job(count_state)
         job.catch_up()
         return job
 
@@ -230,8 +230,10 @@ class TestResultsComeWhenTheyAreDue:
         job = harness.catch_up_with(ORDER_EVENTS, arrivals(first))
         assert rows_of(job.output("successes"), "result_text") == [("OrderResult(2,success)",)]
         assert rows_of(job.output("timeouts")) == []
+        assert rows_of(lag_report(job.spark, {"orders": job}), "late_rows", "pending_rows") == [(0, None)]
 
-        job = harness.catch_up_with(ORDER_EVENTS, arrivals([(1, "pay", 5), (3, "modify", 901), (4, "pay", 901)], 4))
+        second = [(1, "pay", 5), (3, "modify", 901), (4, "pay", 901)]
+        job = harness.catch_up_with(ORDER_EVENTS, arrivals(second, first_seq=4), count_state=True)
         assert rows_of(job.output("timeouts"), "result_text", "deadline") == [("OrderResult(1,timeout)", at(900))]
         report = lag_report(job.spark, {"orders": job})
         columns = ("input_rows", "latest_event_ts", "watermark_lag_ms", "late_rows", "pending_rows")
@@ -254,7 +256,8 @@ class TestResultsComeWhenTheyAreDue:
     def test_forgotten_logins_do_not_come_back(self, harness):
         harness.add(live.deduplicate_logins, LOGIN_EVENTS, forget_after="1 minute")
         harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (2, "b", "fail", 100)]))
-        job = harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (3, "c", "fail", 50)], 2))
+        later = arrivals([(1, "a", "fail", 0), (3, "c", "fail", 50)], first_seq=2)
+        job = harness.catch_up_with(LOGIN_EVENTS, later, count_state=True)
         assert rows_of(job.output("logins"), "user_id") == [(1,), (2,), (3,)]
         assert lag_report(job.spark, {"logins": job}).first().pending_rows == 2
 
@@ -278,6 +281,7 @@ def test_many_micro_batches_leave_two_carried_tables(spark, tmp_path):
     job.finish()
     assert rows_of(job.output("alerts"), "seq") == [(0,), (1,), (2,), (3,)]
     assert len(list(tmp_path.glob("job/_carried/*/*"))) == 2
+    assert list(tmp_path.glob("job/_released/*")) == []
 
 
 def test_the_lag_report_covers_the_five_main_jobs(spark, small_data_dir):
@@ -302,10 +306,11 @@ class TestLifeCycle:
         live.watch_traffic(job, lines, windows=Windows("5 seconds", "5 seconds"), **options)
         return job
 
-    def test_the_console_prints_whole_reports(self, spark, tmp_path, capsys):
-        self.traffic_job(spark, tmp_path, self.LINE, CONSOLE).finish(one_batch=True)
+    def test_the_console_prints_whole_reports_and_the_quarantine_is_still_kept(self, spark, tmp_path, capsys):
+        self.traffic_job(spark, tmp_path, self.LINE + self.BROKEN, CONSOLE).finish(one_batch=True)
         assert "时间：2017-11-26 01:00:14.999\nNo1:  商品ID=10.0.0.1  浏览量=1\n" in capsys.readouterr().out
         assert not (tmp_path / "job" / "reports").exists()
+        assert rows_of(spark.read.parquet(str(tmp_path / "job" / "quarantine")), "reason") == [("short",)]
 
     def test_a_strict_job_fails_and_leaves_nothing_running(self, spark, tmp_path):
         with pytest.raises(StreamingQueryException, match=r"malformed line \(short\)"):
@@ -313,13 +318,14 @@ class TestLifeCycle:
         assert spark.streams.active == []
 
     def test_a_finished_job_can_be_finished_again_but_takes_no_more_input(self, spark, tmp_path):
+        session_settings = spark.conf.getAll
         job = self.traffic_job(spark, tmp_path, self.LINE)
         job.finish()
         job.finish()
         assert rows_of(job.output("reports"), "window_end") == [(at(5),)]
         with pytest.raises(RuntimeError, match="was finished"):
             job.catch_up()
-        assert [key for key in STREAM_SETTINGS if spark.conf.get(key, None)] == []
+        assert spark.conf.getAll == session_settings
 
     def test_following_picks_up_new_files_until_it_is_stopped(self, spark, tmp_path):
         job = self.traffic_job(spark, tmp_path, self.LINE)

@@ -139,7 +139,7 @@ def stream_command(*options: Option) -> Callable[[Callable[[StreamJob, Namespace
     def register(set_up: Callable[[StreamJob, Namespace], None]) -> Command:
         @wraps(set_up)
         def run(spark: SparkSession, args: Namespace) -> None:
-            job = StreamJob(spark, args.output, args.sink)
+            job = StreamJob(spark, args.output, args.sink, count_state=args.lag_report)
             set_up(job, args)
             if args.run == "follow":
                 job.follow(args.interval)
@@ -349,7 +349,10 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    args.handler(session.builder(f"tidewatch {args.command}").getOrCreate(), args)
+    spark = session.builder(f"tidewatch {args.command}").getOrCreate()
+    for key, value in session.local_settings(spark).items():
+        spark.conf.set(key, value)
+    args.handler(spark, args)
 
 
 def _windows(args: Namespace) -> Windows:

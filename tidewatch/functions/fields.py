@@ -61,6 +61,6 @@ def zone_offset_seconds(text: Column) -> Column:
 def json_integer(document: Column, member: str) -> Column:
     """A top-level member of a JSON object, if it is an integer literal within 64 bits."""
     # Spark stops reading after the first value. Inside an envelope, text that trails it is an error too.
-    envelope = F.concat(F.lit('{"document":'), document, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"document STRUCT<`{member}`: BIGINT>, complete BOOLEAN", _STANDARD_JSON)
-    return F.when(parsed["complete"], parsed["document"][member])
+    envelope = F.concat(F.lit('{"values":['), document, F.lit('],"complete":true}'))
+    parsed = F.from_json(envelope, f"values ARRAY<STRUCT<`{member}`: BIGINT>>, complete BOOLEAN", _STANDARD_JSON)
+    return F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0)[member])

@@ -197,7 +197,7 @@ def deduplicate_logins(job: StreamJob, login_events: DataFrame, forget_after: st
 def _screen(job: StreamJob, parsed: DataFrame, strict: bool) -> DataFrame:
     """The valid ones of parsed lines. The others go to `quarantine`, or with `strict` fail the job."""
     if not strict:
-        job.append("quarantine", malformed(parsed))
+        job.keep("quarantine", malformed(parsed))
     return valid(parsed, strict)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import lookup
@@ -75,10 +75,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     edges = materialize(edges)
     nodes = materialize(_numbered_nodes(nodes, edges, damping))
-    if nodes.isEmpty():
+    size = nodes.agg(F.sum(F.col("n_edges") + 1)).first()[0]
+    if size is None:
         return nodes.select("node", F.lit(0.0).alias("score"))
     # A step is short and always the same, so it gets a fixed plan and no more tasks than the graph needs.
-    partitions = min(shuffle_partitions(edges.sparkSession), (edges.count() + nodes.count()) // _EDGES_PER_PART + 2)
+    partitions = min(shuffle_partitions(edges.sparkSession), size // _EDGES_PER_PART + 2)
     walker = tuned_session(
         edges.sparkSession, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
     )
@@ -103,16 +104,17 @@ def _numbered_nodes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataF
         .agg(
             F.sum(weight).alias("total"),
             F.sum(F.when(F.col("target") == F.col("node"), weight)).alias("loop"),
-            (F.floor(F.count("target") / _EDGES_PER_PART) + 1).alias("parts"),
+            F.count("target").alias("n_edges"),
         )
     )
     stay = 1 / (1 - F.zeroifnull(damping * F.col("loop") / F.col("total")))
     leaving = named(
+        parts=F.floor(F.col("n_edges") / _EDGES_PER_PART) + 1,
         stay=stay,
         jump_chance=F.when(F.isnull("total"), 1.0).otherwise((1 - damping) * stay),
         chance_per_weight=damping * stay / F.col("total"),
     )
-    return totals.select("node", F.monotonically_increasing_id().alias("id"), "parts", *leaving)
+    return totals.select("node", F.monotonically_increasing_id().alias("id"), "n_edges", *leaving)
 
 
 def _flows(nodes: DataFrame, edges: DataFrame) -> DataFrame:

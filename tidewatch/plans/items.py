@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.fields import json_integer
 from tidewatch.functions.times import later, micros
 from tidewatch.operators.ranking import by_count, most_frequent, ranked, top_n_per_window
-from tidewatch.operators.rows import named, present
+from tidewatch.operators.rows import named, present, with_columns_once
 from tidewatch.operators.windows import (
     Windows,
     distinct_stretches,
@@ -41,9 +41,9 @@ def views(events: DataFrame, *needed: str) -> DataFrame:
 
 def views_from_json(events: DataFrame, event_type: str = "view", member: str = "k") -> DataFrame:
     """Page views from a general event table that keeps the item id in the JSON column `props`."""
-    return events.where((F.col("event_type") == event_type) & present("ts")).select(
-        json_integer(F.col("props"), member).alias("item_id"), F.lit(VIEW).alias("behavior"), "ts"
-    )
+    chosen = events.where((F.col("event_type") == event_type) & present("ts"))
+    parsed = with_columns_once(chosen, item_id=json_integer(F.col("props"), member))
+    return parsed.select("item_id", F.lit(VIEW).alias("behavior"), "ts")
 
 
 def hot_items(

@@ -136,28 +136,26 @@ def stream_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log = replay.stream(ACCESS_LOG_LINES.load(spark, data_dir), "line_no")
     logins = LOGIN_EVENTS.timed(replay.stream(LOGIN_EVENTS.load(spark, data_dir), "seq"))
     orders = ORDER_EVENTS.timed(replay.stream(ORDER_EVENTS.load(spark, data_dir), "seq"))
-    jobs = {
-        "hot_items": _set_up(live.watch_items, record_lines(records)),
-        "hot_traffic": _set_up(live.watch_traffic, log),
-        "login_bursts": _set_up(live.watch_login_bursts, logins),
-        "login_fail_sequences": _set_up(live.watch_failure_sequences, logins),
-        "order_timeouts": _set_up(live.watch_orders, orders),
+    set_ups = {
+        "hot_items": (live.watch_items, record_lines(records)),
+        "hot_traffic": (live.watch_traffic, log),
+        "login_bursts": (live.watch_login_bursts, logins),
+        "login_fail_sequences": (live.watch_failure_sequences, logins),
+        "order_timeouts": (live.watch_orders, orders),
     }
+    jobs = {name: _new_job(spark, count_state=True) for name in set_ups}
+    for name, (add_queries, stream) in set_ups.items():
+        add_queries(jobs[name], stream)
     replay.run(*jobs.values())
     return lag_report(spark, jobs)
 
 
-def _new_job(spark: SparkSession) -> StreamJob:
-    return StreamJob(spark, scratch_folder(spark, "stream"))
+def _new_job(spark: SparkSession, count_state: bool = False) -> StreamJob:
+    return StreamJob(spark, scratch_folder(spark, "stream"), count_state=count_state)
 
 
-def _set_up(add_queries: Callable[..., None], *streams: DataFrame) -> StreamJob:
+def _finished(add_queries: Callable[..., None], *streams: DataFrame) -> StreamJob:
     job = _new_job(streams[0].sparkSession)
     add_queries(job, *streams)
-    return job
-
-
-def _finished(add_queries: Callable[..., None], *streams: DataFrame) -> StreamJob:
-    job = _set_up(add_queries, *streams)
     job.finish(one_batch=True)
     return job

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A busy user's events become sessions before the shuffle. Despite its name, this also governs batch jobs.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Counts compress well and then fan out to windows, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A micro-batch runs many small plans, whose generated code should still be there for the next one.
@@ -35,9 +37,11 @@ def builder(app_name: str = "tidewatch") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, in place of Spark's 200, if a session on one machine names no number."""
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -80,12 +84,16 @@ def side_by_side(spark: SparkSession, run: Callable[[Item], Result], items: Sequ
         return [call.result() for call in calls]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not is_local(spark):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
     return context.getCheckpointDir()

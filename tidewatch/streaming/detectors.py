@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ from tidewatch.operators.rows import named, present
 from tidewatch.operators.sequences import Pattern, attempts, last_event, matches
 from tidewatch.operators.time_joins import with_trailing_count
 from tidewatch.sources.folders import Folder
+from tidewatch.sources.outputs import store
 from tidewatch.streaming.job import BatchHandler, StreamJob
 
 
@@ -144,21 +146,23 @@ def add_detector(job: StreamJob, name: str, events: DataFrame, detector: Detecto
     """Run a detector on events from `job.watermarked` and pass each finding to `report` when it is due."""
     carry_over = _CarryOver(job.folder / "_carried" / name)
 
-    def step(released: DataFrame, batch_id: int) -> None:
-        cached = [released.persist()]
-        try:
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as cleanup:
+            # The events are read several times. From a table, that never runs the stateful step again.
+            staging = job.folder / "_released" / name
+            staging.create()
+            cleanup.callback(staging.discard)
+            released = store(batch, staging.path, "events")
+
             times = released.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
             if times[0] is None:
                 return
             span = Span(*(F.timestamp_micros(F.lit(time)) for time in times))
             rows = carry_over.joined_with(released.where(present(*detector.keys)), batch_id)
             findings = detector.find(rows, span).persist()
-            cached.append(findings)
+            cleanup.callback(findings.unpersist)
             report(findings.where("due").drop("due"), batch_id)
             carry_over.save(detector.carry(rows, findings, span), batch_id)
-        finally:
-            for frame in reversed(cached):
-                frame.unpersist()
 
     job.for_each_batch(name, detector.hold(_with_wake_ups(events, detector.wake_up_at())), step)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import from_epoch
-from tidewatch.session import is_local
+from tidewatch.session import local_settings
 from tidewatch.sources.folders import Folder
 
 FILES, CONSOLE = "files", "console"
@@ -28,12 +29,15 @@ STREAM_SETTINGS = {
     # A busy user's events become sessions before the shuffle, and not all in one task after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # Spark does not close anything when an input ends. Two marker events, thousands of years ahead, do:
 # the second moves the watermark past all real events and past the first. In epoch seconds.
 _END_MARKERS = (100_000_000_000, 200_000_000_000)
 
 _POLL_SECONDS = 1
+# Jobs in different threads share the session's settings and its one channel back to Python.
+_SESSION_LOCK = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -51,11 +55,13 @@ class StreamJob:
     console may show the interrupted micro-batch a second time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sink: str = FILES):
+    def __init__(self, spark: SparkSession, folder: str, sink: str = FILES, count_state: bool = False):
+        """`count_state` lets a lag report say how many rows are pending. It nearly doubles the cost of state."""
         if sink not in SINKS:
             raise ValueError(f"the sink must be one of {SINKS}, got {sink!r}")
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self.count_state = count_state
         self._queries: dict[str, StreamingQuery] = {}
         self._earlier_progress: dict[str, list[dict]] = {}
         self._sink = sink
@@ -78,11 +84,16 @@ class StreamJob:
         if self._sink == CONSOLE:
             self.for_each_batch(name, rows, lambda batch, _: _print(batch))
         else:
-            self._add(name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
+            self.keep(name, rows)
+
+    def keep(self, name: str, rows: DataFrame) -> None:
+        """Like `append`, but always to files, whatever the job's sink."""
+        self._add(name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Add a query that passes each micro-batch and its number to `handle`, which must bear a repeat."""
-        self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        with _SESSION_LOCK:
+            self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def write(self, name: str, rows: DataFrame, batch_id: int, text: str | None = None) -> None:
         """Send one micro-batch's rows to the output `name`. A repeat of the batch replaces them.
@@ -160,7 +171,7 @@ class StreamJob:
 
     def _start(self, **trigger) -> None:
         self._earlier_progress = self.progress()
-        with _stream_settings(self.spark):
+        with _SESSION_LOCK, _stream_settings(self.spark, self.count_state):
             try:
                 for name, writer in self._writers.items():
                     self._queries[name] = writer.trigger(**trigger).start()
@@ -170,12 +181,9 @@ class StreamJob:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply `STREAM_SETTINGS` just while queries start, which is when they copy the session's settings."""
-    defaults = dict(STREAM_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def _stream_settings(spark: SparkSession, count_state: bool) -> Iterator[None]:
+    """Fill in unset settings just while queries start, which is when they copy the session's settings."""
+    defaults = {**STREAM_SETTINGS, **local_settings(spark), _COUNT_STATE_SETTING: str(count_state)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.streaming.job import StreamJob
 
-_BATCH_SCHEMA = (
-    "job STRING, query STRING, position INT, input_rows BIGINT, latest_event_ts TIMESTAMP, "
-    "watermark_ts TIMESTAMP, late_rows BIGINT, pending_rows BIGINT"
-)
+# The parts of Spark's progress reports that are used here.
+_PROGRESS_SCHEMA = """ARRAY<STRUCT<
+    job: STRING, query: STRING, counted: BOOLEAN, batchId: BIGINT,
+    eventTime: STRUCT<max: TIMESTAMP, watermark: TIMESTAMP>,
+    sources: ARRAY<STRUCT<numInputRows: BIGINT>>,
+    stateOperators: ARRAY<STRUCT<numRowsDroppedByWatermark: BIGINT, numRowsTotal: BIGINT>>>>"""
 
 
 def lag_report(spark: SparkSession, jobs: Mapping[str, StreamJob]) -> DataFrame:
@@ -24,43 +26,33 @@ def lag_report(spark: SparkSession, jobs: Mapping[str, StreamJob]) -> DataFrame:
         watermark_ts          up to where results are final
         watermark_lag_ms      how far that trails the latest event time
         late_rows             the rows that were dropped as late
-        pending_rows          the rows that still wait for the watermark
+        pending_rows          the rows that still wait for the watermark; null unless the job counts its state
 
     The last two count rows of the query's state, such as one key's count in one window, not events.
     """
     batches = [
-        (job_name, query_name, position, *_figures(progress))
+        {**report, "job": job_name, "query": query_name, "counted": job.count_state}
         for job_name, job in jobs.items()
         for query_name, reports in job.progress().items()
-        for position, progress in enumerate(reports)
-        if "watermark" in progress.get("eventTime", {})
+        for report in reports
+        if "watermark" in report.get("eventTime", {})
     ]
-    latest, watermark = F.max("latest_event_ts"), F.max("watermark_ts")
+    latest, watermark = F.max("eventTime.max"), F.max("eventTime.watermark")
     return (
-        spark.createDataFrame(batches, _BATCH_SCHEMA)
+        spark.range(1)
+        .select(F.inline(F.from_json(F.lit(json.dumps(batches)), _PROGRESS_SCHEMA)))
         .groupBy("job", "query")
         .agg(
-            F.count("*").alias("batches"),
-            F.sum("input_rows").alias("input_rows"),
+            F.count_distinct("batchId").alias("batches"),
+            F.sum(_total("sources.numInputRows")).alias("input_rows"),
             latest.alias("latest_event_ts"),
             watermark.alias("watermark_ts"),
             (F.unix_millis(latest) - F.unix_millis(watermark)).alias("watermark_lag_ms"),
-            F.sum("late_rows").alias("late_rows"),
-            F.max_by("pending_rows", "position").alias("pending_rows"),
+            F.sum(_total("stateOperators.numRowsDroppedByWatermark")).alias("late_rows"),
+            F.max_by(F.when(F.col("counted"), _total("stateOperators.numRowsTotal")), "batchId").alias("pending_rows"),
         )
     )
 
 
-def _figures(progress: dict) -> tuple:
-    operators = progress["stateOperators"]
-    return (
-        sum(source["numInputRows"] for source in progress["sources"]),
-        _instant(progress["eventTime"].get("max")),
-        _instant(progress["eventTime"]["watermark"]),
-        sum(operator["numRowsDroppedByWatermark"] for operator in operators),
-        sum(operator["numRowsTotal"] for operator in operators),
-    )
-
-
-def _instant(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text.replace("Z", "+00:00")) if text else None
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
