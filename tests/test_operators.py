@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import EVERY_ROW_A_CUT, T0, at, frame, rows_of, settings
 from tidewatch.operators import graphs, timeline
 from tidewatch.operators.bursts import bursts, ticks
+from tidewatch.operators.joins import lookup
 from tidewatch.operators.ranking import most_frequent
 from tidewatch.operators.sequences import Pattern, attempts
 from tidewatch.operators.time_joins import as_of_join, with_trailing_count
@@ -145,6 +146,11 @@ def test_windows_must_cover_all_time(size, slide):
         Windows(size, slide)
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(ValueError, match="types"):
+        lookup(frame(spark, [(1,)], "key INT"), frame(spark, [(1,)], "key BIGINT"), ["key"])
+
+
 def test_as_of_join(spark, whole_or_sliced):
     events, marks = random_events(seed=2, seconds=200), random_events(seed=3, seconds=200, count=40)
     expected = []

@@ -18,6 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     hash to the join gives both sides a shuffle of their own. Spark still broadcasts the table
     instead where it measures it to be small.
     """
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise ValueError(f"equal keys have equal hashes only if their types are equal, and those of {on} differ")
     key_hash = F.xxhash64(*on)
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *on], how)
     return joined.drop("_hash")

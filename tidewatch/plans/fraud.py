@@ -53,15 +53,17 @@ def alerts_from_hot_clients(
     logins: DataFrame, requests: DataFrame, windows: Windows = traffic.SLIDING_MINUTE, n: int = traffic.TOP_N
 ) -> DataFrame:
     """Alerts whose first failure came from one of the `n` busiest web clients of that moment."""
-    beginnings = alerts(logins).select(
-        "begin.seq", "user_id", "begin.ip", *named(start=windows.start("begin.ts"), stop=windows.stop("begin.ts"))
-    )
-    ranks = F.col("places.rnk")
-    return (
-        with_places(beginnings, traffic.hot_traffic(requests, "ip", windows, n), "ip", windows)
-        .select("seq", "user_id", "ip", *named(hot_windows=F.size(ranks).cast("long"), best_rnk=F.array_min(ranks)))
+    bounds = named(start=windows.start("begin.ts"), stop=windows.stop("begin.ts"))
+    beginnings = materialize(alerts(logins).select("begin.seq", "user_id", "begin.ip", *bounds))
+    # One attack raises many alerts from one address at one moment, so each such pane is looked up once.
+    pane = ["ip", "start", "stop"]
+    rankings = traffic.hot_traffic(requests, "ip", windows, n)
+    hot_panes = (
+        with_places(beginnings.select(*pane).distinct(), rankings, "ip", windows)
+        .select(*pane, *named(hot_windows=F.size("places").cast("long"), best_rnk=F.array_min("places.rnk")))
         .where(F.col("hot_windows") > 0)
     )
+    return lookup(beginnings, hot_panes, pane).select("seq", "user_id", "ip", "hot_windows", "best_rnk")
 
 
 def attack_rings(logins: DataFrame, min_failures: int = 2) -> DataFrame:

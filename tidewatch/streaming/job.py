@@ -91,7 +91,7 @@ class StreamJob:
         self._add(name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        """Add a query that passes each micro-batch and its number to `handle`, which must bear a repeat."""
+        """Add a query that passes each micro-batch and its number to `handle`, which must be idempotent."""
         with _SESSION_LOCK:
             self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
