@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.rows import named
+from tidewatch.operators.rows import named, spare_name
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,9 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise ValueError(f"equal keys have equal hashes only if their types are equal, and those of {on} differ")
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *on], how)
-    return joined.drop("_hash")
+    name, key_hash = spare_name("hash", rows, table), F.xxhash64(*on)
+    return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [name, *on], how).drop(name)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

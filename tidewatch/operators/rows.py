@@ -18,6 +18,15 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

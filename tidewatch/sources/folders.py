@@ -34,11 +34,11 @@ class Folder:
         if not self.exists():
             self._made_here = self._files.mkdirs(self._location)
 
-    def put(self, name: str, text: str = "") -> None:
-        """Write a small text file into the folder."""
+    def put(self, name: str, content: str | bytes = "") -> None:
+        """Write a small file into the folder."""
         stream = self._files.create((self / name)._location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
