@@ -64,7 +64,7 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 
 @dataclass(slots=True)
 class _Figures:
-    """Totals over the subtree of an element."""
+    """Totals over an element and all that it holds."""
 
     chars: int = 0
     link_chars: int = 0
@@ -102,6 +102,9 @@ class _Densities:
             own, is_link = self._of[node], node.in_link or node in self._furniture
             own.chars += node.own_chars
             own.link_chars += node.own_chars * is_link
+            # Text that lies directly in a container counts as a paragraph in it.
+            own.tags += 1 + (node.own_chars > 0 and node.tag not in _PARAGRAPHS)
+            own.link_tags += is_link
             if node.tag in HEADINGS and node not in self._furniture:
                 own.heading_chars = own.chars
             if node.parent:
@@ -109,8 +112,8 @@ class _Densities:
                 above.chars += own.chars
                 above.link_chars += own.link_chars
                 above.heading_chars += own.heading_chars
-                above.tags += own.tags + 1
-                above.link_tags += own.link_tags + is_link
+                above.tags += own.tags
+                above.link_tags += own.link_tags
 
     def _weigh(self) -> None:
         body = self._of[self._page.body]
@@ -118,7 +121,6 @@ class _Densities:
         for node, own in self._of.items():
             if own.chars > own.link_chars:
                 own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
-                # Text that lies directly in an element counts as one more child.
                 own.density_sum += composite_density(node.own_chars, 0, 0, 0, link_share)
                 if node.parent:
                     self._of[node.parent].density_sum += own.density
