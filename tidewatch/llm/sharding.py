@@ -1,7 +1,7 @@
 """Sharding by vector bin packing, which balances bytes, tokens and rows at once.
 
-Equal texts form a group. Groups are placed from the heaviest down, each in the shard whose free room has the
-largest dot product with its demand (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011).
+Equal texts form a group. Groups are placed by their largest demand, falling, each in the shard whose free room has
+the highest dot product with its demands (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011).
 
 That rule is sequential, so it runs in tiers of falling weight. The heaviest tier is small by construction.
 A larger one is dealt over lanes of a bounded size, and each lane packs its groups into its own part of the
@@ -25,6 +25,7 @@ from tidewatch.operators.rows import named, spare_name
 from tidewatch.session import materialize
 
 _DEMANDS = ("bytes", "tokens", "rows")
+_WEIGHTS = (1.5, 1.0, 1.0)
 _TIER_RATIO = 64
 _PARTS_PER_SHARD = 64
 
@@ -121,10 +122,9 @@ def _place_groups(groups: DataFrame, totals: np.ndarray, n_shards: int, groups_p
 
 def _pack_tier(groups: DataFrame, lanes: int, capacity: np.ndarray, room_shares: np.ndarray) -> DataFrame:
     def pack_lane(lane: pa.Table) -> pa.Table:
-        demands = np.column_stack([lane[name].to_numpy() for name in _DEMANDS])
-        room = room_shares * demands.sum(axis=0) / capacity
-        demands = demands / capacity
-        order = np.lexsort((lane["group"].to_numpy(), -demands.sum(axis=1)))
+        demands = np.column_stack([lane[name].to_numpy() for name in _DEMANDS]) / capacity * _WEIGHTS
+        order = np.lexsort((lane["group"].to_numpy(), -demands.max(axis=1)))
+        room = room_shares * demands[order].sum(axis=0)
         return lane.select(["group", *_DEMANDS]).take(order).append_column("shard", [pack(demands[order], room)])
 
     by_lane = groups.withColumn("lane", F.pmod("group", F.lit(lanes))).repartition(lanes, "lane").groupBy("lane")
