@@ -47,9 +47,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     key, rank = spare_name("key", docs), spare_name("rank", docs)
     firsts = _first_documents(_fingerprints(docs, shingle_words), max_distance)
     keys = firsts.where(F.col("fingerprint") == F.col("first.fingerprint")).select(F.col("first.key").alias(key))
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
-    tie_break = F.xxhash64(F.to_json(F.struct(*others)), F.isnull("text"))
-    chosen = docs.withColumns({key: document_key(), rank: tie_break}).join(keys, key, "left_semi")
+    tie_break = F.xxhash64(F.to_json(F.struct("*").withField("text", F.isnull("text"))))
+    chosen = docs.select("*", document_key().alias(key), tie_break.alias(rank)).join(keys, key, "left_semi")
     ranked = chosen.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
     return ranked.where(F.col(rank) == 1).drop(key, rank)
 
