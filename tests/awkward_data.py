@@ -17,6 +17,9 @@ import pyarrow.parquet as pq
 from tidewatch.sources import tables
 
 _TYPES = {
+    "ARRAY<BIGINT>": pa.list_(pa.int64()),
+    "ARRAY<FLOAT>": pa.list_(pa.float32()),
+    "ARRAY<INT>": pa.list_(pa.int32()),
     "BIGINT": pa.int64(),
     "BINARY": pa.binary(),
     "DOUBLE": pa.float64(),
