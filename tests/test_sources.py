@@ -12,7 +12,7 @@ from tidewatch import session
 from tidewatch.sources import lines, topics
 from tidewatch.sources.folders import Folder
 from tidewatch.sources.keyed_table import KeyedTable
-from tidewatch.sources.outputs import store, store_by_day
+from tidewatch.sources.outputs import store, store_by_day, store_routed
 from tidewatch.sources.tables import BEHAVIOR_TOPIC, ORDER_EVENTS
 
 # The broken lines in this file are made up for the tests.
@@ -94,6 +94,13 @@ def test_kafka_columns_convert_both_ways(spark):
     assert topics.to_kafka(records).first().asDict() == {"topic": "clicks", "key": None, "value": "1,é"}
 
 
+def test_each_route_gets_its_own_rows(spark, tmp_path):
+    routes = {"low": F.col("id") < 2, "high": F.col("id") > 2, "none": F.col("id") > 9}
+    store_routed(spark.range(4), str(tmp_path), routes)
+    stored = {name: rows_of(spark.read.parquet(str(tmp_path / name))) for name in routes}
+    assert stored == {"low": [(0,), (1,)], "high": [(3,)], "none": []}
+
+
 def test_storing_again_replaces_one_table_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     store_by_day(frame(spark, [(at(0),), (at(86_400),)], "ts TIMESTAMP"), str(tmp_path), "events")
@@ -147,6 +154,19 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert all(folder.startswith(f"{tmp_path}/work-") and Folder(spark, folder).exists() for folder in folders)
 
 
+def test_loops_and_scopes_remove_only_their_own_superseded_tables(spark):
+    def exists(table) -> bool:
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    lasting, loop = session.materialize(spark.range(3)), session.LoopTable()
+    with session.temporary_tables():
+        passing = session.materialize(lasting)
+    first = loop.replace(lasting)
+    second = loop.replace(first)
+    assert list(map(exists, (lasting, passing, first, second))) == [True, False, False, True]
+    assert second.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +36,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TABLE_CLEANUP: ContextVar[ExitStack | None] = ContextVar("table_cleanup", default=None)
+
 
 def builder(app_name: str = "tidewatch") -> SparkSession.Builder:
     """A session builder with `SETTINGS` applied. Master and sizing are left to the deployment."""
@@ -51,10 +58,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    folder = Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.create()
-    folder.discard_on_exit()
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -63,9 +67,36 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     Unlike a checkpoint, a table tells the planner its true size, so later joins are planned by it.
     It is read back by the session of the rows, unless another is given as `reader`.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, "step")
+    if cleanup := _TABLE_CLEANUP.get():
+        cleanup.callback(folder.discard)
+    rows.write.mode("append").parquet(folder.path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[ExitStack]:
+    """On leaving, remove the tables that `materialize` has meanwhile written for this thread."""
+    with ExitStack() as cleanup:
+        token = _TABLE_CLEANUP.set(cleanup)
+        try:
+            yield cleanup
+        finally:
+            _TABLE_CLEANUP.reset(token)
+
+
+class LoopTable:
+    """The table that a loop carries from step to step. Each version is removed once the next is written."""
+
+    def __init__(self) -> None:
+        self._cleanup = ExitStack()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        with temporary_tables() as cleanup:
+            stored = materialize(rows)
+            self._cleanup.close()
+            self._cleanup = cleanup.pop_all()
+        return stored
 
 
 def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -88,12 +119,23 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _new_folder(spark: SparkSession, label: str) -> Folder:
+    folder = Folder(spark, f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+    folder.create()
+    folder.discard_on_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not _is_local(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
-    return context.getCheckpointDir()
+    return root or _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A temporary folder for a session on one machine that names no shared one."""
+    root = tempfile.mkdtemp(prefix="tidewatch-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +12,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._locate = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._locate(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location, child._made_here = self._locate(child.path), False
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -42,10 +47,27 @@ class Folder:
         finally:
             stream.close()
 
+    def get(self, name: str) -> str:
+        """Read a small text file of the folder."""
+        stream = self._files.open((self / name)._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: Folder) -> Folder:
+        """Rename the folder to `target`, which must not exist. The result counts as made here if this one did."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        target._made_here, self._made_here = self._made_here, False
+        return target
+
     def discard(self) -> None:
         """Remove the folder if this object's `create` made it. One that was already there stays."""
         if self._made_here:
             self._files.delete(self._location, True)
+            self._files.cancelDeleteOnExit(self._location)
 
     def discard_on_exit(self) -> None:
         """Like `discard`, when the Spark application ends."""
