@@ -1,12 +1,14 @@
 """Bursts: a key's earliest free event opens one, which takes all events up to a horizon later.
 
 Unlike a session, a burst never extends, so where one begins depends on all the bursts before it. To
-keep a key that never pauses out of a single task, this works in three bounded steps:
+keep a key that never pauses out of a single task, this works in steps of a bounded size:
 
 1. Events of one key and instant are aggregated map-side into a *tick*.
-2. Ticks are gathered into blocks of time. A burst that runs over from the block before can only
-   cover a block's first few ticks, so the block works out how it would end for each such case.
-3. Those endings, a few numbers per block, are chained to tell each block which case holds.
+2. Ticks are gathered into blocks of a few horizons. A burst that runs over from before can only
+   cover a block's first ticks, so the block works out its last opening for each such case.
+3. Those cases are combined over ever longer periods, each of a fixed number of shorter ones, until one
+   period spans all usable times. Blocks and periods that no burst enters or leaves drop out.
+4. On the way back down, each period tells its parts which burst they inherit.
 
 A block has at most one tick for each step of the feed's clock, however many events there are.
 """
@@ -18,10 +20,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import floor_div, micros
-from tidewatch.operators.rows import named
+from tidewatch.functions.times import MAX_EPOCH_SECONDS, floor_div, micros
+from tidewatch.operators.rows import named, with_columns_once
 
-_SHORTEST_BLOCK = "15 minutes"
+_HORIZONS_PER_BLOCK = 64
+_LONG_BLOCK = "15 minutes"
+_PARTS_PER_PERIOD = 512
 # Stands for the opening time of the burst before a key's first one.
 _LONG_AGO = -(2**62)
 
@@ -43,55 +47,83 @@ def bursts(tick_rows: DataFrame, keys: Sequence[str], horizon: str) -> DataFrame
 
 
 def with_burst_ts(tick_rows: DataFrame, keys: Sequence[str], horizon: str) -> DataFrame:
-    """Add `burst_ts`, the time at which its burst opened, to rows that are unique in keys and `ts`."""
+    """Add `burst_ts`, the time at which its burst opened, to rows that are unique in keys and a usable `ts`."""
     reach = micros(horizon)
-    length = max(micros(_SHORTEST_BLOCK), 2 * reach)
+    length = max(min(_HORIZONS_PER_BLOCK * (reach + 1), micros(_LONG_BLOCK)), 2 * reach)
     others = [name for name in tick_rows.columns if name not in keys]
-    time = F.unix_micros("ts")
-    blocks = tick_rows.groupBy(*keys, (floor_div(time, length) * length).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct(time.alias("_time"), *others))).alias("ticks")
+    time, times = F.unix_micros("ts"), F.col("times")
+    in_order = F.sort_array(F.collect_list(F.struct(time.alias("_time"), *others)))
+    blocks = tick_rows.groupBy(*keys, _start(time, length)).agg(*named(ticks=in_order, times=in_order["_time"]))
+    # As many steps as the block can have openings.
+    steps = F.slice(times, 1, _HORIZONS_PER_BLOCK)
+
+    def next_opening(opened: Column, _: Column) -> Column:
+        return F.coalesce(F.get(times, _count_up_to(times, opened + reach)), opened)
+
+    linked = blocks.where(_near_an_edge(times[0], F.element_at(times, -1), reach, length))
+    firsts = F.slice(times, 1, _count_up_to(times, F.col("start") + reach) + 1)
+    lasts = F.transform(firsts, lambda first: F.aggregate(steps, first, next_opening))
+    cases = linked.select(*keys, "start", *named(firsts=firsts, lasts=lasts))
+    entered = _with_inherited(blocks, cases, keys, reach, length)
+
+    opened = with_columns_once(entered, openings=_running_fold(steps, F.col("inherited"), next_opening))
+    openings, tick = F.col("openings"), F.col("tick")
+    burst_ts = F.timestamp_micros(openings[_count_up_to(openings, tick["_time"]) - 1])
+    return opened.select(*keys, "openings", F.explode("ticks").alias("tick")).select(
+        *keys, *(tick[name].alias(name) for name in others), burst_ts.alias("burst_ts")
     )
-    entered = blocks.join(_inherited_bursts(blocks, keys, reach, length), [*keys, "block"], "left")
-    openings = _running_fold(
-        F.col("ticks._time"),
-        F.coalesce("inherited", F.lit(_LONG_AGO)),
-        lambda opened, now: _opening(opened, now, reach),
-    )
-    paired = F.arrays_zip(F.col("ticks").alias("tick"), F.slice(openings, 2, F.size("ticks")).alias("opened"))
-    return entered.select(*keys, F.inline(paired)).select(
-        *keys, *(F.col("tick")[name].alias(name) for name in others), F.timestamp_micros("opened").alias("burst_ts")
+
+
+def _with_inherited(parts: DataFrame, cases: DataFrame, keys: Sequence[str], reach: int, length: int) -> DataFrame:
+    """Tell the blocks or periods of one length when the last burst before their `start` opened: `inherited`.
+
+    `cases` describes those that a burst may enter or leave: if the first free tick is one of the sorted
+    `firsts`, the last opening is the corresponding one of the `lasts`.
+    """
+    if length > micros(f"{MAX_EPOCH_SECONDS + 1} seconds"):
+        return parts.withColumn("inherited", F.lit(_LONG_AGO))
+    length *= _PARTS_PER_PERIOD
+    chain = F.col("chain")
+    periods = cases.groupBy(*keys, _start(F.col("start"), length)).agg(
+        F.sort_array(F.collect_list(F.struct("start", "firsts", "lasts"))).alias("chain")
     )
 
+    def follow(opened: Column, part: Column) -> Column:
+        return F.coalesce(F.get(part["lasts"], _count_up_to(part["firsts"], opened + reach)), opened)
 
-def _inherited_bursts(blocks: DataFrame, keys: Sequence[str], reach: int, length: int) -> DataFrame:
-    """For each block with a tick near one of its edges, when the last burst before it opened."""
-    times, begin = F.col("ticks._time"), F.col("block")
-    near_edge = (F.array_min(times) < begin + reach) | (F.array_max(times) >= begin + length - reach)
+    # An inherited burst may cover all of the first part, but cannot reach the second.
+    firsts = F.array_compact(F.array_append(chain[0]["firsts"], F.get(chain, 1)["firsts"][0]))
+    lasts = F.transform(firsts, lambda first: F.aggregate(chain, first - (reach + 1), follow))
+    bounds = chain[0]["firsts"][0], F.array_max(F.element_at(chain, -1)["lasts"])
+    linked = periods.where(_near_an_edge(*bounds, reach, length))
+    longer_cases = linked.select(*keys, "start", *named(firsts=firsts, lasts=lasts))
+    entered = _with_inherited(periods, longer_cases, keys, reach, length)
 
-    def ending(first: Column) -> Column:
-        last = F.aggregate(times, first, lambda opened, now: _opening(opened, now, reach))
-        return F.struct(first.alias("first"), last.alias("last"))
+    inherited = F.slice(_running_fold(chain, F.col("inherited"), follow), 1, F.size(chain)).alias("inherited")
+    heirs = entered.select(*keys, F.inline(F.arrays_zip(chain["start"].alias("start"), inherited)))
+    return parts.join(heirs, [*keys, "start"], "left").fillna({"inherited": _LONG_AGO})
 
-    def follow(opened: Column, block: Column) -> Column:
-        free = F.filter(block["endings"], lambda case: case["first"] > opened + reach)
-        return F.coalesce(F.get(free, 0)["last"], opened)
 
-    possible_firsts = F.slice(times, 1, F.size(F.filter(times, lambda now: now < begin + reach)) + 1)
-    link = F.struct("block", F.transform(possible_firsts, ending).alias("endings"))
-    chains = blocks.where(near_edge).groupBy(*keys).agg(F.sort_array(F.collect_list(link)).alias("chain"))
-    inherited = F.slice(_running_fold(F.col("chain"), F.lit(_LONG_AGO), follow), 1, F.size("chain"))
-    return chains.select(
-        *keys, F.inline(F.arrays_zip(F.col("chain.block").alias("block"), inherited.alias("inherited")))
-    )
+def _start(time: Column, length: int) -> Column:
+    return (floor_div(time, length) * length).alias("start")
+
+
+def _near_an_edge(first: Column, last: Column, reach: int, length: int) -> Column:
+    return (first < F.col("start") + reach) | (last >= F.col("start") + (length - reach))
+
+
+def _count_up_to(ascending: Column, bound: Column) -> Column:
+    """How many values of a sorted array, which is not empty, do not exceed `bound`. This is a binary search."""
 
+    def step(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.try_element_at(ascending, further) <= bound, further).otherwise(count)
 
-def _opening(opened: Column, now: Column, reach: int) -> Column:
-    """When the burst of a tick at `now` opened, if that of the tick before opened at `opened`."""
-    return F.when(now > opened + reach, now).otherwise(opened)
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 0.5).cast("int"), F.lit(0)), F.lit(0), step)
 
 
 def _running_fold(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The initial state, followed by the state after each item."""
+    """The initial state, followed by the state after each item. Each step copies the array, so items must be few."""
     return F.aggregate(
         items,
         F.array(initial),
