@@ -107,6 +107,25 @@ def test_the_bursts_of_a_key_that_never_pauses_keep_their_phase(spark):
     assert rows_of(found, "first.seq") == [(second,) for second in range(1, 4_000, 7)]
 
 
+@pytest.mark.parametrize(
+    ("count", "step_ms", "jitter_ms", "horizon_ms"),
+    [(900_000, 1, 1, 2_000), (300_000, 300_000, 299_993, 450_000), (400_000, 1_000, 997, 2_000)],
+    ids=["every millisecond", "100,000 linked blocks", "days without a pause"],
+)
+def test_the_bursts_of_one_very_busy_key(spark, count, step_ms, jitter_ms, horizon_ms):
+    seq = F.col("id")
+    ts = F.timestamp_millis(seq * step_ms + seq * seq % jitter_ms + T0 * 1_000)
+    events = spark.range(count).select(F.lit(1).alias("key"), ts.alias("ts"), seq.alias("seq"))
+    expected, closes = [], -1
+    for number in range(count):
+        if (time := number * step_ms + number**2 % jitter_ms) > closes:
+            expected.append([number, 0])
+            closes = time + horizon_ms
+        expected[-1][1] += 1
+    found = bursts(ticks(events, ["key"]), ["key"], f"{horizon_ms} milliseconds").select("first.seq", "cnt").toArrow()
+    assert np.column_stack(found.sort_by("seq").columns).tolist() == expected
+
+
 def in_windows(events, size, slide):
     """Each window's and key's values."""
     members = defaultdict(list)
@@ -191,6 +210,23 @@ def test_hops_prefer_the_nearest_and_then_the_smallest_source(spark, monkeypatch
     assert rows_of(reached) == [*from_first, *from_last, (99, 0, 99)]
 
 
+def test_hops_along_a_chain_leave_the_large_hub_and_the_unreachable_behind(spark, monkeypatch):
+    def counting_lookup(rows, table, on, how="inner"):
+        if how == "left" and on == ["hub"]:
+            handled.append(rows.count())
+        return lookup(rows, table, on, how)
+
+    handled = []
+    monkeypatch.setattr(graphs, "lookup", counting_lookup)
+    monkeypatch.setattr(graphs, "_HOPS_BEFORE_PRUNING", 3)
+    crowd, strangers = [(node, 0) for node in range(2_000)], [(-node, -1) for node in range(1, 501)]
+    chain = [(node + step, node) for node in range(1_999, 2_003) for step in (0, 1)]
+    links = frame(spark, crowd + strangers + chain, "node BIGINT, hub BIGINT")
+    reached = rows_of(graphs.hops_through_hubs(links, frame(spark, [(0,)], "node BIGINT")), "node", "hops")
+    assert reached == [(node, max(node - 1_998, min(node, 1))) for node in range(2_004)]
+    assert handled == [2_508, 508, 6, 4, 2, 0]
+
+
 def test_page_rank_solves_the_walk_with_hubs_loops_and_dead_ends(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_EDGES_PER_PART", 4)
     size, damping, rng = 20, 0.6, random.Random(0)

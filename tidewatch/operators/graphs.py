@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import lookup
-from tidewatch.operators.rows import named
-from tidewatch.session import materialize, shuffle_partitions, tuned_session
+from tidewatch.operators.rows import named, present
+from tidewatch.session import LoopTable, materialize, shuffle_partitions, tuned_session
 
 _LEVELS_PER_TABLE = 64
+_HOPS_BEFORE_PRUNING = 12
 _STEPS_PER_CHECK = 8
 _EDGES_PER_PART = 50_000
 
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     average, so even a long chain is gone after a logarithmic number of steps.
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"))
+    remaining = LoopTable()
+    edges = remaining.replace(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         lower = F.least(*(_with_priority(F.col(end), step=len(merges)) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in "ab":
             edges = _relabel(edges, end, merges[-1])
         apart = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(apart.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct())
+        edges = remaining.replace(apart.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct())
     return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
 
 
@@ -46,24 +48,38 @@ def hops_through_hubs(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     `links` has `node` and `hub`, and `sources` has `node`. Every node that can be reached comes back
     with its `hops` and with `origin`, the smallest source at that distance.
+
+    A hub is used once, and its links are dropped with that. Those include all links of the nodes that are
+    settled, so each hop handles fewer rows. A search that goes on for long also drops what it cannot reach.
     """
-    links = materialize(links.select("node", "hub").distinct())
     frontier = materialize(sources.select("node", *named(origin=F.col("node"), hops=F.lit(0))).distinct())
-    levels, behind = [frontier], frontier
+    levels, remaining, gathered = [frontier], LoopTable(), LoopTable()
+    links = remaining.replace(links.select("node", "hub").distinct())
+    links = lookup(links, links.groupBy("hub").count().where(F.col("count") > 1).select("hub"), ["hub"], "left_semi")
     for hops in count(1):
+        if hops == _HOPS_BEFORE_PRUNING:
+            links = remaining.replace(_reachable(links, frontier))
         hubs = lookup(links, frontier, ["node"]).groupBy("hub").agg(F.min("origin").alias("origin"))
-        touched = lookup(links, hubs, ["hub"]).groupBy("node").agg(F.min("origin").alias("origin"))
-        # Links go both ways, so a node that was reached before lies in one of the last two levels.
-        new = touched.join(frontier.unionByName(behind), "node", "left_anti")
-        behind, frontier = frontier, materialize(new.withColumn("hops", F.lit(hops)))
+        marked = remaining.replace(lookup(links, hubs, ["hub"], "left"))
+        links = marked.where(~present("origin")).drop("origin")
+        touched = marked.where(present("origin")).groupBy("node").agg(F.min("origin").alias("origin"))
+        frontier = materialize(touched.join(frontier, "node", "left_anti").withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             break
         levels.append(frontier)
         if len(levels) == _LEVELS_PER_TABLE:
-            levels = [materialize(reduce(DataFrame.unionByName, levels))]
+            levels = [gathered.replace(reduce(DataFrame.unionByName, levels))]
     return reduce(DataFrame.unionByName, levels).select("node", F.col("hops").cast("long"), "origin")
 
 
+def _reachable(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links of the components that hold a node of the frontier."""
+    stars = lookup(links, links.groupBy("hub").agg(F.min("node").alias("b")), ["hub"]).withColumnRenamed("node", "a")
+    components = materialize(connected_components(stars))
+    reached = components.join(frontier, "node", "left_semi").select("component").distinct()
+    return lookup(links, lookup(components, reached, ["component"]).select("node"), ["node"], "left_semi")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The long-run share of time, `score`, that a random walker spends at each distinct `node`.
 
@@ -140,6 +156,7 @@ def _settled_arrivals(flows: DataFrame, tolerance: float) -> DataFrame:
     # The flows stay partitioned by their join keys, so a step shuffles only the scores.
     keys = ["id", "part"] if arrivals.agg(F.max("parts")).first()[0] > 1 else ["id"]
     flows = flows.repartition(shuffle_partitions(flows.sparkSession), *keys).persist()
+    latest = LoopTable()
     try:
         while True:
             jump, change = arrivals.agg(
@@ -151,7 +168,7 @@ def _settled_arrivals(flows: DataFrame, tolerance: float) -> DataFrame:
             arrivals = arrivals.withColumn("jump", F.lit(jump))
             for _ in range(_STEPS_PER_CHECK):
                 arrivals = _walk(arrivals, flows, keys)
-            arrivals = materialize(arrivals)
+            arrivals = latest.replace(arrivals)
     finally:
         flows.unpersist()
 
