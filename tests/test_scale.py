@@ -44,6 +44,14 @@ def test_a_ranking_reads_little_and_limits_before_it_shuffles(spark, small_data_
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
 
 
+@pytest.mark.parametrize(("analysis", "most_shuffles"), [(logins.alerts, 3), (logins.incidents, 10)])
+def test_sliced_keys_cost_no_further_scans_of_the_input(spark, small_data_dir, sliced, capsys, analysis, most_shuffles):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(analysis(LOGIN_EVENTS.events(spark, small_data_dir)), capsys)
+    assert plan.count("login_events.parquet") == 1
+    assert len(re.findall(r"- Exchange ", plan)) <= most_shuffles
+
+
 def test_a_line_is_split_once(spark, small_data_dir, capsys):
     events = lines.valid(lines.parse_behavior(BEHAVIOR_LINES.load(spark, small_data_dir)))
     assert plan_of(items.hot_items(events), capsys).count("split(") == 1

@@ -3,6 +3,7 @@
 A window partitioned by the key sorts all of a key's rows in one task. A `Timeline` cuts the large
 keys into slices, runs the window per slice, and completes each result from one summary row for each
 of the key's other slices. Small keys are one slice, so without a large key this is a plain window.
+The large keys' rows are stored once, and all summaries are made from that table.
 
 The cuts are drawn from the rows, as for a range partitioning, and cover every order column. They
 therefore also divide a flood of events that share one instant. They decide only how the work is
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.operators.rows import present
-from tidewatch.session import shuffle_partitions
+from tidewatch.session import materialize, shuffle_partitions
 
 # Time first. Among equal times, the order of arrival.
 EVENT_ORDER = ("ts", "seq")
@@ -115,13 +116,13 @@ def next_values(value: Column, count: int) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within their keys. Scans can be chained, and all of them share one shuffle."""
+    """Rows in order within their keys. Scans can be chained, and the rows are shuffled once for all of them."""
 
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    # Whether a row's key is cut into slices. None if no key is.
-    _is_large: Column | None = None
+    # The rows of the keys that are cut into slices. None if no key is.
+    _large: DataFrame | None = None
 
     @classmethod
     def of(
@@ -131,7 +132,7 @@ class Timeline:
         order: Sequence[str] = EVENT_ORDER,
         like: DataFrame | None = None,
     ) -> Timeline:
-        """Order `rows` within `keys`. This runs one narrow Spark job to find the large keys.
+        """Order `rows` within `keys`. This runs a narrow job to find the large keys, and one to store any.
 
         The `order` columns are integers or timestamps, never null, and together unique within a key.
         Without keys, all rows form one sequence. If `rows` are costly to compute, the cuts can be
@@ -140,11 +141,15 @@ class Timeline:
         cuts = _draw_cuts(rows if like is None else like, keys, order)
         if keys and not cuts:
             return cls(rows, tuple(keys), tuple(order))
-        sliced = _with_slice(rows, cuts, _position(rows, keys, order))
+        position = _position(rows, keys, order)
         if not keys:
             # All rows share one key, which is sliced however few they are.
-            return cls(sliced.withColumn(_WHOLE, present(*order)), (_WHOLE,), tuple(order), F.lit(True))
-        return cls(sliced, tuple(keys), tuple(order), F.xxhash64(*keys).isin(sorted({cut[0] for cut in cuts})))
+            whole = _with_slice(rows, cuts, position).withColumn(_WHOLE, present(*order))
+            return cls(whole, (_WHOLE,), tuple(order), whole)
+        is_large = F.xxhash64(*keys).isin(sorted({cut[0] for cut in cuts}))
+        large = materialize(_with_slice(rows.where(is_large), cuts, position))
+        small = rows.where(~is_large).withColumn(_SLICE, F.lit(0))
+        return cls(small.unionByName(large), tuple(keys), tuple(order), large)
 
     @property
     def rows(self) -> DataFrame:
@@ -152,41 +157,42 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
-        rows = self._rows.withColumns({name: scan.value for name, scan in scans.items()})
-        result = rows.withColumns({name: scan.fold(name, self._in_slice()) for name, scan in scans.items()})
-        if self._is_large is None:
-            return replace(self, _rows=result)
-
-        large = rows.where(self._is_large)
-        if plain := {name: scan for name, scan in scans.items() if scan.depth is None}:
-            result = self._complete(result, plain, large)
-        for name, scan in scans.items():
-            if scan.depth is not None:
-                number = F.row_number().over(self._in_slice().orderBy(F.isnull(name), *self._order))
-                first_values = large.withColumn("_number", number).where(F.col("_number") <= scan.depth)
-                result = self._complete(result, {name: scan}, first_values)
-        return replace(self, _rows=result)
+        if self._large is None:
+            return replace(self, _rows=self._within_slices(self._rows, scans))
+        # One row for each slice of a large key, so MAX_CUTS bounds its size.
+        far = F.broadcast(self._across_slices(scans))
+        merged = {name: scan.merge(F.col(name), F.col("_far")[name]) for name, scan in scans.items()}
+
+        def completed(rows: DataFrame) -> DataFrame:
+            both = self._within_slices(rows, scans).join(far, self._slice_id() == F.col("_slice_id"), "left")
+            return both.withColumns(merged).drop("_slice_id", "_far")
+
+        return replace(self, _rows=completed(self._rows), _large=completed(self._large))
 
     def _in_slice(self) -> WindowSpec:
-        parts = self._keys if self._is_large is None else (*self._keys, _SLICE)
+        parts = self._keys if self._large is None else (*self._keys, _SLICE)
         return Window.partitionBy(*parts).orderBy(*self._order)
 
-    def _complete(self, near: DataFrame, scans: dict[str, Scan], values: DataFrame) -> DataFrame:
-        """Merge the results within each slice with what `values` hold in the key's other slices."""
-        position = F.struct(*self._order)
+    def _slice_id(self) -> Column:
+        return F.struct(*self._keys, _SLICE)
+
+    def _within_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        values = rows.withColumns({name: scan.value for name, scan in scans.items()})
+        return values.withColumns({name: scan.fold(name, self._in_slice()) for name, scan in scans.items()})
+
+    def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice of a large key, the fold of every scan over the key's other slices."""
+        values = self._large.withColumns({name: scan.value for name, scan in scans.items()})
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for name, scan in scans.items():
+            if scan.depth is not None:
+                values = values.withColumn(name, F.when(F.count(name).over(so_far) <= scan.depth, F.col(name)))
         summaries = values.groupBy(*self._keys, _SLICE).agg(
-            *(scan.summary(F.col(name), position).alias(name) for name, scan in scans.items())
+            *(scan.summary(F.col(name), F.struct(*self._order)).alias(name) for name, scan in scans.items())
         )
         across = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        slice_id = F.struct(*self._keys, _SLICE)
-        far = summaries.select(
-            slice_id.alias("_slice_id"),
-            F.struct(*(scan.fold(name, across).alias(name) for name, scan in scans.items())).alias("_far"),
-        )
-        # `far` has one row per slice of a large key, so MAX_CUTS bounds its size.
-        both = near.join(F.broadcast(far), slice_id == F.col("_slice_id"), "left")
-        merged = {name: scan.merge(F.col(name), F.col("_far")[name]) for name, scan in scans.items()}
-        return both.withColumns(merged).drop("_slice_id", "_far")
+        folds = (scan.fold(name, across).alias(name) for name, scan in scans.items())
+        return summaries.select(self._slice_id().alias("_slice_id"), F.struct(*folds).alias("_far"))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
