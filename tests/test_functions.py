@@ -88,6 +88,12 @@ def test_json_integers(spark, either_mode):
     assert evaluate(spark, lambda text: fields.json_integer(text, "k"), documents) == [-3] + [None] * 6
 
 
+def test_json_must_end_with_its_object(spark, either_mode):
+    # Made-up documents, most of them deliberately broken.
+    documents = ['{"k":5} \n', '{"k":5}],"complete":true}', '{"k":5}}', '{"k":5}{"k":5}', '{"k":5,"j":{}', ""]
+    assert evaluate(spark, lambda text: fields.json_integer(text, "k"), documents) == [5] + [None] * 5
+
+
 def test_record_text_spells_out_nulls(spark):
     texts = evaluate(spark, lambda ip: record_text("Event", F.lit(1), ip), ["a", None])
     assert texts == ["Event(1,a)", "Event(1,null)"]

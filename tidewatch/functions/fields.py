@@ -15,7 +15,8 @@ _LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\
 _LOG_TIME_RANGES = ((1, 31), (1, 12), (1971, 2285), (0, 23), (0, 59), (0, 59))
 # A zone offset: a sign and HHMM, up to 14:59.
 _ZONE_OFFSET = r"\A[+-](0[0-9]|1[0-4])[0-5][0-9]\z"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BROKEN = "_broken"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
 
 def split_fields(line: Column, separator: str, wanted: int | None = None) -> Column:
@@ -60,7 +61,11 @@ def zone_offset_seconds(text: Column) -> Column:
 
 def json_integer(document: Column, member: str) -> Column:
     """A top-level member of a JSON object, if it is an integer literal within 64 bits."""
-    # Spark stops reading after the first value. Inside an envelope, text that trails it is an error too.
-    envelope = F.concat(F.lit('{"values":['), document, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"values ARRAY<STRUCT<`{member}`: BIGINT>>, complete BOOLEAN", _STANDARD_JSON)
-    return F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0)[member])
+
+    def parsed(text: Column) -> Column:
+        return F.from_json(text, f"`{member}` BIGINT, {_BROKEN} STRING", _STANDARD_JSON)
+
+    # Spark stops reading after the first value. If anything trails it, it still parses without the last character.
+    text = F.btrim(document, F.lit(" \t\r\n"))
+    whole, shortened = parsed(text), parsed(F.left(text, F.length(text) - 1))
+    return F.when(whole[_BROKEN].isNull() & shortened[_BROKEN].isNotNull(), whole[member])
