@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import earlier, later, slot_end, utc_date
 from tidewatch.operators.ranking import by_count, rank_panes, ranking_changes, top_n
 from tidewatch.operators.rows import named, present
+from tidewatch.operators.windows import per_window
 from tidewatch.plans import orders
 from tidewatch.plans.items import SLIDING_HOUR, TOP_N, views
 from tidewatch.sources.keyed_table import KeyedTable
@@ -96,24 +97,26 @@ class HotItemBoard:
         """The places that change because the counts of some items and slots were `raised`.
 
         Counts only grow, so a window's new leaders are among its old ones and those items. Only the
-        days that the slots' windows touch are read.
+        windows that hold those slots are ranked anew, and only their days are read.
         """
         slot, size, order = F.col("slot_end"), SLIDING_HOUR.size, by_count("item_id")
         days_before, own_days, days_after = _days(raised, earlier(slot, size), slot, later(slot, size))
         window_days = own_days | days_after
 
-        slots = self.counts.table.read().where(F.col("day").isin(days_before | window_days))
-        own_slots = slots.join(raised.select("item_id").distinct(), "item_id", "left_semi")
         slot_start = earlier(slot, _SLOT)
         bounds = {"start": SLIDING_HOUR.start(slot_start), "stop": SLIDING_HOUR.stop(slot_start)}
-        challengers = rank_panes(own_slots.withColumns(bounds), "item_id", SLIDING_HOUR, TOP_N)
-
-        leaders = self.table.read().where(F.col("day").isin(window_days)).select(*_RANKING)
-        contenders = (
-            leaders.unionByName(challengers.where(utc_date("window_end").isin(window_days)))
-            .groupBy("window_end", "item_id")
-            .agg(F.max("cnt").alias("cnt"))
-        )
+        raised_panes = raised.select(*named(**bounds)).distinct()
+        touched = per_window(raised_panes, SLIDING_HOUR).distinct()
+        reach = F.sequence(F.col("start") - (SLIDING_HOUR.overlap - 1), F.col("stop") - 1)
+        nearby = raised_panes.select(F.explode(reach).alias("start")).distinct()
+
+        slots = self.counts.table.read().where(F.col("day").isin(days_before | window_days)).withColumns(bounds)
+        own_slots = slots.join(nearby, "start", "left_semi").join(raised.select("item_id"), "item_id", "left_semi")
+        challengers = rank_panes(own_slots, "item_id", SLIDING_HOUR, TOP_N).join(touched, "window_end", "left_semi")
+
+        stored = self.table.read().where(F.col("day").isin(window_days)).select(*_RANKING)
+        leaders = stored.join(touched, "window_end", "left_semi")
+        contenders = leaders.unionByName(challengers).groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
         return ranking_changes(top_n(contenders, ["window_end"], order, TOP_N), leaders, "item_id", prefix="old_")
 
 
