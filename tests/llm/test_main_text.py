@@ -36,6 +36,7 @@ LAYOUTS = {
         <section class="comments">{LONG_COMMENTS}</section></main><aside>{paragraphs([prose(7, 300)] * 3)}</aside>""",
     "undeclared": f"""<div>{LINKS}</div><div>{prose(5, 25)}</div><div><div>{TITLE}{BODY}<div>{LINKS}</div></div>
         <div><h3>About</h3><p>{prose(6, 30)}</p>{LINKS}</div></div><div>{COMMENTS}</div><div>{prose(7, 12)}</div>""",
+    "many comments": f"<div>{LINKS}</div><div>{TITLE}{BODY}</div><div>{COMMENTS * 15}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br><br>'.join(BLOCKS[1:])}<td>{prose(5, 10)}</table>",
     "title apart": f'{LINKS}<div><div>{TITLE}</div><div class="t">{BODY}</div><div>{COMMENTS}</div></div>',
     "sections": f"{LINKS}<article>{TITLE}<section>{HALVES[0]}</section><section>{HALVES[1]}</section></article>",
@@ -56,7 +57,7 @@ def test_the_whole_article_and_nothing_else(layout):
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p> a \n\t b<i>c</i> <span> d </span></p>", "a bc d"),
+        ("<p> a \n\t b<i>c</i> <span>&nbsp;d </span></p>", "a bc d"),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x20AC; &nosuch; 1 < 2</p>", "<b> &amp; é€ &nosuch; 1 < 2"),
         ('<p title="a>b">see <a href="/x">this page</a>.<span hidden>no</span></p>', "see this page."),
         ('<div><p>One two three four.</p><p><a href="/x">All a link</a></p></div>', "One two three four.\nAll a link"),

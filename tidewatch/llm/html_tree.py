@@ -62,8 +62,6 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _QUALIFIER = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_OTHER_SPACE = re.compile(r"[\t-\r]|  ")
-_SPACES = re.compile(r"[ \t-\r]+")
 
 
 @dataclass(slots=True, eq=False)
@@ -164,16 +162,11 @@ class Page:
             self._depths[self._open.pop()[0]].pop()
 
 
-def collapse_spaces(text: str) -> str:
-    """Turn each run of ASCII white space into one space, and trim."""
-    return (_SPACES.sub(" ", text) if _OTHER_SPACE.search(text) else text).strip(" ")
-
-
 @lru_cache(maxsize=1024)
 def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """An element's class, and whether its start tag declares it to be furniture, a header, and content."""
     values = defaultdict(str, ((name.lower(), value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes)))
-    # The id of a heading or paragraph is an anchor made from its words, and says nothing about its part.
+    # The id of a heading is an anchor made from its words, and says nothing about its part.
     names = values["class"] if tag in HEADINGS else f"{values['class']} {values['id']}"
     words = {word.lower() for word in _NAME_PART.findall(_QUALIFIER.sub("", names))}
     role = values["role"].lower()

@@ -16,20 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.html_tree import HEADINGS, Node, Page, collapse_spaces
+from tidewatch.llm.html_tree import HEADINGS, Node, Page
 from tidewatch.llm.workers import ship_library
 
 _PARAGRAPHS = HEADINGS | frozenset("a blockquote caption dd dt figcaption li p pre".split())
 # Elements that are parts of a text, and never the container of a whole one.
 _TEXT_PARTS = _PARAGRAPHS | frozenset("dl figure ol table tbody thead tr ul".split())
-# How much more a sum counts in an element that the markup declares to be content.
-_CONTENT_WEIGHT = 4
+# How much more a sum counts where the markup declares content, and again where the title heads paragraphs.
+_HINT_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Set `text` to the article in each page's markup, with one line for each block, in the order of the page.
 
-    Character references are decoded and white space is collapsed. A page that is null, empty or all furniture
+    Character references are decoded and any white space is collapsed. A page that is null, empty or all furniture
     has an empty text. Markup may be broken, and of any length and depth. Of two equally dense elements the first
     wins. Rows are handled one by one and nothing is shuffled, so all other columns and repeated rows stay as
     they are, and no rows give no rows.
@@ -49,8 +49,8 @@ def main_text(html: str) -> str:
     page = Page(html)
     kept = _Densities(page).content()
     blocks = (pieces for is_text, pieces in groupby(page.pieces, bool) if is_text)
-    lines = (collapse_spaces("".join(text for node, text in pieces if node in kept)) for pieces in blocks)
-    return "\n".join(line for line in lines if line and not line.isspace())
+    lines = ("".join(text for node, text in pieces if node in kept).split() for pieces in blocks)
+    return "\n".join(" ".join(words) for words in lines if words)
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -126,7 +126,9 @@ class _Densities:
                     self._of[node.parent].density_sum += own.density
 
     def _merit(self, node: Node) -> float:
-        return self._of[node].density_sum * (_CONTENT_WEIGHT if node.in_content else 1)
+        tags = {child.tag for child in node.children if self._of[child].density}
+        is_titled_text = "h1" in tags and ("p" in tags or node.own_chars > 0) and node.parent is not None
+        return self._of[node].density_sum * _HINT_WEIGHT ** (node.in_content + is_titled_text)
 
     def _parts(self) -> list[Node]:
         """The subtrees that make up the text: the core's container, and what continues it on the way up."""
