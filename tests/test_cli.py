@@ -6,7 +6,7 @@ from tests.awkward_data import write_table
 from tests.support import T0, arrivals, at, rows_of
 from tidewatch import cli
 from tidewatch.jobs.incremental import HotItemBoard
-from tidewatch.sources.tables import LOGIN_EVENTS, ORDER_EVENTS
+from tidewatch.sources.tables import ACCESS_LOG_LINES, LOGIN_EVENTS, ORDER_EVENTS
 from tidewatch.streaming.job import StreamJob
 
 MINUTES = "--size=1 minute", "--slide=1 minute"
@@ -61,6 +61,23 @@ def test_the_twelve_hour_reading(run):
     assert run("parse-access-log", "access.log", "--noon-as-midnight")("requests", "ts") == [(at(-3_600),)]
 
 
+@pytest.mark.parametrize(
+    ("command", "name"), [(["hot-traffic"], "rankings"), (["watch-traffic", "--run=finish"], "reports")]
+)
+def test_rankings_under_the_twelve_hour_reading(run, command, name):
+    table = run(command[0], "access.log", "--noon-as-midnight", *MINUTES, *command[1:])
+    assert table(name, "window_end") == [(at(-3_540),)]
+
+
+def test_the_log_guard_and_its_rerun(run, tmp_path):
+    lines = [f"a - - {at(second):%d/%m/%Y:%H:%M:%S} +0000 GET /" for second in (0, 6, 1, 1, 5, 9_000)]
+    write_table(tmp_path, ACCESS_LOG_LINES, list(enumerate([*lines[:2], "broken", *lines[2:]])))
+    for _ in range(2):
+        table = run("guard-access-log", "access_log_lines.parquet", "--followers=3", "--delay=5 seconds")
+    assert table("quarantine", "line_no", "reason", "n_behind") == [(1, "ahead", 2), (2, "short", None)]
+    assert table("lines") == [(0, lines[0]), *enumerate(lines[2:], 3)]
+
+
 @pytest.mark.parametrize("command", [["login-bursts"], ["watch-login-bursts", "--run=finish"]])
 def test_burst_options(run, command):
     table = run(command[0], "login_events.parquet", "--horizon=30 seconds", "--event-type=fail", *command[1:])
@@ -82,6 +99,20 @@ def test_order_options(run, command):
     assert table("timeouts", "order_id", "deadline") == [(2, at(60))]
 
 
+def test_the_console_shows_deadlines_and_the_lag_and_timeouts_are_still_stored(run, capsys):
+    options = "--within=1 minute", "--run=finish", "--sink=console", "--lag-report"
+    assert run("watch-orders", "order_events.parquet", *options)("timeouts", "order_id", "deadline") == [(2, at(60))]
+    printed = capsys.readouterr().out
+    assert "OrderResult(1,success)\nOrderResult(2,timeout) at 2017-11-26 01:01:00.0\n" in printed
+    assert "watermark_lag_ms" in printed
+
+
+def test_the_item_job_reads_text_files_without_a_topic(spark, run, tmp_path):
+    options = f"--files={tmp_path / 'behavior.csv'}", "--run=finish", "--keep-rankings", *MINUTES
+    cli.main(["watch-items", str(tmp_path / "out"), *options])
+    assert rows_of(StreamJob(spark, str(tmp_path / "out")).output("rankings")) == [(at(60), 1, 7, 1)]
+
+
 def test_published_files_reach_the_item_job(run):
     run("publish", "behavior.csv", "--topic=clicks", output="broker")
     table = run("watch-items", "broker", "--topic=clicks", "--run=finish", *MINUTES)

@@ -7,7 +7,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import EVERY_ROW_A_CUT, assert_matches_sql, expected_sql, settings
+from tests.support import EVERY_ROW_A_CUT, assert_matches_sql, expected_sql, rows_of, settings
+from tidewatch.queries import operators
 from tidewatch.queries.catalog import QUERIES
 
 WITH_SQL = [name for name in QUERIES if expected_sql(name)]
@@ -71,5 +72,12 @@ class TestEmptyTables:
         checks[name].result()
 
 
+def test_each_side_output_holds_the_payments_of_its_reason(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(operators, "scratch_folder", lambda *_: str(tmp_path))
+    operators.side_output(spark, data_dir)
+    for reason in ("orphan", "repeat", "late"):
+        assert set(rows_of(spark.read.parquet(str(tmp_path / reason)), "reason")) == {(reason,)}
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -8,6 +8,7 @@ import threading
 import time
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,14 +16,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_data import arrow_table, write_table
-from tests.support import T0, arrivals, assert_matches_sql, at, request_rows, rows_of
+from tests.support import T0, arrivals, assert_matches_sql, at, request_rows, rows_of, settings
 from tidewatch.jobs import incremental, ingest, live
 from tidewatch.operators.windows import Windows
 from tidewatch.queries import ingest_sql, operators, streams, streams_sql
+from tidewatch.sources.folders import Folder
 from tidewatch.sources.lines import stream_text
 from tidewatch.sources.tables import (
     ACCESS_LOG_LINES,
     BEHAVIOR_EVENTS,
+    BEHAVIOR_LINES,
     BEHAVIOR_TOPIC,
     LOGIN_EVENTS,
     ORDER_EVENTS,
@@ -31,8 +34,11 @@ from tidewatch.sources.tables import (
     Table,
 )
 from tidewatch.sources.topics import FolderTopic, record_lines
+from tidewatch.streaming import job as job_module
+from tidewatch.streaming.intake import Ranges
 from tidewatch.streaming.job import CONSOLE, StreamJob
 from tidewatch.streaming.monitoring import lag_report
+from tidewatch.streaming.replay import delivery_number
 
 DELAY = "5 seconds"
 
@@ -46,6 +52,8 @@ class Harness:
         self._job_dir = folder / "job"
         self._files = count()
         self._set_ups = []
+        self.files_per_batch = None
+        self.ranges = Ranges()
 
     def add(self, add_queries, *tables: Table, **options) -> None:
         """Have the job run `add_queries` on the streams of these tables."""
@@ -58,7 +66,7 @@ class Harness:
         return FolderTopic(self._inbox(BEHAVIOR_TOPIC))
 
     def job(self, count_state: bool = False) -> StreamJob:
-        job = StreamJob(self._spark, str(self._job_dir), count_state=count_state)
+        job = StreamJob(self._spark, str(self._job_dir), count_state=count_state, ranges=self.ranges)
         for set_up in self._set_ups:
             set_up(job)
         return job
@@ -78,10 +86,12 @@ class Harness:
             return self.job()
 
         job_after(0).catch_up()
-        job_after(1).catch_up()
+        # A process that crashes does not clean up.
+        with patch.object(Folder, "discard"):
+            job_after(1).catch_up()
         self._forget_last_commits()
         job = job_after(2)
-        job.finish(one_batch=True)
+        job.finish()
         return job
 
     def check(self, result, sql: str) -> None:
@@ -93,8 +103,8 @@ class Harness:
 
     def _stream(self, table: Table):
         if table is BEHAVIOR_TOPIC:
-            return record_lines(self.topic().stream(self._spark))
-        rows = table.stream(self._spark, self._inbox(table))
+            return record_lines(self.topic().stream(self._spark, self.files_per_batch))
+        rows = table.stream(self._spark, self._inbox(table), self.files_per_batch)
         return table.timed(rows) if isinstance(table, Feed) else rows
 
     def _forget_last_commits(self) -> None:
@@ -155,6 +165,17 @@ class TestDeliveriesCrashesAndRestartsChangeNothing:
         assert rows_of(job.output("raw_lines"), "record_offset", "line") == [(row[0], row[4]) for row in records]
         assert rows_of(job.output("quarantine"), "record_offset") == [row[:1] for row in records if "None" in row[4]]
 
+    def test_hot_items_from_files_that_run_ahead_of_the_topic(self, harness):
+        lines = [(number, row[4]) for number, row in enumerate(topic_rows()[170:])]
+
+        def watch_both(job, files, topic):
+            live.watch_items(job, {"files": files, "topic": topic}, delay=DELAY, keep_rankings=True)
+
+        harness.add(watch_both, BEHAVIOR_LINES, BEHAVIOR_TOPIC)
+        job = harness.run({BEHAVIOR_LINES: lines, BEHAVIOR_TOPIC: topic_rows()})
+        harness.check(job.output("rankings"), streams_sql.HOT_ITEMS_FILES_AND_TOPIC_JOB)
+        assert rows_of(job.output("raw_lines").where(F.col("input") == "files"), "line_no", "line") == lines
+
     def test_hot_traffic(self, harness):
         harness.add(live.watch_traffic, ACCESS_LOG_LINES)
         harness.check(harness.run({ACCESS_LOG_LINES: log_rows()}).output("reports"), streams_sql.HOT_TRAFFIC_JOB)
@@ -213,6 +234,64 @@ class TestDeliveriesCrashesAndRestartsChangeNothing:
         harness.check(incremental.OrderStates(job.spark, job.folder.path).read(), streams_sql.ORDER_STATE_UPSERT)
 
 
+class TestABacklogInAnyOrder:
+    JOBS = {
+        "items": (live.watch_items, BEHAVIOR_TOPIC, topic_rows, "reports", streams_sql.HOT_ITEMS_JOB),
+        "traffic": (live.watch_traffic, ACCESS_LOG_LINES, log_rows, "reports", streams_sql.HOT_TRAFFIC_JOB),
+        "bursts": (live.watch_login_bursts, LOGIN_EVENTS, login_rows, "alerts", streams_sql.LOGIN_BURSTS_JOB),
+        "failures": (
+            *(live.watch_failure_sequences, LOGIN_EVENTS, login_rows),
+            *("alerts", streams_sql.LOGIN_FAIL_SEQUENCES_JOB),
+        ),
+        "orders": (live.watch_orders, ORDER_EVENTS, order_rows, None, streams_sql.ORDER_TIMEOUTS_JOB),
+    }
+
+    def shuffled_files(self, harness, name: str):
+        """Set up a job on four files in no order, and return a check of its result."""
+        watch, table, make_rows, output, sql = self.JOBS[name]
+        rows = make_rows()
+        random.Random(0).shuffle(rows)
+        for part in range(4):
+            harness.deliver(table, rows[part::4])
+        harness.add(watch, table)
+        harness.ranges = Ranges(max_events=100)
+
+        def check(job: StreamJob) -> None:
+            if output:
+                return harness.check(job.output(output), sql)
+            results = job.output("successes").unionByName(job.output("timeouts"))
+            return harness.check(results.select("seq", "order_id", "status", "result_text"), sql)
+
+        return check
+
+    @pytest.mark.parametrize("files_per_batch", [None, 1])
+    @pytest.mark.parametrize("name", JOBS)
+    def test_gives_the_batch_result_whatever_the_batch_limit(self, harness, tmp_path, name, files_per_batch):
+        check, harness.files_per_batch = self.shuffled_files(harness, name), files_per_batch
+        job = harness.job()
+        job.finish()
+        check(job)
+        [account] = job.accounts().values()
+        assert (account.released.batches, account.released.late) == (4 if files_per_batch else 1, 0)
+        [commits] = (path for path in tmp_path.glob("job/_checkpoints/*/commits") if "read-" not in path.parent.name)
+        assert len(list(commits.glob("[0-9]*"))) >= 4
+
+    @pytest.mark.parametrize("step", ["/staged/orders/2", "/releases/0", "/0-1/events"])
+    def test_survives_a_crash_at_each_step_of_the_intake(self, harness, monkeypatch, step):
+        def failing_move(folder: Folder, target: Folder, move=Folder.move_to) -> Folder:
+            if target.path.endswith(step):
+                raise InterruptedError
+            return move(folder, target)
+
+        monkeypatch.setattr(job_module, "_RANGES_PER_INBOX", 1)
+        check, harness.files_per_batch = self.shuffled_files(harness, "orders"), 1
+        with patch.object(Folder, "move_to", failing_move), pytest.raises((InterruptedError, StreamingQueryException)):
+            harness.job().finish()
+        job = harness.job()
+        job.finish()
+        check(job)
+
+
 class TestResultsComeWhenTheyAreDue:
     def test_a_burst_waits_for_its_horizon_and_for_nothing_else(self, harness):
         def alerts_after(first_seq, *users_and_seconds):
@@ -238,10 +317,36 @@ class TestResultsComeWhenTheyAreDue:
         report = lag_report(job.spark, {"orders": job})
         columns = ("input_rows", "latest_event_ts", "watermark_lag_ms", "late_rows", "pending_rows")
         # Two rows are pending at second 901: the last payment, and the wake-up at order 2's deadline.
-        assert rows_of(report, *columns) == [(3, at(901), 1, 1, 2)]
+        assert rows_of(report, *columns) == [(7, at(901), 1, 1, 2)]
+        assert rows_of(job.output("late/orders"), "order_id", "ts") == [(1, at(5))]
+
+    def test_the_lag_grows_while_input_waits_and_totals_outlast_the_progress_reports(self, spark, harness):
+        harness.add(live.watch_login_bursts, LOGIN_EVENTS)
+        with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+            for seq, second in enumerate((100, 50, 200)):
+                job = harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", second)], seq))
+        harness.deliver(LOGIN_EVENTS, arrivals([(1, "a", "fail", 260)], first_seq=3))
+        columns = ("batches", "input_rows", "waiting_rows", "late_rows", "watermark_lag_ms")
+        assert rows_of(lag_report(spark, {"bursts": job}), *columns) == [(4, 4, 1, 1, 60_001)]
+
+    def test_a_window_closes_at_its_last_millisecond_and_an_equal_time_is_still_kept(self, harness):
+        minutes = Windows("1 minute", "1 minute")
+        harness.add(live.watch_client_rates, WEB_REQUESTS, windows=minutes, delay="1 millisecond")
+        job = harness.catch_up_with(WEB_REQUESTS, request_rows([("a", "/", 5), ("a", "/", 59.999)]))
+        assert rows_of(job.output("counts")) == []
+        job = harness.catch_up_with(WEB_REQUESTS, request_rows([("a", "/", 59.999), ("a", "/", 60)]))
+        assert rows_of(job.output("counts")) == [("a", at(60), 3)]
+        job = harness.catch_up_with(WEB_REQUESTS, request_rows([("a", "/", 60), ("a", "/", 120)]))
+        assert rows_of(job.output("counts")) == [("a", at(60), 3), ("a", at(120), 2)]
+
+    def test_a_late_view_counts_in_the_open_visitor_windows(self, harness):
+        harness.add(live.watch_visitors, BEHAVIOR_EVENTS, windows=Windows("20 seconds", "10 seconds"))
+        harness.catch_up_with(BEHAVIOR_EVENTS, [(1, 1, 1, "pv", T0 + 1), (1, 1, 1, "pv", T0 + 15)])
+        job = harness.catch_up_with(BEHAVIOR_EVENTS, [(2, 1, 1, "pv", T0 + 5), (1, 1, 1, "buy", T0 + 99)])
+        assert rows_of(job.output("visitors")) == [(at(10), 1, 1), (at(20), 3, 2), (at(30), 1, 1)]
 
     def test_events_of_other_behaviours_close_item_windows(self, harness):
-        payloads = [f"1,10,1,pv,{T0}", f"1,10,1,buy,{T0 + 601}"]
+        payloads = [f"1,10,1,pv,{T0}", f"1,10,1,buy,{T0 + 600}"]
         records = [(offset, 0, "test", None, payload, at(0)) for offset, payload in enumerate(payloads)]
         harness.add(live.watch_items, BEHAVIOR_TOPIC)
         job = harness.catch_up_with(BEHAVIOR_TOPIC, records)
@@ -252,14 +357,57 @@ class TestResultsComeWhenTheyAreDue:
         harness.catch_up_with(WEB_REQUESTS, request_rows([("a", "/", 101), ("b", "/", 115)]))
         job = harness.catch_up_with(WEB_REQUESTS, request_rows([("late", "/", 105), ("c", "/", 999)]))
         assert rows_of(job.output("counts").where(F.col("ip") == "late")) == [("late", at(120), 1)]
+        assert lag_report(job.spark, {"rates": job}).first().late_rows == 1
 
-    def test_forgotten_logins_do_not_come_back(self, harness):
-        harness.add(live.deduplicate_logins, LOGIN_EVENTS, forget_after="1 minute")
-        harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (2, "b", "fail", 100)]))
-        later = arrivals([(1, "a", "fail", 0), (3, "c", "fail", 50)], first_seq=2)
-        job = harness.catch_up_with(LOGIN_EVENTS, later, count_state=True)
+    def test_an_old_login_that_was_never_seen_is_passed_on(self, harness):
+        harness.add(live.deduplicate_logins, LOGIN_EVENTS)
+        harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (2, "b", "fail", 1_000_000)]))
+        job = harness.catch_up_with(LOGIN_EVENTS, arrivals([(1, "a", "fail", 0), (3, "c", "fail", 0)], first_seq=2))
         assert rows_of(job.output("logins"), "user_id") == [(1,), (2,), (3,)]
-        assert lag_report(job.spark, {"logins": job}).first().pending_rows == 2
+
+
+def test_the_item_job_reads_each_line_once_and_prints_none_of_them(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "lines.csv").write_text(f"1,7,1,pv,{T0}\r\n1,8,1,buy,{T0}\nbroken\n")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    job = StreamJob(spark, str(tmp_path / "job"), CONSOLE)
+    live.watch_items(job, stream_text(spark, str(tmp_path / "in")).withColumn("line", counted("line")))
+    job.finish()
+    printed = capsys.readouterr().out
+    assert "商品ID=7" in printed and "broken" not in printed
+    assert reads.value == job.output("raw_lines").count() == 3
+    assert rows_of(job.output("quarantine"), "line") == [("broken",)]
+
+
+def test_the_broker_job_resumes_after_real_work(spark, tmp_path, monkeypatch):
+    def finish(job: StreamJob, finish=StreamJob.finish) -> None:
+        reported_before.extend(rows_of(job.output("reports"), "window_end"))
+        finish(job)
+
+    reported_before = []
+    monkeypatch.setattr(StreamJob, "finish", finish)
+    lines = list(enumerate(f"1,7,1,pv,{T0 + second}" for second in (900, 0, 600, 300)))
+    assert streams.hot_items_from_broker(spark, write_table(tmp_path, BEHAVIOR_LINES, lines)).count() == 15
+    assert reported_before == [(at(300),)]
+
+
+def test_the_archive_does_not_look_at_other_days(harness, tmp_path):
+    harness.add(lambda job: ingest.archive_topic(job, harness.topic().stream(job.spark)))
+    # Deliberately corrupt: listing this folder together with the others would fail the job.
+    stray = tmp_path / "job/archive/append_date=2001-01-01/unknown=1"
+    stray.mkdir(parents=True)
+    (stray / "part.parquet").write_text("not Parquet")
+    harness.catch_up_with(BEHAVIOR_TOPIC, topic_rows()[:2])
+    job = harness.catch_up_with(BEHAVIOR_TOPIC, topic_rows()[:3])
+    assert rows_of(job.output("archive/append_date=2017-11-26"), "record_offset") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_deliveries_are_cut_exactly_however_the_rows_are_partitioned(spark, partitions):
+    rows = spark.range(-1, 90_001, numPartitions=partitions).withColumn("order", F.when(F.col("id") >= 0, F.col("id")))
+    numbered = rows.groupBy(delivery_number(rows, F.col("order"), 3)).agg(F.min("id"), F.max("id"))
+    assert rows_of(numbered) == [(0, -1, 30_000), (1, 30_001, 60_000), (2, 60_001, 90_000)]
 
 
 def test_a_replay_drops_only_what_its_earlier_delivery_closed(spark, tmp_path):
@@ -275,22 +423,25 @@ def test_many_micro_batches_leave_two_carried_tables(spark, tmp_path):
         file = tmp_path / "in" / f"{second}.parquet"
         pq.write_table(arrow_table(arrivals([(1, "a", "fail", second)] * 2, 2 * second), LOGIN_EVENTS.schema), file)
         os.utime(file, (T0 + second, T0 + second))
-    job = StreamJob(spark, str(tmp_path / "job"))
+    job = StreamJob(spark, str(tmp_path / "job"), ranges=Ranges(max_events=2))
     events = LOGIN_EVENTS.timed(LOGIN_EVENTS.stream(spark, str(tmp_path / "in"), files_per_batch=1))
     live.watch_failure_sequences(job, events)
     job.finish()
     assert rows_of(job.output("alerts"), "seq") == [(0,), (1,), (2,), (3,)]
     assert len(list(tmp_path.glob("job/_carried/*/*"))) == 2
-    assert list(tmp_path.glob("job/_released/*")) == []
+    assert list(tmp_path.glob("job/_intake/**/*.parquet")) == []
 
 
 def test_the_lag_report_covers_the_five_main_jobs(spark, small_data_dir):
     report = {row.job: row for row in streams.stream_lag_report(spark, small_data_dir).collect()}
-    delays = {"hot_items": 1, "hot_traffic": 10_000, "login_bursts": 1, "login_fail_sequences": 1, "order_timeouts": 1}
     last_login = LOGIN_EVENTS.events(spark, small_data_dir).agg(F.max("ts")).first()[0]
-    assert {name: row.watermark_lag_ms for name, row in report.items()} == delays
+    assert report.keys() == {"hot_items", "hot_traffic", "login_bursts", "login_fail_sequences", "order_timeouts"}
+    assert all(row.waiting_rows > 0 and row.watermark_lag_ms > 3_600_000 for row in report.values())
+    assert report["login_bursts"].late_rows == report["login_fail_sequences"].late_rows
     assert report["hot_traffic"].input_rows == ACCESS_LOG_LINES.load(spark, small_data_dir).count()
     assert report["login_bursts"].latest_event_ts == last_login
+    # The orders that were processed end with a cancellation, long after every deadline.
+    assert report.pop("order_timeouts").pending_rows == 0
     assert all(row.pending_rows > 0 for row in report.values())
 
 
@@ -307,7 +458,7 @@ class TestLifeCycle:
         return job
 
     def test_the_console_prints_whole_reports_and_the_quarantine_is_still_kept(self, spark, tmp_path, capsys):
-        self.traffic_job(spark, tmp_path, self.LINE + self.BROKEN, CONSOLE).finish(one_batch=True)
+        self.traffic_job(spark, tmp_path, self.LINE + self.BROKEN, CONSOLE).finish()
         assert "时间：2017-11-26 01:00:14.999\nNo1:  商品ID=10.0.0.1  浏览量=1\n" in capsys.readouterr().out
         assert not (tmp_path / "job" / "reports").exists()
         assert rows_of(spark.read.parquet(str(tmp_path / "job" / "quarantine")), "reason") == [("short",)]

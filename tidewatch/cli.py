@@ -14,7 +14,7 @@ from tidewatch import session
 from tidewatch.functions.times import micros
 from tidewatch.jobs import batch, incremental, ingest, live
 from tidewatch.operators.windows import Windows
-from tidewatch.plans import items, logins, orders, shoppers, traffic
+from tidewatch.plans import items, logins, orders, quality, shoppers, traffic
 from tidewatch.plans.lateness import IN_ORDER_DELAY, TRAFFIC_DELAY
 from tidewatch.queries.catalog import QUERIES
 from tidewatch.sources import lines
@@ -30,6 +30,7 @@ from tidewatch.sources.tables import (
     Table,
 )
 from tidewatch.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, open_topic, record_lines
+from tidewatch.streaming.intake import Ranges
 from tidewatch.streaming.job import FILES, SINKS, StreamJob
 from tidewatch.streaming.monitoring import lag_report
 
@@ -72,7 +73,7 @@ def within_option(default: str) -> Option:
 
 
 def delay_option(default: str = IN_ORDER_DELAY) -> Option:
-    return option("--delay", "allowed disorder; later events are dropped", type=duration, default=default)
+    return option("--delay", "allowed disorder; later events go to the output late", type=duration, default=default)
 
 
 SOURCE = option("source", "input file or folder")
@@ -80,9 +81,10 @@ DATA_DIR = option("data_dir", "folder that holds each table as <name>.parquet")
 OUTPUT = option("output", "folder for the job's tables")
 FORMAT = option("--format", "plain text, or Parquet with line_no and line", choices=("text", "parquet"), default="text")
 STRICT = option("--strict", "fail on a malformed line instead of quarantining it", action="store_true")
+NOON = option("--noon-as-midnight", "read hour 12 as hour 0, as a 12-hour parser does", action="store_true")
 TOP = option("--top", "places in a ranking", type=positive, default=items.TOP_N)
+BROKER = option("broker", "kafka://host:port, or a folder of records")
 TOPIC = [
-    option("broker", "kafka://host:port, or a folder of records"),
     option("--topic", "name of the topic", default=DEFAULT_TOPIC),
     option("--kafka-option", "passed to the Kafka connector", type=setting, action="append", metavar="KEY=VALUE"),
 ]
@@ -115,8 +117,9 @@ STREAM = [
         default="follow",
     ),
     option("--interval", "time between micro-batches when following", type=duration, default="5 seconds"),
-    option("--batch-limit", "most files, or Kafka records, in a micro-batch", type=positive),
-    option("--lag-report", "print the watermark, late rows and pending state after catching up", action="store_true"),
+    option("--batch-limit", "most files, or Kafka records, read in one micro-batch", type=positive),
+    option("--range-events", "most events of a backlog that enter the state at once", type=positive),
+    option("--lag-report", "print the watermark, late events and pending state as the job goes", action="store_true"),
 ]
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -139,16 +142,16 @@ def stream_command(*options: Option) -> Callable[[Callable[[StreamJob, Namespace
     def register(set_up: Callable[[StreamJob, Namespace], None]) -> Command:
         @wraps(set_up)
         def run(spark: SparkSession, args: Namespace) -> None:
-            job = StreamJob(spark, args.output, args.sink, count_state=args.lag_report)
+            job = StreamJob(spark, args.output, args.sink, args.lag_report, Ranges(args.range_events))
             set_up(job, args)
+            if args.lag_report:
+                job.on_progress = lambda: lag_report(spark, {args.command: job}).show(truncate=False)
             if args.run == "follow":
                 job.follow(args.interval)
             elif args.run == "finish":
-                job.finish(one_batch=args.batch_limit is None)
+                job.finish()
             else:
                 job.catch_up()
-                if args.lag_report:
-                    lag_report(spark, {args.command: job}).show(truncate=False)
 
         return command(*options, *STREAM)(run)
 
@@ -162,11 +165,11 @@ def hot_items(spark: SparkSession, args: Namespace) -> None:
     batch.rank_items(source, args.output, args.behavior, _windows(args), args.top, args.strict)
 
 
-@command(SOURCE, OUTPUT, FORMAT, *TRAFFIC_RANKING, STRICT)
+@command(SOURCE, OUTPUT, FORMAT, *TRAFFIC_RANKING, STRICT, NOON)
 def hot_traffic(spark: SparkSession, args: Namespace) -> None:
     """Rank the clients or pages in finished access logs per sliding window."""
     source = _lines(spark, args, ACCESS_LOG_LINES)
-    batch.rank_traffic(source, args.output, args.key, _windows(args), args.top, args.strict)
+    batch.rank_traffic(source, args.output, args.key, _windows(args), args.top, args.strict, args.noon_as_midnight)
 
 
 @command(SOURCE, OUTPUT, *BURSTS)
@@ -194,12 +197,23 @@ def parse_behavior(spark: SparkSession, args: Namespace) -> None:
     ingest.load_behavior_lines(_lines(spark, args, BEHAVIOR_LINES), args.output, args.strict)
 
 
-@command(SOURCE, OUTPUT, FORMAT, STRICT, option("--noon-as-midnight", "read hour 12 as hour 0", action="store_true"))
+@command(SOURCE, OUTPUT, FORMAT, STRICT, NOON)
 def parse_access_log(spark: SparkSession, args: Namespace) -> None:
     """Turn access log lines into a typed table."""
     ingest.load_access_log(_lines(spark, args, ACCESS_LOG_LINES), args.output, args.strict, args.noon_as_midnight)
 
 
+@command(
+    option("source", "Parquet with line_no and line"),
+    OUTPUT,
+    option("--followers", "later lines that each is compared with", type=positive, default=quality.FOLLOWERS),
+    option("--delay", "disorder that the traffic job allows", type=duration, default=TRAFFIC_DELAY),
+)
+def guard_access_log(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the log lines that are malformed or stamped ahead of those after them."""
+    ingest.guard_access_log(ACCESS_LOG_LINES.read(spark, args.source), args.output, args.followers, args.delay)
+
+
 @command(DATA_DIR, OUTPUT)
 def load_feeds(spark: SparkSession, args: Namespace) -> None:
     """Load the four typed feeds into event-time tables and print their accounts."""
@@ -218,25 +232,39 @@ def refresh_board(spark: SparkSession, args: Namespace) -> None:
     incremental.HotItemBoard(spark, args.output).refresh_file(_lines(spark, args, BEHAVIOR_LINES))
 
 
-@command(SOURCE, *TOPIC, FORMAT)
+@command(SOURCE, BROKER, *TOPIC, FORMAT)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every line of some files to a topic."""
     _topic(args).publish(_lines(spark, args, BEHAVIOR_LINES))
 
 
-@stream_command(*TOPIC, *ITEM_RANKING, delay_option(), STRICT)
+@stream_command(
+    option("broker", "kafka://host:port, or a folder of records; may be left out with --files", nargs="?"),
+    *TOPIC,
+    option("--files", "growing folder of behaviour text files, read beside the topic or in its place"),
+    *ITEM_RANKING,
+    delay_option(),
+    STRICT,
+    option("--keep-rankings", "also store the places as rows", action="store_true"),
+)
 def watch_items(job: StreamJob, args: Namespace) -> None:
-    """Report the hot items of a topic as each window closes."""
-    payloads = record_lines(_topic(args).stream(job.spark, args.batch_limit))
-    live.watch_items(job, payloads, args.behavior, _windows(args), args.top, args.delay, args.strict)
-
-
-@stream_command(SOURCE, FORMAT, *TRAFFIC_RANKING, delay_option(TRAFFIC_DELAY), STRICT)
+    """Report the hot items of a topic, of text files or of both, as each window closes."""
+    streams = {}
+    if args.broker:
+        streams["topic"] = record_lines(_topic(args).stream(job.spark, args.batch_limit))
+    if args.files:
+        streams["files"] = lines.stream_text(job.spark, args.files, args.batch_limit)
+    if not streams:
+        raise SystemExit("watch-items needs a broker, --files or both")
+    live.watch_items(job, streams, args.behavior, _windows(args), args.top, args.delay, args.strict, args.keep_rankings)
+
+
+@stream_command(SOURCE, FORMAT, *TRAFFIC_RANKING, delay_option(TRAFFIC_DELAY), STRICT, NOON)
 def watch_traffic(job: StreamJob, args: Namespace) -> None:
     """Report the busiest clients or pages of a growing access log as each window closes."""
     read = lines.stream_text if args.format == "text" else ACCESS_LOG_LINES.stream
     log = read(job.spark, args.source, args.batch_limit)
-    live.watch_traffic(job, log, args.key, _windows(args), args.top, args.delay, args.strict)
+    live.watch_traffic(job, log, args.key, _windows(args), args.top, args.delay, args.strict, args.noon_as_midnight)
 
 
 @stream_command(SOURCE, *BURSTS, delay_option())
@@ -298,13 +326,13 @@ def watch_login_traffic(job: StreamJob, args: Namespace) -> None:
     live.watch_failed_login_traffic(job, *streams, delay=args.delay)
 
 
-@stream_command(SOURCE, option("--forget-after", "age from which logins are forgotten and dropped", type=duration))
+@stream_command(SOURCE)
 def dedup_logins(job: StreamJob, args: Namespace) -> None:
     """Remove the resent copies from the login stream."""
-    live.deduplicate_logins(job, _event_stream(job, args, LOGIN_EVENTS), args.forget_after)
+    live.deduplicate_logins(job, _event_stream(job, args, LOGIN_EVENTS))
 
 
-@stream_command(*TOPIC)
+@stream_command(BROKER, *TOPIC)
 def archive_topic(job: StreamJob, args: Namespace) -> None:
     """Keep every record of a topic exactly once."""
     ingest.archive_topic(job, _topic(args).stream(job.spark, args.batch_limit))

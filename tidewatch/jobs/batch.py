@@ -38,9 +38,10 @@ def rank_traffic(
     windows: Windows = traffic.SLIDING_MINUTE,
     n: int = traffic.TOP_N,
     strict: bool = False,
+    noon_as_midnight: bool = False,
 ) -> DataFrame:
     """Rank the clients, or by another `key`, in access log lines. Writes `rankings` and `quarantine`."""
-    counts = _count_and_screen(parse_access_log(lines), present(key), key, windows, output, strict)
+    counts = _count_and_screen(parse_access_log(lines, noon_as_midnight), present(key), key, windows, output, strict)
     return store(rank_panes(counts, key, windows, n), output, "rankings")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
 from tidewatch.operators.rows import named, present
-from tidewatch.plans.quality import by_feed
-from tidewatch.session import side_by_side
+from tidewatch.plans.lateness import TRAFFIC_DELAY
+from tidewatch.plans.quality import FOLLOWERS, by_feed, with_lines_ahead
+from tidewatch.session import materialize, side_by_side
 from tidewatch.sources.lines import malformed, parse_access_log, parse_behavior, valid
 from tidewatch.sources.outputs import store, store_by_day
 from tidewatch.sources.tables import FEEDS, Feed
@@ -41,6 +42,19 @@ def load_access_log(
     return store_by_day(requests.drop("zone"), output, "requests")
 
 
+def guard_access_log(
+    lines: DataFrame, output: str, followers: int = FOLLOWERS, delay: str = TRAFFIC_DELAY
+) -> DataFrame:
+    """Make a log safe for the live traffic job. Writes the usable `lines`, and writes and returns `quarantine`.
+
+    Malformed lines are set aside, and so are those that are stamped ahead of the ones after them.
+    """
+    judged = with_lines_ahead(parse_access_log(lines), followers, delay)
+    judged = materialize(judged.select("line_no", "line", "ts", "n_behind", "reason"))
+    store(judged.where(~present("reason")).select("line_no", "line"), output, "lines")
+    return store(judged.where(present("reason")), output, "quarantine")
+
+
 def load_feeds(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Run `load_feed` on each typed feed of a data folder and return one row of accounts for each."""
     accounts = side_by_side(spark, lambda feed: load_feed(feed, spark.read.parquet(feed.path(data_dir)), output), FEEDS)
@@ -81,17 +95,18 @@ def archive_topic(job: StreamJob, records: DataFrame) -> None:
     """Keep each of a topic's records exactly once in the output `archive`, laid out by `append_date`.
 
     A redelivered record has the append time of the original, so it is enough to look for it in that
-    day's partition. The archive is the only memory needed, however late a record comes again.
+    day's partition, and no other is even listed. The archive is the only memory needed, however late a
+    record comes again.
     """
     archive = job.folder / "archive"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         delivered = batch.select("shard", "record_offset", "payload", utc_date("appended_at").alias("append_date"))
         new = delivered.distinct()
-        if archive.exists():
-            days = delivered.agg(F.collect_set("append_date")).first()[0]
-            stored = batch.sparkSession.read.schema(f"{ARCHIVE_SCHEMA}, batch BIGINT").parquet(archive.path)
-            known = stored.where(F.col("append_date").isin(days) & (F.col("batch") < batch_id))
+        days = [archive / f"append_date={day}" for day in delivered.agg(F.collect_set("append_date")).first()[0]]
+        if paths := [day.path for day in days if day.exists()]:
+            reader = batch.sparkSession.read.schema(f"{ARCHIVE_SCHEMA}, batch BIGINT").option("basePath", archive.path)
+            known = reader.parquet(*paths).where(F.col("batch") < batch_id)
             new = new.join(known, ["shard", "record_offset"], "left_anti")
         # Replacing only this batch's own partitions makes a repeat of the batch harmless.
         writer = new.withColumn("batch", F.lit(batch_id)).write.partitionBy("append_date", "batch")

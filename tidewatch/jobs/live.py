@@ -1,27 +1,32 @@
 """Jobs over streams.
 
 Each function adds its queries to a `StreamJob`, which the caller then runs. `delay` is the disorder
-that a job allows: results wait that long in event time, and events that come later still are dropped.
+that a job allows on a live feed: results wait that long in event time, and events that come later still
+miss them and are kept in the output `late`. Input that is there when a job starts may be in any order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import utc_text
 from tidewatch.operators.ranking import ranking_reports
 from tidewatch.operators.rows import named, present
 from tidewatch.operators.sequences import last_event
 from tidewatch.operators.windows import Windows
 from tidewatch.plans import items, logins, orders, shoppers, traffic
 from tidewatch.plans.lateness import IN_ORDER_DELAY, TRAFFIC_DELAY
+from tidewatch.session import materialize
 from tidewatch.sources.lines import malformed, parse_access_log, parse_behavior, valid
 from tidewatch.streaming.dedup import add_distinct
 from tidewatch.streaming.detectors import Bursts, Matches, Outcomes, TrailingCounts, add_detector
-from tidewatch.streaming.job import BatchHandler, StreamJob, is_end_marker
-from tidewatch.streaming.windows import add_ranking, window_counts, window_distinct_estimates
+from tidewatch.streaming.intake import Input, is_end_marker
+from tidewatch.streaming.job import BatchHandler, StreamJob
+from tidewatch.streaming.windows import add_ranking, joint_window_counts, window_counts, window_distinct_estimates
 
 # A traffic report is headed by the last millisecond of the ten seconds after its window.
 TRAFFIC_HEADER_DELAY = "9999 milliseconds"
@@ -29,18 +34,29 @@ TRAFFIC_HEADER_DELAY = "9999 milliseconds"
 
 def watch_items(
     job: StreamJob,
-    lines: DataFrame,
+    lines: DataFrame | Mapping[str, DataFrame],
     behavior: str = items.VIEW,
     windows: Windows = items.SLIDING_HOUR,
     n: int = items.TOP_N,
     delay: str = IN_ORDER_DELAY,
     strict: bool = False,
+    keep_rankings: bool = False,
 ) -> None:
-    """Report the hot items in behaviour lines. Outputs: `reports`, `raw_lines` and `quarantine`."""
-    job.append("raw_lines", lines)
-    events = _screen(job, parse_behavior(lines), strict)
-    counts = window_counts(job.watermarked(events, delay, F.col("behavior") == behavior), "item_id", windows)
-    add_ranking(job, "reports", counts, "item_id", n, partial(ranking_reports, key="item_id"), text="report")
+    """Report the hot items in a stream of behaviour lines, or in several named ones taken together.
+
+    Outputs: `reports`, `raw_lines`, `quarantine` and, with `keep_rankings`, the places as rows in `rankings`.
+    """
+
+    def report(rankings: DataFrame, batch_id: int) -> None:
+        if keep_rankings:
+            rankings = materialize(rankings)
+            job.store("rankings", rankings, batch_id)
+        job.write("reports", ranking_reports(rankings, "item_id"), batch_id, text="report")
+
+    streams = _with_equal_columns(lines if isinstance(lines, Mapping) else {"lines": lines})
+    sources = [_screened(name, stream, parse_behavior, strict, keep_raw=True) for name, stream in streams.items()]
+    counts = joint_window_counts(job, sources, delay, F.col("behavior") == behavior, "item_id", windows)
+    add_ranking(job, "reports", counts, "item_id", n, report)
 
 
 def watch_traffic(
@@ -51,12 +67,15 @@ def watch_traffic(
     n: int = traffic.TOP_N,
     delay: str = TRAFFIC_DELAY,
     strict: bool = False,
+    noon_as_midnight: bool = False,
 ) -> None:
     """Report the busiest clients, or by another `key`, in log lines. Outputs: `reports` and `quarantine`."""
-    requests = _screen(job, parse_access_log(lines), strict)
-    counts = window_counts(job.watermarked(requests, delay, present(key)), key, windows)
-    render = partial(ranking_reports, key=key, header_delay=TRAFFIC_HEADER_DELAY)
-    add_ranking(job, "reports", counts, key, n, render, text="report")
+
+    def report(rankings: DataFrame, batch_id: int) -> None:
+        job.write("reports", ranking_reports(rankings, key, TRAFFIC_HEADER_DELAY), batch_id, text="report")
+
+    log = _screened("log", lines, partial(parse_access_log, noon_as_midnight=noon_as_midnight), strict)
+    add_ranking(job, "reports", window_counts(job, log, delay, present(key), key, windows), key, n, report)
 
 
 def watch_login_bursts(
@@ -72,7 +91,7 @@ def watch_login_bursts(
     def report(bursts: DataFrame, batch_id: int) -> None:
         job.write("alerts", logins.burst_alerts(logins.burst_openers(bursts, min_events)), batch_id, text="alert")
 
-    events = job.watermarked(login_events, delay, logins.counts_for_burst(event_type))
+    events = job.watermarked(Input("attempts", login_events), delay, logins.counts_for_burst(event_type))
     add_detector(job, "bursts", events, Bursts(logins.USER, horizon), report)
 
 
@@ -94,12 +113,16 @@ def watch_failure_sequences(
 def watch_orders(
     job: StreamJob, order_events: DataFrame, within: str = orders.PAYMENT_DEADLINE, delay: str = IN_ORDER_DELAY
 ) -> None:
-    """Report every created order when it is paid, or else at its deadline. Outputs: `successes`, `timeouts`."""
+    """Report every created order when it is paid, or else at its deadline. Outputs: `successes`, `timeouts`.
+
+    Timeouts are stored under either sink, and the console shows them with their deadlines.
+    """
 
     def report(attempts: DataFrame, batch_id: int) -> None:
-        results = orders.with_result_text(orders.outcomes(attempts))
-        for name, belongs in orders.status_routes().items():
-            job.write(name, results.where(belongs), batch_id, text="result_text")
+        results, routes = orders.with_result_text(orders.outcomes(attempts)), orders.status_routes()
+        job.write("successes", results.where(routes["successes"]), batch_id, text="result_text")
+        with_deadline = F.concat_ws(" at ", "result_text", utc_text("deadline"))
+        job.write("timeouts", results.where(routes["timeouts"]), batch_id, text=with_deadline, keep=True)
 
     _detect_order_outcomes(job, order_events, within, delay, report)
 
@@ -133,7 +156,7 @@ def watch_carts(
 
     pattern = shoppers.cart_pattern(within)
     steps = shoppers.with_funnel_order(events.select(*shoppers.CART_KEYS, "behavior", "ts"))
-    timed = job.watermarked(steps, delay, present(*shoppers.CART_KEYS) & pattern.concerns())
+    timed = job.watermarked(Input("cart_steps", steps), delay, present(*shoppers.CART_KEYS) & pattern.concerns())
     add_detector(job, "carts", timed, Outcomes(shoppers.CART_KEYS, pattern), report)
 
 
@@ -141,7 +164,7 @@ def watch_sessions(
     job: StreamJob, events: DataFrame, gap: str = shoppers.SESSION_GAP, delay: str = IN_ORDER_DELAY
 ) -> None:
     """Write each user's visit when it has ended. Output: `sessions`."""
-    sessions = shoppers.sessions(job.watermarked(events, delay, present("user_id")), gap)
+    sessions = shoppers.sessions(job.watermarked(Input("activity", events), delay, present("user_id")), gap)
     job.append("sessions", sessions.where(~is_end_marker("first_ts")))
 
 
@@ -149,16 +172,17 @@ def watch_visitors(
     job: StreamJob, events: DataFrame, windows: Windows = items.SLIDING_HOUR, delay: str = IN_ORDER_DELAY
 ) -> None:
     """Write each window's views and an estimate of its distinct viewers. Output: `visitors`."""
-    views = job.watermarked(events, delay, (F.col("behavior") == items.VIEW) & present("user_id"))
-    estimates = window_distinct_estimates(views, "user_id", windows).where(~is_end_marker("window_end"))
-    job.append("visitors", estimates.withColumnsRenamed({"cnt": "n_views", "members": "est_users"}))
+    is_view = (F.col("behavior") == items.VIEW) & present("user_id")
+    estimates = window_distinct_estimates(job, Input("views", events), delay, is_view, "user_id", windows)
+    closed = estimates.where(~is_end_marker("window_end"))
+    job.append("visitors", closed.withColumnsRenamed({"cnt": "n_views", "members": "est_users"}))
 
 
 def watch_client_rates(
     job: StreamJob, requests: DataFrame, windows: Windows = traffic.SLIDING_MINUTE, delay: str = TRAFFIC_DELAY
 ) -> None:
     """Write every client's number of requests in every window. Output: `counts`."""
-    counts = window_counts(job.watermarked(requests, delay, present("ip")), "ip", windows)
+    counts = window_counts(job, Input("requests", requests), delay, present("ip"), "ip", windows)
     job.append("counts", counts.where(~is_end_marker("window_end")))
 
 
@@ -178,33 +202,41 @@ def watch_failed_login_traffic(
         traffic_before = named(n_requests=F.col("cnt"), last_request_ts=F.col("last_ts"))
         job.write("logins", counted.select("seq", "user_id", "ip", "ts", *traffic_before), batch_id)
 
-    failures = job.watermarked(login_events, delay, logins.is_failure() & present("ip")).drop("event_type")
-    sent = job.watermarked(requests.select("ip", "ts"), delay, present("ip"))
-    both = failures.unionByName(sent, allowMissingColumns=True)
+    failures = job.watermarked(Input("failures", login_events), delay, logins.is_failure() & present("ip"))
+    sent = job.watermarked(Input("traffic", requests.select("ip", "ts")), delay, present("ip"))
+    both = failures.drop("event_type").unionByName(sent, allowMissingColumns=True)
     add_detector(job, "logins", both, TrailingCounts(["ip"], within), report)
 
 
-def deduplicate_logins(job: StreamJob, login_events: DataFrame, forget_after: str | None = None) -> None:
-    """Pass on each login once, whatever `seq` its copies were resent under. Output: `logins`.
+def deduplicate_logins(job: StreamJob, login_events: DataFrame) -> None:
+    """Pass on each login once, whatever `seq` its copies were resent under and however late. Output: `logins`."""
+    add_distinct(job, "logins", login_events.where(present("user_id")).select("user_id", "ip", "event_type", "ts"))
 
-    Every login is remembered for good, unless `forget_after` names an age in event time beyond which
-    logins are forgotten and new arrivals dropped.
-    """
-    events = login_events.where(present("user_id")).select("user_id", "ip", "event_type", "ts")
-    add_distinct(job, "logins", events.withWatermark("ts", forget_after) if forget_after else events)
+
+def _screened(
+    name: str, lines: DataFrame, parse: Callable[[DataFrame], DataFrame], strict: bool, keep_raw: bool = False
+) -> Input:
+    """The valid lines as events. The others go to `quarantine`, or with `strict` fail the job."""
+    side_outputs = {} if strict else {"quarantine": malformed}
+    if keep_raw:
+        side_outputs["raw_lines"] = lambda parsed: parsed.select(*lines.columns)
+    return Input(name, parse(lines), partial(valid, strict=strict), side_outputs)
 
 
-def _screen(job: StreamJob, parsed: DataFrame, strict: bool) -> DataFrame:
-    """The valid ones of parsed lines. The others go to `quarantine`, or with `strict` fail the job."""
-    if not strict:
-        job.keep("quarantine", malformed(parsed))
-    return valid(parsed, strict)
+def _with_equal_columns(streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Give each stream the columns of the others, as nulls, so that their lines can share a table."""
+    types = {field.name: field.dataType for stream in streams.values() for field in stream.schema}
+    nulls = {name: F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()}
+    return {
+        source: stream.select(*(name if name in stream.columns else nulls[name] for name in types))
+        for source, stream in streams.items()
+    }
 
 
 def _detect_failure_sequences(
     job: StreamJob, login_events: DataFrame, repeats: int, within: str, delay: str, report: BatchHandler
 ) -> None:
-    events = job.watermarked(login_events, delay, present(*logins.USER))
+    events = job.watermarked(Input("logins", login_events), delay, present(*logins.USER))
     add_detector(job, "failures", events, Matches(logins.USER, logins.alert_pattern(repeats, within)), report)
 
 
@@ -212,5 +244,5 @@ def _detect_order_outcomes(
     job: StreamJob, order_events: DataFrame, within: str, delay: str, report: BatchHandler
 ) -> None:
     pattern = orders.payment_pattern(within)
-    events = job.watermarked(order_events, delay, present(*orders.ORDER) & pattern.concerns())
+    events = job.watermarked(Input("orders", order_events), delay, present(*orders.ORDER) & pattern.concerns())
     add_detector(job, "orders", events, Outcomes(orders.ORDER, pattern), report)

@@ -88,12 +88,15 @@ def with_places(pane_rows: DataFrame, rankings: DataFrame, key: str, windows: Wi
     return lookup(blocked.withColumns(ends), nearby, [key, "_block"]).select(*pane_rows.columns, own.alias("places"))
 
 
-def ranking_changes(rankings: DataFrame, former: DataFrame, key: str, prefix: str) -> DataFrame:
-    """The places whose key or count is not as in `former`, with the former values under `prefix`."""
+def ranking_changes(rankings: DataFrame, former: DataFrame, key: str, prefix: str, how: str = "left") -> DataFrame:
+    """The places whose key or count is not as in `former`, with the former values under `prefix`.
+
+    With `how="full"`, the places that only `former` has are among them.
+    """
     former_key, former_cnt = prefix + key, prefix + "cnt"
     renamed = former.select("window_end", "rnk", F.col(key).alias(former_key), F.col("cnt").alias(former_cnt))
     same = F.col(key).eqNullSafe(F.col(former_key)) & F.col("cnt").eqNullSafe(F.col(former_cnt))
-    changed = rankings.join(renamed, ["window_end", "rnk"], "left").where(~same)
+    changed = rankings.join(renamed, ["window_end", "rnk"], how).where(~same)
     return changed.select("window_end", "rnk", key, "cnt", former_key, former_cnt)
 
 

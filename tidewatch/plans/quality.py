@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.fields import noon_as_midnight, zone_offset_seconds
-from tidewatch.functions.times import from_epoch
-from tidewatch.operators.rows import named
-from tidewatch.operators.timeline import Timeline, max_before
+from tidewatch.functions.times import earlier, from_epoch
+from tidewatch.operators.rows import named, present
+from tidewatch.operators.timeline import Timeline, max_before, next_values
+from tidewatch.plans.lateness import TRAFFIC_DELAY
+
+FOLLOWERS = 9
 
 
 def by_feed(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,3 +52,18 @@ def clock_differences(requests: DataFrame) -> DataFrame:
     }
     differs = (F.col("legacy_ts") != F.col("ts")) | (F.col("zoned_ts") != F.col("ts"))
     return requests.withColumns(readings).where(differs)
+
+
+def with_lines_ahead(parsed: DataFrame, followers: int = FOLLOWERS, delay: str = TRAFFIC_DELAY) -> DataFrame:
+    """Give parsed lines the `reason` "ahead" if most of the next valid lines by `line_no` lag them by `delay`.
+
+    One such line would move a live job's watermark past its neighbours. `n_behind` counts the lagging ones among
+    a valid line's `followers`, of which there are fewer at the end of the log.
+    """
+    is_valid = ~present("reason")
+    timeline = Timeline.of(parsed, keys=(), order=("line_no",))
+    followed = timeline.scan(_next=next_values(F.when(is_valid, F.col("ts")), followers)).rows
+    n_behind = F.size(F.filter("_next", lambda time: time <= earlier("ts", delay))).cast("long")
+    counted = followed.withColumn("n_behind", F.when(is_valid, n_behind))
+    ahead = F.when(2 * F.col("n_behind") > F.size("_next"), "ahead")
+    return counted.withColumn("reason", F.coalesce("reason", ahead)).drop("_next")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.jobs import ingest
 from tidewatch.plans import quality
@@ -41,6 +42,12 @@ def log_clock_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clock_differences(requests).select("line_no", "ts", "legacy_ts", "zoned_ts")
 
 
+def log_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines that are set aside because they are stamped ahead of those after them."""
+    rejected = ingest.guard_access_log(ACCESS_LOG_LINES.load(spark, data_dir), scratch_folder(spark, "guarded-log"))
+    return rejected.where(F.col("reason") == "ahead").drop("reason")
+
+
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the behaviour lines to a folder topic as keyless records, and read them back."""
     topic = FolderTopic(scratch_folder(spark, "topic"))

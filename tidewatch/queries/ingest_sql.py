@@ -44,6 +44,14 @@ SELECT * FROM (
 WHERE legacy_ts <> ts OR zoned_ts <> ts
 """
 
+LOG_FUTURE_TIME_GUARD = f"""
+WITH numbered AS (SELECT line_no, line, ms, row_number() OVER (ORDER BY line_no) AS pos FROM {LOG_REQUESTS}),
+followed AS (SELECT *, pos + unnest(generate_series(1, 9)) AS next_pos FROM numbered)
+SELECT a.line_no, a.line, epoch_ms(a.ms) AS ts, count(*) FILTER (b.ms <= a.ms - 10000) AS n_behind
+FROM followed a JOIN numbered b ON b.pos = a.next_pos
+GROUP BY a.line_no, a.line, a.ms HAVING 2 * n_behind > count(*)
+"""
+
 PUBLISH_LINES = """
 SELECT 'test' AS topic, NULL::VARCHAR AS record_key, line AS payload FROM behavior_lines WHERE line IS NOT NULL
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from tidewatch.sources.tables import (
     WEB_REQUESTS,
 )
 from tidewatch.sources.topics import FolderTopic, record_lines
-from tidewatch.streaming.job import StreamJob, is_end_marker
+from tidewatch.streaming.intake import Input, is_end_marker
+from tidewatch.streaming.job import StreamJob
 from tidewatch.streaming.replay import Replay
 from tidewatch.streaming.windows import add_ranking, window_counts
 
@@ -149,21 +152,21 @@ def watermark_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per method and sliding minute from two deliveries. The second misses the closed windows."""
     job, replay = StreamJob(spark, scratch_folder(spark, "late-drop")), Replay(deliveries=2)
-    requests = WEB_REQUESTS.timed(replay.stream(WEB_REQUESTS.load(spark, data_dir), order="seq"))
-    timed = job.watermarked(requests, TRAFFIC_DELAY, present("http_method"))
-    counts = window_counts(timed, "http_method", traffic.SLIDING_MINUTE)
+    requests = Input("requests", WEB_REQUESTS.timed(replay.stream(WEB_REQUESTS.load(spark, data_dir), order="seq")))
+    counts = window_counts(job, requests, TRAFFIC_DELAY, present("http_method"), "http_method", traffic.SLIDING_MINUTE)
     job.append("counts", counts.where(~is_end_marker("window_end")))
     replay.run(job)
-    job.finish(one_batch=True)
+    job.finish()
     return job.output("counts")
 
 
 def stream_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three categories with the most events in every sliding hour, ranked as each window closes."""
     job = StreamJob(spark, scratch_folder(spark, "top-categories"))
-    events = job.watermarked(BEHAVIOR_EVENTS.event_stream(spark, data_dir), IN_ORDER_DELAY, present("category_id"))
-    add_ranking(job, "rankings", window_counts(events, "category_id", items.SLIDING_HOUR), "category_id", items.TOP_N)
-    job.finish(one_batch=True)
+    events = Input("behavior", BEHAVIOR_EVENTS.event_stream(spark, data_dir))
+    counts = window_counts(job, events, IN_ORDER_DELAY, present("category_id"), "category_id", items.SLIDING_HOUR)
+    add_ranking(job, "rankings", counts, "category_id", items.TOP_N, partial(job.write, "rankings"))
+    job.finish()
     return job.output("rankings")
 
 
@@ -219,7 +222,7 @@ def side_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _closed_minutes(events: DataFrame, key: str, delay: str) -> DataFrame:
     job = StreamJob(events.sparkSession, scratch_folder(events.sparkSession, "closed-minutes"))
-    job.append("counts", window_counts(job.watermarked(events, delay, present(key)), key, _MINUTES))
+    job.append("counts", window_counts(job, Input("events", events), delay, present(key), key, _MINUTES))
     job.catch_up()
     return job.output("counts")
 

@@ -82,13 +82,22 @@ SELECT * FROM {ranking("known", "item_id", n=5)}
 def _closed_minutes(events: str, key: str, delay_ms: int) -> str:
     return f"""
     SELECT * FROM {counts(in_windows(events, (60_000, 60_000)), key)}
-    WHERE {key} IS NOT NULL AND epoch_ms(window_end) <= (SELECT max(ms) - {delay_ms} FROM {events})"""
+    WHERE {key} IS NOT NULL AND epoch_ms(window_end) - 1 <= (SELECT max(ms) - {delay_ms} FROM {events})"""
 
 
 WATERMARK_BOUNDED = _closed_minutes(ALL_REQUESTS, "http_method", 10_000)
 
 WATERMARK_ASCENDING = _closed_minutes(ALL_LOGINS, "event_type", 1)
 
+LATE_DATA_DROP = f"""
+WITH first_half AS (SELECT seq FROM web_requests QUALIFY 2 * (rank() OVER (ORDER BY seq) - 1) < count(*) OVER ()),
+watermark AS (SELECT coalesce(max(ms) - 10000, 0) AS mark FROM {ALL_REQUESTS} WHERE seq IN (FROM first_half)),
+counted AS (
+    FROM {in_windows(ALL_REQUESTS, SLIDING_MINUTE)}
+    WHERE http_method IS NOT NULL AND (seq IN (FROM first_half) OR end_ms - 1 > (FROM watermark)))
+SELECT * FROM {counts("counted", "http_method")}
+"""
+
 STREAM_TOP_N = f"""
 WITH known AS (FROM {BEHAVIOR} WHERE category_id IS NOT NULL)
 SELECT * FROM {ranking(in_windows("known", SLIDING_HOUR), "category_id")}

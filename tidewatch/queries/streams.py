@@ -1,6 +1,7 @@
 """The streaming jobs, run on stored tables.
 
-Most take a table as one delivery and then end the input, so nothing is late and nothing stays pending.
+Most find their table as a backlog and then end the input, so nothing is late and nothing stays pending. However
+small it is, it passes in two ranges of time at least, so that state is carried over as on a live feed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.jobs import incremental, live
 from tidewatch.session import scratch_folder
+from tidewatch.sources.lines import parse_behavior
 from tidewatch.sources.tables import (
     ACCESS_LOG_LINES,
     BEHAVIOR_EVENTS,
@@ -22,9 +24,12 @@ from tidewatch.sources.tables import (
     WEB_REQUESTS,
 )
 from tidewatch.sources.topics import FolderTopic, record_lines
+from tidewatch.streaming.intake import Ranges
 from tidewatch.streaming.job import StreamJob
 from tidewatch.streaming.monitoring import lag_report
-from tidewatch.streaming.replay import Replay
+from tidewatch.streaming.replay import Replay, delivery_number
+
+_SEVERAL_RANGES = Ranges(at_least=2)
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +38,29 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _finished(live.watch_items, lines).output("reports")
 
 
+def hot_items_files_and_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most viewed items of every sliding hour, from the behaviour files and the topic as two streams."""
+    files = BEHAVIOR_LINES.stream(spark, BEHAVIOR_LINES.path(data_dir))
+    topic = record_lines(FolderTopic(BEHAVIOR_TOPIC.path(data_dir)).stream(spark))
+    job = _new_job(spark, ranges=_SEVERAL_RANGES)
+    live.watch_items(job, {"files": files, "topic": topic}, keep_rankings=True)
+    job.finish()
+    return job.output("rankings")
+
+
 def hot_items_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the behaviour lines to a topic that the hot item job follows, and resume that job.
+    """Publish the behaviour lines in two halves of event time, and stop and resume the hot item job in between.
 
     The topic is a folder here. `KafkaTopic` takes its place where there is a broker.
     """
-    topic = FolderTopic(scratch_folder(spark, "topic"))
-    job = _new_job(spark)
-    live.watch_items(job, record_lines(topic.stream(spark)))
-    job.catch_up()
-    topic.publish(BEHAVIOR_LINES.load(spark, data_dir))
-    job.finish(one_batch=True)
+    topic, job_folder = FolderTopic(scratch_folder(spark, "topic")), scratch_folder(spark, "stream")
+    lines = parse_behavior(BEHAVIOR_LINES.load(spark, data_dir))
+    half = delivery_number(lines, F.unix_micros("ts"), deliveries=2)
+    for number, run in enumerate((StreamJob.catch_up, StreamJob.finish)):
+        topic.publish(lines.where(half == number))
+        job = StreamJob(spark, job_folder)
+        live.watch_items(job, record_lines(topic.stream(spark)))
+        run(job)
     return job.output("reports")
 
 
@@ -129,9 +146,9 @@ def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark, late rows and pending state of the five main jobs at their live delays.
 
-    Their feeds are replayed in order of arrival, in two deliveries, and the input is left open.
+    Their feeds are replayed in order of arrival, in three deliveries, the last of which is left waiting.
     """
-    replay = Replay(deliveries=2)
+    replay = Replay(deliveries=3)
     records = replay.stream(FolderTopic(BEHAVIOR_TOPIC.path(data_dir)).read(spark), F.unix_micros("appended_at"))
     log = replay.stream(ACCESS_LOG_LINES.load(spark, data_dir), "line_no")
     logins = LOGIN_EVENTS.timed(replay.stream(LOGIN_EVENTS.load(spark, data_dir), "seq"))
@@ -146,16 +163,16 @@ def stream_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = {name: _new_job(spark, count_state=True) for name in set_ups}
     for name, (add_queries, stream) in set_ups.items():
         add_queries(jobs[name], stream)
-    replay.run(*jobs.values())
+    replay.run(*jobs.values(), left_waiting=1)
     return lag_report(spark, jobs)
 
 
-def _new_job(spark: SparkSession, count_state: bool = False) -> StreamJob:
-    return StreamJob(spark, scratch_folder(spark, "stream"), count_state=count_state)
+def _new_job(spark: SparkSession, **options) -> StreamJob:
+    return StreamJob(spark, scratch_folder(spark, "stream"), **options)
 
 
 def _finished(add_queries: Callable[..., None], *streams: DataFrame) -> StreamJob:
-    job = _new_job(streams[0].sparkSession)
+    job = _new_job(streams[0].sparkSession, ranges=_SEVERAL_RANGES)
     add_queries(job, *streams)
-    job.finish(one_batch=True)
+    job.finish()
     return job

@@ -28,6 +28,12 @@ viewed AS (FROM {parsed_behavior("payloads")} WHERE reason IS NULL AND behavior
 SELECT * FROM {reports(ranking(in_windows("viewed", SLIDING_HOUR), "item_id"), "item_id", 0, ".0")}
 """
 
+HOT_ITEMS_FILES_AND_TOPIC_JOB = f"""
+WITH sent AS (SELECT line FROM behavior_lines UNION ALL SELECT payload FROM behavior_topic WHERE topic = 'test'),
+viewed AS (FROM {parsed_behavior("sent")} WHERE reason IS NULL AND behavior = 'pv')
+SELECT * FROM {ranking(in_windows("viewed", SLIDING_HOUR), "item_id")}
+"""
+
 HOT_ITEMS_FROM_BROKER = f"""
 SELECT * FROM {reports(ranking(in_windows(LINE_VIEWS, SLIDING_HOUR), "item_id"), "item_id", 0, ".0")}
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.jobs import batch
+from tidewatch.operators.ranking import ranking_changes
 from tidewatch.plans import traffic
 from tidewatch.session import scratch_folder
 from tidewatch.sources import lines
@@ -16,6 +17,14 @@ def hot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.rank_traffic(ACCESS_LOG_LINES.load(spark, data_dir), scratch_folder(spark, "hot-traffic"))
 
 
+def hot_traffic_clock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the traffic rankings as a 12-hour parser made them, and list their wrong places with the true values."""
+    log = ACCESS_LOG_LINES.load(spark, data_dir)
+    legacy = batch.rank_traffic(log, scratch_folder(spark, "legacy-traffic"), noon_as_midnight=True)
+    true = traffic.hot_traffic(lines.valid(lines.parse_access_log(log)))
+    return ranking_changes(true, legacy, "ip", prefix="legacy_", how="full")
+
+
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most requested urls of every sliding minute, from the raw access log."""
     requests = lines.valid(lines.parse_access_log(ACCESS_LOG_LINES.load(spark, data_dir)))

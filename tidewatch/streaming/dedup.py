@@ -12,7 +12,7 @@ def add_distinct(job: StreamJob, name: str, rows: DataFrame) -> None:
     """Send each distinct row to the output `name` once, in the micro-batch that first brings it.
 
     On a stream, `dropDuplicates` would shuffle all copies of a row to one task. An aggregation merges
-    them before the shuffle. A watermark on `rows` lets it forget old rows, and drop any that old.
+    them before the shuffle.
     """
     batch_time = F.col("_batch_time")
     seen = (

@@ -5,18 +5,17 @@ streaming aggregation holds the events, spread over all tasks, until the waterma
 micro-batch thus releases the next complete span of event time, and the batch operators run on it.
 The few rows that a later span still needs are carried over in a small table.
 
-Events that arrive behind the watermark are dropped.
+Events that arrive behind the watermark take no part. The job keeps them in its output `late`.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import earlier, later, slot_end
@@ -24,8 +23,8 @@ from tidewatch.operators.bursts import bursts, ticks
 from tidewatch.operators.rows import named, present
 from tidewatch.operators.sequences import Pattern, attempts, last_event, matches
 from tidewatch.operators.time_joins import with_trailing_count
+from tidewatch.session import materialize, temporary_tables
 from tidewatch.sources.folders import Folder
-from tidewatch.sources.outputs import store
 from tidewatch.streaming.job import BatchHandler, StreamJob
 
 
@@ -147,17 +146,13 @@ def add_detector(job: StreamJob, name: str, events: DataFrame, detector: Detecto
     carry_over = _CarryOver(job.folder / "_carried" / name)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as cleanup:
+        with temporary_tables() as cleanup:
             # The events are read several times. From a table, that never runs the stateful step again.
-            staging = job.folder / "_released" / name
-            staging.create()
-            cleanup.callback(staging.discard)
-            released = store(batch, staging.path, "events")
-
-            times = released.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-            if times[0] is None:
+            times, time = Observation(), F.unix_micros("ts")
+            released = materialize(batch.observe(times, *named(first=F.min(time), last=F.max(time))))
+            if times.get["first"] is None:
                 return
-            span = Span(*(F.timestamp_micros(F.lit(time)) for time in times))
+            span = Span(**{end: F.timestamp_micros(F.lit(value)) for end, value in times.get.items()})
             rows = carry_over.joined_with(released.where(present(*detector.keys)), batch_id)
             findings = detector.find(rows, span).persist()
             cleanup.callback(findings.unpersist)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import json
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import from_epoch
+from tidewatch.functions.times import micros
 from tidewatch.session import local_settings
 from tidewatch.sources.folders import Folder
+from tidewatch.streaming.intake import Account, Input, Intake, Ranges, Transform, unchanged
 
 FILES, CONSOLE = "files", "console"
 SINKS = (FILES, CONSOLE)
@@ -31,79 +32,83 @@ STREAM_SETTINGS = {
 }
 _COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
-# Spark does not close anything when an input ends. Two marker events, thousands of years ahead, do:
-# the second moves the watermark past all real events and past the first. In epoch seconds.
-_END_MARKERS = (100_000_000_000, 200_000_000_000)
+# The queries pause after this many ranges, so that their inboxes can be cleared and stay quick to list.
+_RANGES_PER_INBOX = 30
 
-_POLL_SECONDS = 1
 # Jobs in different threads share the session's settings and its one channel back to Python.
 _SESSION_LOCK = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def is_end_marker(ts: Column | str = "ts") -> Column:
-    """Whether a time belongs to the end-of-input markers, or to a result that was made from them."""
-    return F.unix_seconds(ts) >= _END_MARKERS[0]
-
-
 class StreamJob:
     """Streaming queries that run together and keep their checkpoints and outputs in one folder.
 
-    Add queries to a job, then call `follow`, `catch_up` or `finish`. A job that is set up again on the
-    same folder resumes where it stopped. File outputs then neither lose nor repeat a row, while the
-    console may show the interrupted micro-batch a second time.
+    Add queries to a job, then call `follow`, `catch_up` or `finish`. They either all read streams from
+    `watermarked`, or all read their sources directly. A job that is set up again on the same folder
+    resumes where it stopped. File outputs then neither lose nor repeat a row, while the console may
+    show the interrupted micro-batch a second time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sink: str = FILES, count_state: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, sink: str = FILES, count_state: bool = False, ranges: Ranges = Ranges()
+    ):
         """`count_state` lets a lag report say how many rows are pending. It nearly doubles the cost of state."""
         if sink not in SINKS:
             raise ValueError(f"the sink must be one of {SINKS}, got {sink!r}")
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.count_state = count_state
-        self._queries: dict[str, StreamingQuery] = {}
-        self._earlier_progress: dict[str, list[dict]] = {}
+        # Called whenever the job has processed the input that it took in.
+        self.on_progress: Callable[[], None] = lambda: None
+        # The rows in the queries' state after the last range, if the job counts them.
+        self.pending_rows: int | None = None
         self._sink = sink
+        self._count_state = count_state
+        self._intake = Intake(spark, self.folder / "_intake", ranges, self.store)
+        self._readers: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
-        self._end_of_input = self.folder / "_end_of_input"
+        self._running = False
+        self._stopping = threading.Event()
 
-    def watermarked(self, events: DataFrame, delay: str, keep: Column) -> DataFrame:
-        """The events that meet `keep`, under a watermark that trails the latest of all events by `delay`.
+    def watermarked(
+        self, source: Input, delay: str, keep: Column, due: Column | None = None, condense: Transform = unchanged
+    ) -> DataFrame:
+        """The events that meet `keep`, in order, under a watermark that trails the latest of all events by `delay`.
 
-        End-of-input markers are among them, with nulls in every column but `ts`.
+        An event is late if the watermark had reached its time, or its `due`, before it arrived. It is then
+        copied to the output `late/<input>`. `condense` may merge events before the queries see them, into rows
+        that have a `ts`. End-of-input markers are among the rows, with nulls in every other column.
         """
-        self._end_of_input.create()
-        markers = self.spark.readStream.text(self._end_of_input.path).select(from_epoch(F.col("value")).alias("ts"))
-        timed = events.unionByName(markers, allowMissingColumns=True).withWatermark("ts", delay)
-        # Because this filter mentions `ts`, Spark does not move it ahead of the watermark.
-        return timed.where(keep | is_end_marker())
+        stage = partial(self._intake.stage, source.name)
+        self._add(self._readers, f"read-{source.name}", _for_each_batch(source.rows, stage, "append"))
+        return self._intake.add(source, delay, keep, F.col("ts") if due is None else due, condense)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add a query that sends a stream to the output `name`."""
         if self._sink == CONSOLE:
             self.for_each_batch(name, rows, lambda batch, _: _print(batch))
         else:
-            self.keep(name, rows)
-
-    def keep(self, name: str, rows: DataFrame) -> None:
-        """Like `append`, but always to files, whatever the job's sink."""
-        self._add(name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
+            self._add(self._writers, name, rows.writeStream.format("parquet").option("path", (self.folder / name).path))
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Add a query that passes each micro-batch and its number to `handle`, which must be idempotent."""
-        with _SESSION_LOCK:
-            self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        self._add(self._writers, name, _for_each_batch(rows, handle, mode))
 
-    def write(self, name: str, rows: DataFrame, batch_id: int, text: str | None = None) -> None:
+    def write(
+        self, name: str, rows: DataFrame, batch_id: int, text: Column | str | None = None, keep: bool = False
+    ) -> None:
         """Send one micro-batch's rows to the output `name`. A repeat of the batch replaces them.
 
-        The console shows only the column `text`, if one is named.
+        The console shows only `text`, if that is given. With `keep`, the rows are stored under either sink.
         """
+        if self._sink == FILES or keep:
+            self.store(name, rows, batch_id)
         if self._sink == CONSOLE:
-            _print(rows.select(text) if text else rows)
-        else:
-            rows.write.mode("overwrite").parquet(f"{self.folder.path}/{name}/batch={batch_id}")
+            _print(rows if text is None else rows.select(text))
+
+    def store(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Like `write`, but only to files, whatever the job's sink."""
+        rows.write.mode("overwrite").parquet(f"{self.folder.path}/{name}/batch={batch_id}")
 
     def output(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a file output. With a `schema` this works even before anything has been written to it."""
@@ -114,70 +119,104 @@ class StreamJob:
         return self.spark.read.schema(schema).parquet(folder.path).drop("batch")
 
     def follow(self, interval: str = "5 seconds") -> None:
-        """Process input as it arrives, until the job is stopped or fails."""
-        self.start(interval)
-        self.wait()
+        """Process the input that is there, and then further input as it arrives, until `stop` or a failure."""
+        self._refuse_if_finished()
+        self._take_in()
+        with self._started(self._sources(), processingTime=interval) as sources, self._processing() as process:
+            process()
+            while not self._stopping.wait(micros(interval) / micros("1 second")):
+                if any(query.awaitTermination(0.001) for query in sources):
+                    return
+                process()
+
+    def stop(self) -> None:
+        """Have `follow` return, from another thread, once it has processed what it took in."""
+        self._stopping.set()
 
     def catch_up(self) -> None:
         """Process the input that is there and stop. What the watermark has not passed stays pending."""
-        self.start()
-        self.wait()
-
-    def finish(self, one_batch: bool = False) -> None:
-        """Process the input that is there, take it as complete, and decide everything that is pending.
+        self._refuse_if_finished()
+        self._take_in()
+        with self._processing() as process:
+            process()
+
+    def finish(self) -> None:
+        """Process the input that is there, take it as complete, and decide everything that is pending."""
+        if not self._intake.has_ended():
+            self._take_in()
+        with self._processing() as process:
+            process(end=True)
+
+    def accounts(self) -> dict[str, Account]:
+        """The running totals of each input. A job at rest first stages what its sources hold, to see what waits."""
+        if self._readers and not self._running and not self._intake.has_ended():
+            self._take_in()
+        return self._intake.accounts()
+
+    def _add(self, writers: dict[str, DataStreamWriter], name: str, writer: DataStreamWriter) -> None:
+        if name in self._readers or name in self._writers:
+            raise ValueError(f"the job already has a query named {name!r}")
+        writers[name] = writer.option("checkpointLocation", f"{self.folder.path}/_checkpoints/{name}")
 
-        `one_batch` promises that no source limits the size of a micro-batch. The end of input can
-        then go with the remaining input, which saves a pass.
-        """
-        if not one_batch and not self._has_ended():
-            self.catch_up()
-        self._end_of_input.put("markers", "".join(f"{seconds}\n" for seconds in _END_MARKERS))
-        self._start(availableNow=True)
-        self.wait()
-
-    def start(self, interval: str | None = None) -> None:
-        """Start the queries and return. Without an `interval` they stop once they have caught up."""
-        if self._has_ended():
+    def _refuse_if_finished(self) -> None:
+        if self._intake.has_ended():
             raise RuntimeError(f"the job in {self.folder.path} was finished and would drop all new input as late")
-        self._start(**({"processingTime": interval} if interval else {"availableNow": True}))
 
-    def wait(self) -> None:
-        """Block until all queries have stopped. If one fails, stop the others and raise its error."""
+    def _sources(self) -> Mapping[str, DataStreamWriter]:
+        """The queries that read the job's sources."""
+        return self._readers or self._writers
+
+    def _take_in(self) -> None:
+        with self._started(self._sources(), availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+
+    @contextmanager
+    def _processing(self) -> Iterator[Callable[..., None]]:
+        """A function that takes the staged input through the queries, which keep running between its calls."""
+        running, queries, delivered = ExitStack(), [], 0
+
+        def process(end: bool = False) -> None:
+            nonlocal queries, delivered
+            for _ in self._intake.deliveries(end):
+                if delivered % _RANGES_PER_INBOX == 0:
+                    running.close()
+                    running.callback(self._intake.clear_inboxes)
+                    queries = running.enter_context(self._started(self._writers, processingTime="0 seconds"))
+                delivered += 1
+                self._await(queries)
+            self.on_progress()
+
+        self._running = True
         try:
-            running = list(self._queries.values())
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            with running:
+                yield process
         finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for query in self._queries.values():
-            query.stop()
-
-    def progress(self) -> dict[str, list[dict]]:
-        """Spark's reports on each query's recent micro-batches, over all the times this job was started."""
-        return {
-            name: self._earlier_progress.get(name, []) + [json.loads(batch.json) for batch in query.recentProgress]
-            for name, query in self._queries.items()
-        }
-
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
-        if name in self._writers:
-            raise ValueError(f"the job already has a query named {name!r}")
-        self._writers[name] = writer.option("checkpointLocation", f"{self.folder.path}/_checkpoints/{name}")
-
-    def _has_ended(self) -> bool:
-        return bool(self._end_of_input.names())
-
-    def _start(self, **trigger) -> None:
-        self._earlier_progress = self.progress()
-        with _SESSION_LOCK, _stream_settings(self.spark, self.count_state):
-            try:
-                for name, writer in self._writers.items():
-                    self._queries[name] = writer.trigger(**trigger).start()
-            except Exception:
-                self.stop()
-                raise
+            self._running = False
+
+    def _await(self, queries: list[StreamingQuery]) -> None:
+        for query in queries:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise query.exception() or RuntimeError(f"a query of the job in {self.folder.path} was stopped")
+        if self._count_state:
+            states = (state for query in queries if query.lastProgress for state in query.lastProgress.stateOperators)
+            self.pending_rows = sum(state.numRowsTotal for state in states)
+
+    @contextmanager
+    def _started(self, writers: Mapping[str, DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
+        with ExitStack() as running:
+            queries = []
+            with _SESSION_LOCK, _stream_settings(self.spark, self._count_state):
+                for writer in writers.values():
+                    queries.append(writer.trigger(**trigger).start())
+                    running.callback(queries[-1].stop)
+            yield queries
+
+
+def _for_each_batch(rows: DataFrame, handle: BatchHandler, mode: str) -> DataStreamWriter:
+    with _SESSION_LOCK:
+        return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
 @contextmanager

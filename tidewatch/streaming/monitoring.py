@@ -5,54 +5,45 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.session import side_by_side
 from tidewatch.streaming.job import StreamJob
 
-# The parts of Spark's progress reports that are used here.
-_PROGRESS_SCHEMA = """ARRAY<STRUCT<
-    job: STRING, query: STRING, counted: BOOLEAN, batchId: BIGINT,
-    eventTime: STRUCT<max: TIMESTAMP, watermark: TIMESTAMP>,
-    sources: ARRAY<STRUCT<numInputRows: BIGINT>>,
-    stateOperators: ARRAY<STRUCT<numRowsDroppedByWatermark: BIGINT, numRowsTotal: BIGINT>>>>"""
+_SCHEMA = """ARRAY<STRUCT<
+    job: STRING, input: STRING, batches: BIGINT, input_rows: BIGINT, waiting_rows: BIGINT, late_rows: BIGINT,
+    pending_rows: BIGINT, latest_event_ts: BIGINT, watermark_ts: BIGINT>>"""
 
 
 def lag_report(spark: SparkSession, jobs: Mapping[str, StreamJob]) -> DataFrame:
-    """One row for each query with a watermark, from the micro-batches that Spark remembers of it.
-
-        batches, input_rows   how much those micro-batches read
-        latest_event_ts       the latest event time among that input
-        watermark_ts          up to where results are final
-        watermark_lag_ms      how far that trails the latest event time
-        late_rows             the rows that were dropped as late
-        pending_rows          the rows that still wait for the watermark; null unless the job counts its state
-
-    The last two count rows of the query's state, such as one key's count in one window, not events.
+    """One row for each input that has a watermark, with totals since its job's very first start.
+
+    batches, input_rows   how much has been read from the source
+    waiting_rows          how many of those rows the job has yet to process
+    late_rows             the events that came behind the watermark, each counted once
+    pending_rows          the rows of the job's state, such as a key's count in a window; null unless it counts them
+    latest_event_ts       the latest event time in the source, processed or not
+    watermark_ts          up to where results are final
+    watermark_lag_ms      how far that trails the latest event time
     """
-    batches = [
-        {**report, "job": job_name, "query": query_name, "counted": job.count_state}
-        for job_name, job in jobs.items()
-        for query_name, reports in job.progress().items()
-        for report in reports
-        if "watermark" in report.get("eventTime", {})
+    accounts = side_by_side(spark, StreamJob.accounts, list(jobs.values()))
+    rows = [
+        {
+            "job": job_name,
+            "input": input_name,
+            "batches": total.batches,
+            "input_rows": total.rows,
+            "waiting_rows": account.waiting.rows,
+            "late_rows": total.late,
+            "pending_rows": job.pending_rows,
+            "latest_event_ts": total.latest,
+            "watermark_ts": account.watermark,
+        }
+        for (job_name, job), inputs in zip(jobs.items(), accounts)
+        for input_name, account in inputs.items()
+        for total in [account.released + account.waiting]
     ]
-    latest, watermark = F.max("eventTime.max"), F.max("eventTime.watermark")
-    return (
-        spark.range(1)
-        .select(F.inline(F.from_json(F.lit(json.dumps(batches)), _PROGRESS_SCHEMA)))
-        .groupBy("job", "query")
-        .agg(
-            F.count_distinct("batchId").alias("batches"),
-            F.sum(_total("sources.numInputRows")).alias("input_rows"),
-            latest.alias("latest_event_ts"),
-            watermark.alias("watermark_ts"),
-            (F.unix_millis(latest) - F.unix_millis(watermark)).alias("watermark_lag_ms"),
-            F.sum(_total("stateOperators.numRowsDroppedByWatermark")).alias("late_rows"),
-            F.max_by(F.when(F.col("counted"), _total("stateOperators.numRowsTotal")), "batchId").alias("pending_rows"),
-        )
-    )
-
-
-def _total(numbers: str) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+    report = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _SCHEMA)))
+    timed = report.withColumns({name: F.timestamp_micros(name) for name in ("latest_event_ts", "watermark_ts")})
+    return timed.withColumn("watermark_lag_ms", F.unix_millis("latest_event_ts") - F.unix_millis("watermark_ts"))

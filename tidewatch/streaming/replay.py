@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.session import scratch_folder
+from tidewatch.operators.rows import present
+from tidewatch.operators.timeline import Timeline, sum_before
+from tidewatch.session import scratch_folder, side_by_side
 from tidewatch.sources.tables import file_stream
 from tidewatch.streaming.job import StreamJob
 
 
+def delivery_number(rows: DataFrame, order: Column, deliveries: int) -> Column:
+    """A row's delivery, from 0, if the rows are cut into consecutive ranges of the integer `order`.
+
+    Of `total` rows with an order, one that `before` others precede goes to delivery `before * deliveries // total`.
+    Rows of equal order thus stay together. Those without one go first.
+    """
+    ordered = rows.select(order.alias("order")).where(present("order"))
+    total = ordered.count()
+    counts = Timeline.of(ordered.groupBy("order").count(), keys=(), order=("order",), like=ordered)
+    number = F.call_function("div", F.col("before") * deliveries, F.lit(total)).alias("number")
+    starts = counts.scan(before=sum_before(F.col("count"))).rows.groupBy(number).agg(F.min("order")).collect()
+    return F.coalesce(*(F.when(order >= start, number) for number, start in sorted(starts, reverse=True)), F.lit(0))
+
+
 class Replay:
-    """Streams that receive all rows of their tables, unchanged, in `deliveries` parts of about equal size."""
+    """Streams that receive all rows of their tables, unchanged, in `deliveries` parts. See `delivery_number`."""
 
     def __init__(self, deliveries: int):
         if deliveries < 1:
@@ -22,23 +36,16 @@ class Replay:
         self._tables: list[tuple[DataFrame, Column, str]] = []
 
     def stream(self, rows: DataFrame, order: Column | str) -> DataFrame:
-        """A stream whose deliveries are consecutive ranges of the number `order`. Nulls go first."""
-        order = F.col(order) if isinstance(order, str) else order
-        shares = [(number + 1) / self._deliveries for number in range(self._deliveries)]
-        ends = rows.agg(F.percentile_approx(order, shares)).first()[0] or []
-        delivery = sum((F.when(order > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+        """A stream whose deliveries are consecutive ranges of the number `order`."""
+        delivery = delivery_number(rows, F.col(order) if isinstance(order, str) else order, self._deliveries)
         inbox = scratch_folder(rows.sparkSession, "replay")
         self._tables.append((rows, delivery, inbox))
         return file_stream(rows.sparkSession, inbox, "parquet", rows.schema)
 
-    def run(self, *jobs: StreamJob) -> None:
-        """Make one delivery after the other. After each, the jobs resume side by side and catch up."""
+    def run(self, *jobs: StreamJob, left_waiting: int = 0) -> None:
+        """Make one delivery after the other. After all but the last `left_waiting`, the jobs catch up side by side."""
         for number in range(self._deliveries):
             for rows, delivery, inbox in self._tables:
                 rows.where(delivery == number).write.mode("append").parquet(inbox)
-            with ExitStack() as running:
-                for job in jobs:
-                    running.callback(job.stop)
-                    job.start()
-                for job in jobs:
-                    job.wait()
+            if number < self._deliveries - left_waiting:
+                side_by_side(jobs[0].spark, StreamJob.catch_up, jobs)

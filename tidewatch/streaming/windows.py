@@ -1,69 +1,79 @@
-"""Sliding windows over streams. The functions take events from `StreamJob.watermarked`.
+"""Sliding windows over streams.
 
-Each window comes out once, when the watermark passes its end.
+Each window comes out once, when the latest event time minus the allowed `delay` reaches its last millisecond.
+Events are merged per pane before they are copied to their windows. The state is per window and not per pane,
+so a late event still counts in the windows that are open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from math import gcd
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import micros
 from tidewatch.operators.ranking import by_count, top_n
 from tidewatch.operators.rows import named
 from tidewatch.operators.sketches import distinct_sketch
-from tidewatch.operators.windows import Windows
-from tidewatch.streaming.job import StreamJob, is_end_marker
+from tidewatch.operators.windows import Windows, panes
+from tidewatch.session import temporary_tables
+from tidewatch.streaming.intake import Input, is_end_marker
+from tidewatch.streaming.job import BatchHandler, StreamJob
 
 
-def window_counts(events: DataFrame, key: str, windows: Windows) -> DataFrame:
-    """The number of events, `cnt`, per key and `window_end`.
+def window_counts(job: StreamJob, source: Input, delay: str, keep: Column, key: str, windows: Windows) -> DataFrame:
+    """The number of events that meet `keep`, `cnt`, per key and `window_end`."""
+    return joint_window_counts(job, [source], delay, keep, key, windows)
 
-    The state is per window and not per pane, so a late event still counts in the windows that are open.
-    """
-    counts = events.groupBy(key, F.window("ts", windows.size, windows.slide)).agg(F.count("*").alias("cnt"))
-    return counts.select(key, F.col("window.end").alias("window_end"), "cnt")
 
+def joint_window_counts(
+    job: StreamJob, sources: Sequence[Input], delay: str, keep: Column, key: str, windows: Windows
+) -> DataFrame:
+    """`window_counts` over several inputs. A window waits for the one that is furthest behind."""
+    groups = _panes_by_window(job, sources, delay, keep, [key], windows, cnt=F.count("*"))
+    return groups.agg(F.sum("cnt").alias("cnt")).select(key, F.col("window.end").alias("window_end"), "cnt")
 
-def window_distinct_estimates(events: DataFrame, member: str, windows: Windows) -> DataFrame:
-    """Per `window_end`: `cnt`, the events, and `members`, an estimate of the distinct `member` values.
 
-    An event updates only its pane's sketch. The panes are merged into windows as they close, and an
-    event that comes after its pane has closed is dropped.
-    """
-    pane = f"{gcd(micros(windows.size), micros(windows.slide))} microseconds"
-    panes = events.groupBy(F.window("ts", pane)).agg(*named(cnt=F.count("*"), sketch=distinct_sketch(member)))
-    merged = panes.groupBy(F.window("window", windows.size, windows.slide)).agg(
-        *named(cnt=F.sum("cnt"), members=F.hll_sketch_estimate(F.hll_union_agg("sketch")))
-    )
+def window_distinct_estimates(
+    job: StreamJob, source: Input, delay: str, keep: Column, member: str, windows: Windows
+) -> DataFrame:
+    """Per `window_end`: `cnt`, the events, and `members`, an estimate of the distinct `member` values."""
+    groups = _panes_by_window(job, [source], delay, keep, [], windows, cnt=F.count("*"), sketch=distinct_sketch(member))
+    merged = groups.agg(*named(cnt=F.sum("cnt"), members=F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
     return merged.select(F.col("window.end").alias("window_end"), "cnt", "members")
 
 
-def add_ranking(
-    job: StreamJob,
-    name: str,
-    counts: DataFrame,
-    key: str,
-    n: int,
-    render: Callable[[DataFrame], DataFrame] = lambda rankings: rankings,
-    text: str | None = None,
-) -> None:
-    """Send the first `n` keys of each window of `window_counts`, through `render`, to the output `name`.
+def add_ranking(job: StreamJob, name: str, counts: DataFrame, key: str, n: int, report: BatchHandler) -> None:
+    """Pass the first `n` keys of each window of `window_counts` to `report` when the window closes.
 
     All of a window's counts come out in the same micro-batch, so they can be ranked there. No state
     has to hold a window's keys together.
     """
 
     def rank(closed: DataFrame, batch_id: int) -> None:
-        top = top_n(closed, ["window_end"], by_count(key), n).select("window_end", "rnk", key, "cnt")
-        rankings = render(top).persist()
-        try:
-            if rankings.count():
-                job.write(name, rankings.where(~is_end_marker("window_end")), batch_id, text)
-        finally:
-            rankings.unpersist()
+        top = top_n(closed.where(~is_end_marker("window_end")), ["window_end"], by_count(key), n)
+        with temporary_tables():
+            report(top.select("window_end", "rnk", key, "cnt"), batch_id)
 
     job.for_each_batch(name, counts, rank)
+
+
+def _panes_by_window(
+    job: StreamJob,
+    sources: Sequence[Input],
+    delay: str,
+    keep: Column,
+    keys: Sequence[str],
+    windows: Windows,
+    **aggregates: Column,
+) -> GroupedData:
+    def condense(events: DataFrame) -> DataFrame:
+        return panes(events, keys, windows, ts=F.max("ts"), **aggregates).drop("start", "stop")
+
+    # Spark closes a window at its end, one millisecond after its last.
+    spark_delay = f"{max(micros(delay) // micros('1 millisecond') - 1, 0)} milliseconds"
+    first_end = windows.end(windows.start("ts"))
+    streams = (job.watermarked(source, spark_delay, keep, first_end, condense) for source in sources)
+    return reduce(DataFrame.unionByName, streams).groupBy(*keys, F.window("ts", windows.size, windows.slide))
