@@ -9,6 +9,7 @@ which ends at the latest when it is a single chunk.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from pathlib import Path
@@ -176,4 +177,6 @@ class _Encoder:
 
 @lru_cache(maxsize=2)
 def _load(definition: bytes) -> _Encoder:
+    # A task has one core, and the library would otherwise start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)
