@@ -26,7 +26,7 @@ PLANTED = {
 
 
 def planted_documents(spark):
-    rows = [(doc_id, text, "small" if doc_id in range(30, 40) else "large") for doc_id, text in (CLEAN | PLANTED).items()]
+    rows = [(doc_id, text, "small" if 30 <= doc_id < 40 else "large") for doc_id, text in (CLEAN | PLANTED).items()]
     return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -53,7 +53,8 @@ def test_the_query_counts_the_phrases_and_adds_labels(spark, data_dir):
         starts, labels = [at for at, _ in places] or [None], {label for _, label in places}
         assert row[1:6] == (n_words, len(places), starts[0], starts[-1], ",".join(sorted(labels)))
         further = {"gpl": "GNU General Public License", "all-rights-reserved": "All rights reserved"}
-        assert labels | {label for label in further if further[label] in texts[row.doc_id]} <= set(row.labels.split(","))
+        labels |= {label for label in further if further[label] in texts[row.doc_id]}
+        assert labels <= set(row.labels.split(","))
         assert 0.8 <= row.score <= 1 if row.labels else row.score == 0
     assert 0 < sum(bool(row.base_labels) for row in found) < sum(bool(row.labels) for row in found) < len(found) / 10
 

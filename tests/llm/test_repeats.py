@@ -84,7 +84,8 @@ def test_the_query_equals_brute_force(spark, small_data_dir):
 @pytest.mark.parametrize(("depth", "bucket_size"), [(100, 4096), (100, 3), (17, 10)])
 def test_patchwork_equals_brute_force_however_buckets_are_divided(spark, depth, bucket_size):
     rows = numbered(patchwork(bucket_size, 3 * depth))
-    assert summary(find_repeats(documents(spark, rows), depth, bucket_size).collect()) == Counter(brute_force(rows, depth))
+    found = find_repeats(documents(spark, rows), depth, bucket_size).collect()
+    assert summary(found) == Counter(brute_force(rows, depth))
 
 
 def test_odd_rows_and_clashing_columns(spark):

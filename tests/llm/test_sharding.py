@@ -24,7 +24,8 @@ def spread(found: list, weight, n_shards: int) -> float:
 
 def assert_gapless(found: list) -> None:
     sizes = Counter(row.shard for row in found)
-    assert {(row.shard, row.slot) for row in found} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    places = {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in found} == places
 
 
 def shards_by_text(found: list) -> dict:
@@ -66,7 +67,8 @@ def test_many_lanes_balance_all_three_demands_whatever_the_partitioning(spark):
 
 @pytest.mark.parametrize(("hot", "divided"), [(prose(0, 50), True), (None, False)], ids=["long", "null"])
 def test_a_third_of_the_rows_are_copies(spark, hot, divided):
-    found = assign_shards(documents(spark, numbered([hot] * 500 + [prose(n, 50) for n in range(1, 1_001)])), 8).collect()
+    rows = numbered([hot] * 500 + [prose(n, 50) for n in range(1, 1_001)])
+    found = assign_shards(documents(spark, rows), n_shards=8).collect()
     assert spread(found, size, 8) < 0.03
     assert (len(shards_by_text(found)[hot or ""]) > 1) == divided
     assert_gapless(found)

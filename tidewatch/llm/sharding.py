@@ -51,7 +51,8 @@ def assign_shards(
     weighed = weighed.withColumn("group", _group(weighed, totals[0] / n_shards))
     shards = _place_groups(weighed.groupBy("group").agg(*_total_demands()), totals, n_shards, groups_per_lane)
     n_buckets = math.ceil(totals[2] / n_shards / groups_per_lane)
-    places = _with_first_slots(materialize(lookup(weighed, shards, ["group"]).select("key", "shard", "rows")), n_buckets)
+    members = materialize(lookup(weighed, shards, ["group"]).select("key", "shard", "rows"))
+    places = _with_first_slots(members, n_buckets)
 
     key, name = spare_name("key", docs), spare_name("place", docs)
     places = places.select(F.col("key").alias(key), F.struct("shard", "slot").alias(name))
@@ -112,8 +113,8 @@ def _place_groups(groups: DataFrame, totals: np.ndarray, n_shards: int, groups_p
     placed = groups.select("group", F.lit(0).alias("shard")).limit(0)
     for number, size in sorted(groups.groupBy("tier").count().collect()):
         free = np.maximum(1 - loads / capacity, 1e-12)
-        lanes = math.ceil(size / groups_per_lane)
-        packed = materialize(_pack_tier(groups.where(F.col("tier") == number), lanes, capacity, free / free.sum(axis=0)))
+        members, lanes = groups.where(F.col("tier") == number), math.ceil(size / groups_per_lane)
+        packed = materialize(_pack_tier(members, lanes, capacity, free / free.sum(axis=0)))
         for shard, *load in packed.groupBy("shard").agg(*_total_demands()).collect():
             loads[shard] += load
         placed = placed.unionByName(packed.select("group", "shard"))
