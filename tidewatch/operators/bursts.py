@@ -10,17 +10,18 @@ keep a key that never pauses out of a single task, this works in steps of a boun
    period spans all usable times. Blocks and periods that no burst enters or leaves drop out.
 4. On the way back down, each period tells its parts which burst they inherit.
 
-A block has at most one tick for each step of the feed's clock, however many events there are.
+A block has at most one tick for each step of the feed's clock, however many events there are. The folds
+are written in SQL, which Spark parses far faster than it takes the same expressions call by call.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import MAX_EPOCH_SECONDS, floor_div, micros
+from tidewatch.functions.times import MAX_EPOCH_SECONDS, micros
 from tidewatch.operators.rows import named, with_columns_once
 
 _HORIZONS_PER_BLOCK = 64
@@ -51,26 +52,25 @@ def with_burst_ts(tick_rows: DataFrame, keys: Sequence[str], horizon: str) -> Da
     reach = micros(horizon)
     length = max(min(_HORIZONS_PER_BLOCK * (reach + 1), micros(_LONG_BLOCK)), 2 * reach)
     others = [name for name in tick_rows.columns if name not in keys]
-    time, times = F.unix_micros("ts"), F.col("times")
-    in_order = F.sort_array(F.collect_list(F.struct(time.alias("_time"), *others)))
-    blocks = tick_rows.groupBy(*keys, _start(time, length)).agg(*named(ticks=in_order, times=in_order["_time"]))
+    in_order = F.sort_array(F.collect_list(F.struct(F.unix_micros("ts").alias("_time"), *others)))
+    by_block = tick_rows.groupBy(*keys, F.expr(_start("unix_micros(ts)", length)))
+    blocks = by_block.agg(*named(ticks=in_order, times=in_order["_time"]))
     # As many steps as the block can have openings.
-    steps = F.slice(times, 1, _HORIZONS_PER_BLOCK)
+    steps = f"slice(times, 1, {_HORIZONS_PER_BLOCK})"
 
-    def next_opening(opened: Column, _: Column) -> Column:
-        return F.coalesce(F.get(times, _count_up_to(times, opened + reach)), opened)
+    def next_opening(opened: str) -> str:
+        return f"coalesce(get(times, {_count_up_to('times', f'{opened} + {reach}')}), {opened})"
 
-    linked = blocks.where(_near_an_edge(times[0], F.element_at(times, -1), reach, length))
-    firsts = F.slice(times, 1, _count_up_to(times, F.col("start") + reach) + 1)
-    lasts = F.transform(firsts, lambda first: F.aggregate(steps, first, next_opening))
-    cases = linked.select(*keys, "start", *named(firsts=firsts, lasts=lasts))
+    firsts = f"slice(times, 1, {_count_up_to('times', f'start + {reach}')} + 1)"
+    lasts = f"transform({firsts}, free -> aggregate({steps}, free, (opened, item) -> {next_opening('opened')}))"
+    linked = blocks.where(_near_an_edge("times[0]", "element_at(times, -1)", reach, length))
+    cases = linked.select(*keys, "start", *named(firsts=F.expr(firsts), lasts=F.expr(lasts)))
     entered = _with_inherited(blocks, cases, keys, reach, length)
 
-    opened = with_columns_once(entered, openings=_running_fold(steps, F.col("inherited"), next_opening))
-    openings, tick = F.col("openings"), F.col("tick")
-    burst_ts = F.timestamp_micros(openings[_count_up_to(openings, tick["_time"]) - 1])
+    opened = with_columns_once(entered, openings=F.expr(_openings_along(steps, next_opening)))
+    burst_ts = F.expr(f"timestamp_micros(element_at(openings, {_count_up_to('openings', 'tick._time')}))")
     return opened.select(*keys, "openings", F.explode("ticks").alias("tick")).select(
-        *keys, *(tick[name].alias(name) for name in others), burst_ts.alias("burst_ts")
+        *keys, *(F.col("tick")[name].alias(name) for name in others), burst_ts.alias("burst_ts")
     )
 
 
@@ -83,49 +83,41 @@ def _with_inherited(parts: DataFrame, cases: DataFrame, keys: Sequence[str], rea
     if length > micros(f"{MAX_EPOCH_SECONDS + 1} seconds"):
         return parts.withColumn("inherited", F.lit(_LONG_AGO))
     length *= _PARTS_PER_PERIOD
-    chain = F.col("chain")
-    periods = cases.groupBy(*keys, _start(F.col("start"), length)).agg(
-        F.sort_array(F.collect_list(F.struct("start", "firsts", "lasts"))).alias("chain")
-    )
+    by_period = cases.groupBy(*keys, F.expr(_start("start", length)))
+    periods = by_period.agg(F.expr("sort_array(collect_list(struct(start, firsts, lasts))) AS chain"))
 
-    def follow(opened: Column, part: Column) -> Column:
-        return F.coalesce(F.get(part["lasts"], _count_up_to(part["firsts"], opened + reach)), opened)
+    def last_opening(opened: str) -> str:
+        return f"coalesce(get(item.lasts, {_count_up_to('item.firsts', f'{opened} + {reach}')}), {opened})"
 
     # An inherited burst may cover all of the first part, but cannot reach the second.
-    firsts = F.array_compact(F.array_append(chain[0]["firsts"], F.get(chain, 1)["firsts"][0]))
-    lasts = F.transform(firsts, lambda first: F.aggregate(chain, first - (reach + 1), follow))
-    bounds = chain[0]["firsts"][0], F.array_max(F.element_at(chain, -1)["lasts"])
-    linked = periods.where(_near_an_edge(*bounds, reach, length))
-    longer_cases = linked.select(*keys, "start", *named(firsts=firsts, lasts=lasts))
+    firsts = "array_compact(array_append(chain[0].firsts, get(chain, 1).firsts[0]))"
+    walk = f"aggregate(chain, free - {reach + 1}, (opened, item) -> {last_opening('opened')})"
+    lasts = f"transform({firsts}, free -> {walk})"
+    linked = periods.where(_near_an_edge("chain[0].firsts[0]", "array_max(element_at(chain, -1).lasts)", reach, length))
+    longer_cases = linked.select(*keys, "start", *named(firsts=F.expr(firsts), lasts=F.expr(lasts)))
     entered = _with_inherited(periods, longer_cases, keys, reach, length)
 
-    inherited = F.slice(_running_fold(chain, F.col("inherited"), follow), 1, F.size(chain)).alias("inherited")
-    heirs = entered.select(*keys, F.inline(F.arrays_zip(chain["start"].alias("start"), inherited)))
+    inherited = F.expr(f"slice({_openings_along('chain', last_opening)}, 1, size(chain)) AS inherited")
+    heirs = entered.select(*keys, F.inline(F.arrays_zip(F.expr("chain.start AS start"), inherited)))
     return parts.join(heirs, [*keys, "start"], "left").fillna({"inherited": _LONG_AGO})
 
 
-def _start(time: Column, length: int) -> Column:
-    return (floor_div(time, length) * length).alias("start")
+def _start(time: str, length: int) -> str:
+    return f"{time} - pmod({time}, {length}) AS start"
 
 
-def _near_an_edge(first: Column, last: Column, reach: int, length: int) -> Column:
-    return (first < F.col("start") + reach) | (last >= F.col("start") + (length - reach))
+def _near_an_edge(first: str, last: str, reach: int, length: int) -> str:
+    return f"{first} < start + {reach} OR {last} >= start + {length - reach}"
 
 
-def _count_up_to(ascending: Column, bound: Column) -> Column:
+def _count_up_to(ascending: str, bound: str) -> str:
     """How many values of a sorted array, which is not empty, do not exceed `bound`. This is a binary search."""
+    bits, further = f"sequence(int(log2(size({ascending}) + 0.5D)), 0)", "known + shiftleft(1, bit)"
+    step = f"if(try_element_at({ascending}, {further}) <= {bound}, {further}, known)"
+    return f"aggregate({bits}, 0, (known, bit) -> {step})"
 
-    def step(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.try_element_at(ascending, further) <= bound, further).otherwise(count)
-
-    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 0.5).cast("int"), F.lit(0)), F.lit(0), step)
 
-
-def _running_fold(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The initial state, followed by the state after each item. Each step copies the array, so items must be few."""
-    return F.aggregate(
-        items,
-        F.array(initial),
-        lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item))),
-    )
+def _openings_along(items: str, step: Callable[[str], str]) -> str:
+    """The inherited opening, and then the latest after each `item`. Each step copies them all, so items must be few."""
+    latest = step("element_at(found, -1)")
+    return f"aggregate({items}, array(inherited), (found, item) -> concat(found, array({latest})))"
