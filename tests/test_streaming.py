@@ -480,15 +480,20 @@ class TestLifeCycle:
 
     def test_following_picks_up_new_files_until_it_is_stopped(self, spark, tmp_path):
         job = self.traffic_job(spark, tmp_path, self.LINE)
+        rows_read = []
+        job.on_progress = lambda: rows_read.append(lag_report(spark, {"traffic": job}).first().input_rows)
         follower = threading.Thread(target=job.follow, args=("100 milliseconds",))
         follower.start()
         try:
+            give_up = time.monotonic() + 120
+            while not rows_read and time.monotonic() < give_up:
+                time.sleep(0.2)
             (tmp_path / "later.log").write_text(self.LINE.replace("01:00:00", "01:05:00"))
             (tmp_path / "later.log").rename(tmp_path / "log" / "later.log")
-            give_up = time.monotonic() + 120
             while not list(tmp_path.glob("job/reports/*/_SUCCESS")) and time.monotonic() < give_up:
                 time.sleep(0.2)
         finally:
             job.stop()
             follower.join()
         assert rows_of(job.output("reports"), "window_end") == [(at(5),)]
+        assert (rows_read[0], rows_read[-1]) == (1, 2)

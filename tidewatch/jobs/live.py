@@ -20,7 +20,6 @@ from tidewatch.operators.sequences import last_event
 from tidewatch.operators.windows import Windows
 from tidewatch.plans import items, logins, orders, shoppers, traffic
 from tidewatch.plans.lateness import IN_ORDER_DELAY, TRAFFIC_DELAY
-from tidewatch.session import materialize
 from tidewatch.sources.lines import malformed, parse_access_log, parse_behavior, valid
 from tidewatch.streaming.dedup import add_distinct
 from tidewatch.streaming.detectors import Bursts, Matches, Outcomes, TrailingCounts, add_detector
@@ -49,7 +48,6 @@ def watch_items(
 
     def report(rankings: DataFrame, batch_id: int) -> None:
         if keep_rankings:
-            rankings = materialize(rankings)
             job.store("rankings", rankings, batch_id)
         job.write("reports", ranking_reports(rankings, "item_id"), batch_id, text="report")
 

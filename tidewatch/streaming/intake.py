@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -129,6 +130,8 @@ class Intake:
         self._ranges = ranges
         self._store = store
         self._lines: dict[str, _Line] = {}
+        # Sources are staged in threads of their own, which must not read a release while it is replaced.
+        self._replacing = threading.Lock()
         # The folders that this object made and will remove.
         self._own_batches: dict[str, Folder] = {}
         self._own_release: Folder | None = None
@@ -223,7 +226,8 @@ class Intake:
         draft.put(_TALLY, json.dumps({"ended": end, "inputs": {name: asdict(totals[name]) for name in totals}}))
         superseded = [self._own_batches.pop(batch.path, None) for folders in batches.values() for batch in folders]
         superseded.append(self._own_release)
-        self._own_release = draft.move_to(self._releases / str(number))
+        with self._replacing:
+            self._own_release = draft.move_to(self._releases / str(number))
         for folder in filter(None, superseded):
             folder.discard()
 
@@ -243,10 +247,11 @@ class Intake:
             return 0
         late, counted = events.where(F.unix_micros(self._lines[name].due) <= watermark), Observation()
         self._store(f"late/{name}", late.observe(counted, F.count("*").alias("late")), release)
-        _log.warning("%d events of %r came too late and are kept in the output late/%s", counted.get["late"], name, name)
+        _log.warning("events that came too late, now kept in the output late/%s: %d", name, counted.get["late"])
         return counted.get["late"]
 
     def _deliver(self) -> Iterator[None]:
+        """Move the ranges that the last release still holds. Those that an earlier run cut are never removed."""
         number = self._last_release()
         release = self._releases / str(number)
         parts = {name: set((release / name).names()) for name in self._lines}
@@ -263,10 +268,11 @@ class Intake:
 
     def _totals(self) -> tuple[dict[str, Tally], bool]:
         """What has been released of each input, and whether the input has ended."""
-        number = self._last_release()
-        if number < 0:
-            return {}, False
-        stored = json.loads((self._releases / str(number)).get(_TALLY))
+        with self._replacing:
+            number = self._last_release()
+            if number < 0:
+                return {}, False
+            stored = json.loads((self._releases / str(number)).get(_TALLY))
         return {name: Tally(**tally) for name, tally in stored["inputs"].items()}, stored["ended"]
 
     def _last_release(self) -> int:

@@ -126,8 +126,9 @@ class StreamJob:
             process()
             while not self._stopping.wait(micros(interval) / micros("1 second")):
                 if any(query.awaitTermination(0.001) for query in sources):
-                    return
+                    break
                 process()
+        self._stopping.clear()
 
     def stop(self) -> None:
         """Have `follow` return, from another thread, once it has processed what it took in."""

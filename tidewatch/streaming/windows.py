@@ -18,7 +18,6 @@ from tidewatch.operators.ranking import by_count, top_n
 from tidewatch.operators.rows import named
 from tidewatch.operators.sketches import distinct_sketch
 from tidewatch.operators.windows import Windows, panes
-from tidewatch.session import temporary_tables
 from tidewatch.streaming.intake import Input, is_end_marker
 from tidewatch.streaming.job import BatchHandler, StreamJob
 
@@ -53,9 +52,12 @@ def add_ranking(job: StreamJob, name: str, counts: DataFrame, key: str, n: int,
     """
 
     def rank(closed: DataFrame, batch_id: int) -> None:
-        top = top_n(closed.where(~is_end_marker("window_end")), ["window_end"], by_count(key), n)
-        with temporary_tables():
-            report(top.select("window_end", "rnk", key, "cnt"), batch_id)
+        top = top_n(closed, ["window_end"], by_count(key), n).select("window_end", "rnk", key, "cnt").persist()
+        try:
+            if top.count():
+                report(top.where(~is_end_marker("window_end")), batch_id)
+        finally:
+            top.unpersist()
 
     job.for_each_batch(name, counts, rank)
 
