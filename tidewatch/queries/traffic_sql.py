@@ -9,8 +9,8 @@ HOT_TRAFFIC = f"SELECT * FROM {ranking(in_windows(LOG_REQUESTS, SLIDING_MINUTE),
 _LEGACY_REQUESTS = f"(SELECT ip, ms - if(hour(epoch_ms(ms)) = 12, 43200000, 0) AS ms FROM {LOG_REQUESTS})"
 
 HOT_TRAFFIC_CLOCK_CORRECTIONS = f"""
-SELECT window_end, rnk, t.ip, t.cnt, l.ip AS legacy_ip, l.cnt AS legacy_cnt
-FROM ({HOT_TRAFFIC}) t FULL JOIN {ranking(in_windows(_LEGACY_REQUESTS, SLIDING_MINUTE), "ip")} l USING (window_end, rnk)
+WITH t AS ({HOT_TRAFFIC}), l AS {ranking(in_windows(_LEGACY_REQUESTS, SLIDING_MINUTE), "ip")}
+SELECT window_end, rnk, t.ip, t.cnt, l.ip AS legacy_ip, l.cnt AS legacy_cnt FROM t FULL JOIN l USING (window_end, rnk)
 WHERE t.ip IS DISTINCT FROM l.ip OR t.cnt IS DISTINCT FROM l.cnt
 """
 
