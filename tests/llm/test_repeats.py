@@ -96,6 +96,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_clutter_is_intact(found)
 
 
+def test_a_row_may_repeat_more_often_than_a_bucket_holds(spark):
+    rows = [(1, prose(1, 40), "a")] * 30 + [(2, prose(1, 50), "a")]
+    assert summary(find_repeats(documents(spark, rows), bucket_size=4).collect()) == Counter(brute_force(rows, 100))
+
+
 def test_removal_needs_a_hundred_bytes_in_one_document_and_leaves_whole_characters(spark):
     passage, other = (sha256(seed).hexdigest() + sha256(seed * 2).hexdigest()[:36] for seed in (b"a", b"b"))
     texts = [f"é{passage}€", f"1ĩ{passage}₭2", f"3{passage[:99]}!", other[:50], other[50:], other, passage, None, ""]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.columns import digest, document_key, let, qualified, record, whole_text
+from tidewatch.llm.columns import digest, let, record, whole_text
 from tidewatch.llm.frames import attach, materialize_and_release, unpack
 from tidewatch.llm.prefix_free import Parsing, Phrases
 from tidewatch.llm.workers import flat_bytes, portions, scramble, ship_library, whole_groups
@@ -131,9 +131,8 @@ def _parse_batch(batch: pa.RecordBatch, parsing: Parsing) -> pa.RecordBatch:
 
 def _occurrences(docs: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
     """The shared phrases as `context`: the bytes of `doc` from `start` to the depth of the phrase's last suffix."""
-    wanted = texts.select(qualified(F.col("key"), F.col("doc_id")).alias("key"), "doc", "phrases")
-    rows = attach(docs, document_key(), wanted, "wanted", "inner")
-    rows = rows.select("wanted.*", F.col("text").cast("binary").alias("data"))
+    distinct = docs.select(*named(key=digest(F.col("text")), data=F.col("text").cast("binary"))).dropDuplicates(["key"])
+    rows = distinct.join(texts, "key")
     lead = (F.col("phrase") % parsing.stride).cast("int")
     start = F.call_function("div", F.col("phrase"), F.lit(parsing.stride)).cast("int") - lead
     context = F.col("data").substr(start + 1, lead + parsing.depth)
