@@ -48,9 +48,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     firsts = _first_documents(_fingerprints(docs, shingle_words), max_distance)
     keys = firsts.where(F.col("fingerprint") == F.col("first.fingerprint")).select(F.col("first.key").alias(key))
     tie_break = F.xxhash64(F.to_json(F.struct("*").withField("text", F.isnull("text"))))
-    chosen = docs.select("*", document_key().alias(key), tie_break.alias(rank)).join(keys, key, "left_semi")
-    ranked = chosen.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-    return ranked.where(F.col(rank) == 1).drop(key, rank)
+    keyed = docs.select("*", document_key().alias(key), tie_break.alias(rank))
+    # Spark applies this limit before the shuffle too, so repeated rows do not meet in one task.
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).join(keys, key).drop(key, rank)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> bytes:
