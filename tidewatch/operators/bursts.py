@@ -56,7 +56,7 @@ def with_burst_ts(tick_rows: DataFrame, keys: Sequence[str], horizon: str) -> Da
     by_block = tick_rows.groupBy(*keys, F.expr(_start("unix_micros(ts)", length)))
     blocks = by_block.agg(*named(ticks=in_order, times=in_order["_time"]))
     # As many steps as the block can have openings.
-    steps = f"slice(times, 1, {_HORIZONS_PER_BLOCK})"
+    steps = f"sequence(1, least(size(times), {_HORIZONS_PER_BLOCK}))"
 
     def next_opening(opened: str) -> str:
         return f"coalesce(get(times, {_count_up_to('times', f'{opened} + {reach}')}), {opened})"
