@@ -70,13 +70,14 @@ class Parsing:
             trigger_hash = scramble(trigger_hash ^ grams[at + step])
         return Phrases(text, at - offsets[text], at - first, trigger_hash)
 
-    def repeated_suffixes(
+    def sort_out_suffixes(
         self, data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, position: np.ndarray
-    ) -> np.ndarray:
-        """Which suffixes share `depth` bytes with an earlier one, by occurrence and by bytes before the trigger.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which suffixes share `depth` bytes with an earlier one, and which do not.
 
         Each occurrence is given by its text from `lead` bytes before its trigger to the depth of its last
-        suffix, and by a `position` that orders the triggers in the corpus.
+        suffix, and by a `position` that orders the triggers in the corpus. The two results have a row for each
+        occurrence, and a column for each number of bytes before the trigger.
         """
         # One row for each occurrence, with all triggers in the same column. Bytes beyond it are never decisive.
         padded = np.pad(data, (self.stride, self.depth))
@@ -87,7 +88,7 @@ class Parsing:
         dictionary, entry = _distinct_rows(rows[:, : self.stride + self.trigger_bytes] * in_phrase)
         entry, lead, last, position = (column[parse_order] for column in (entry, lead, last, position))
 
-        repeated = np.zeros((len(rows), self.stride), bool)
+        repeated, first = np.zeros((2, len(rows), self.stride), bool)
         for before, suffix_rank in enumerate(self._dictionary_suffix_ranks(dictionary)):
             present = np.flatnonzero((last <= before) & (before <= lead))
             corpus_order = present[np.argsort(suffix_rank[entry[present]], kind="stable")]
@@ -95,8 +96,10 @@ class Parsing:
             new_sequel = np.diff(np.cumsum(shared < self.depth - before)[corpus_order], prepend=-1) != 0
             opens_run = new_suffix | new_sequel
             earliest = np.minimum.reduceat(position[corpus_order], np.flatnonzero(opens_run))
-            repeated[parse_order[corpus_order], before] = position[corpus_order] > earliest[np.cumsum(opens_run) - 1]
-        return repeated
+            is_later = position[corpus_order] > earliest[np.cumsum(opens_run) - 1]
+            repeated[parse_order[corpus_order[is_later]], before] = True
+            first[parse_order[corpus_order[~is_later]], before] = True
+        return repeated, first
 
     def _dictionary_suffix_ranks(self, dictionary: np.ndarray) -> Iterator[np.ndarray]:
         """The inverse suffix array of the dictionary, one length at a time from the bare trigger up.

@@ -7,8 +7,9 @@
    its buckets and combines them (see `prefix_free`). Only bytes decide there, never a hash.
 4. The repeated stretches are merged per document and cut from it.
 
-A bucket that is too large is first rid of equal occurrences, which is all that a much-quoted passage needs. What
-remains is divided by ever more of the text around the trigger, until every bucket is small.
+A bucket that is too large is sorted in parts. What repeats within a part is settled, which is nearly all of a
+much-quoted passage. The other suffixes meet in a further pass, in buckets that go by more of the text around the
+trigger, until no bucket is too large.
 """
 
 from __future__ import annotations
@@ -21,17 +22,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewatch.llm.columns import digest, let, record, whole_text
 from tidewatch.llm.frames import attach, materialize_and_release, unpack
 from tidewatch.llm.prefix_free import Parsing, Phrases
 from tidewatch.llm.workers import flat_bytes, portions, scramble, ship_library, whole_groups
 from tidewatch.operators.joins import lookup
-from tidewatch.operators.rows import named, spare_name
+from tidewatch.operators.rows import named, present, spare_name
 from tidewatch.session import materialize, shuffle_partitions
 
 _BYTES_AT_ONCE = 2**18
-_FAN_OUT = 4
+_FAN_OUT = 7
+
+_SORTED_OUT = pa.schema(
+    {"doc": pa.int64(), "start": pa.int32(), "end": pa.int32(), "lead": pa.int32(), "context": pa.binary()}
+)
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 4096) -> DataFrame:
@@ -63,6 +69,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 409
 
 
 def _with_repeats(docs: DataFrame, name: str, parsing: Parsing, bucket_size: int) -> DataFrame:
+    if bucket_size < 2:
+        raise ValueError(f"a bucket must hold two occurrences at least, got {bucket_size}")
     ship_library(docs.sparkSession)
     long_enough = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") >= parsing.depth)
     texts = _distinct_texts(long_enough)
@@ -150,62 +158,61 @@ def _with_buckets(occurrences: DataFrame, parsing: Parsing, width: int) -> DataF
     return occurrences.withColumn("bucket", F.xxhash64(F.lit(width), nearest, covered))
 
 
-def _narrowed(occurrences: DataFrame, parsing: Parsing, width: int) -> DataFrame:
-    """Divide occurrences into one for each band of leads of this width."""
-    lead, least_lead = F.col("lead"), F.col("lead") + parsing.depth - F.length("context")
-    nearest = F.explode(F.sequence(least_lead - least_lead % width, lead, F.lit(width)))
-    first, last = F.least(lead, F.col("nearest") + width - 1), F.greatest(least_lead, F.col("nearest"))
-    context = F.col("context").substr(lead - first + 1, first - last + parsing.depth)
-    banded = occurrences.where(least_lead <= lead).withColumn("nearest", nearest)
-    parts = banded.select("doc", *named(start=F.col("start") + lead - first, lead=first, context=context))
-    return _with_buckets(parts, parsing, width)
-
-
 def _repeated_stretches(occurrences: DataFrame, parsing: Parsing, bucket_size: int) -> DataFrame:
     """Stretches `start`, `end` of each `doc` that together cover its repeats."""
-    stretches, small_buckets = [], []
-    width = parsing.stride
+    stretches, width = [], parsing.stride
     while True:
-        large = materialize(occurrences.groupBy("bucket").count().where(F.col("count") > bucket_size).drop("count"))
-        if large.isEmpty():
-            small_buckets.append(occurrences)
-            break
-        small_buckets.append(lookup(occurrences, large, ["bucket"], "left_anti"))
-        firsts, copies = _firsts_and_copies(lookup(occurrences, large, ["bucket"], "left_semi"))
-        stretches.append(copies)
-        if width == 1:
-            break
         width = math.ceil(width / _FAN_OUT)
-        occurrences = materialize(_narrowed(firsts, parsing, width))
-    stretches.append(_sorted_out(reduce(DataFrame.unionByName, small_buckets), parsing))
-    return reduce(DataFrame.unionByName, stretches)
+        found = materialize_and_release(_sorted_out(_in_parts(occurrences, bucket_size), parsing, width))
+        stretches.append(found.where(~present("lead")).select("doc", "start", "end"))
+        unsettled = found.where(present("lead")).drop("end")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, stretches)
+        occurrences = _with_buckets(unsettled, parsing, width)
 
 
-def _firsts_and_copies(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of equal occurrences, and the stretches of all the others."""
-    place = F.struct("doc", "start")
-    firsts = materialize(occurrences.groupBy("context", "lead").agg(F.min(place).alias("first")))
-    copies = lookup(occurrences, firsts, ["context", "lead"]).where(place > F.col("first"))
-    end = F.col("start") + F.length("context")
-    return firsts.select("first.*", "lead", "context"), copies.select("doc", "start", end.alias("end"))
+def _in_parts(occurrences: DataFrame, bucket_size: int) -> DataFrame:
+    """Replace each `bucket` by a `part` of about `bucket_size` occurrences at most, and say if it was `divided`."""
+    sizes = occurrences.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_size).alias("parts"))
+    sized = lookup(occurrences, materialize(sizes.where(F.col("parts") > 1)), ["bucket"], "left")
+    part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc", "start"), "parts"))
+    return sized.withColumns({"part": part, "divided": present("parts")}).drop("bucket", "parts")
 
 
-def _sorted_out(occurrences: DataFrame, parsing: Parsing) -> DataFrame:
-    """The stretch from the first to the last repeated suffix of each occurrence. It has no gap, as they overlap."""
+def _sorted_out(occurrences: DataFrame, parsing: Parsing, next_width: int) -> DataFrame:
+    """The repeated stretches, without a `lead`, and the occurrences that must meet again in narrower buckets."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "bucket"):
-            doc, start, lead = (batch[name].to_numpy() for name in ("doc", "start", "lead"))
-            trigger_at = start + lead
-            position = (np.unique(doc, return_inverse=True)[1] << 32) + trigger_at
-            repeated = parsing.repeated_suffixes(*flat_bytes(batch["context"]), lead, position)
-            first = trigger_at - (parsing.stride - 1 - repeated[:, ::-1].argmax(axis=1))
-            end = trigger_at - repeated.argmax(axis=1) + parsing.depth
-            stretches = pa.record_batch({"doc": doc, "start": first.astype(np.int32), "end": end.astype(np.int32)})
-            yield stretches.filter(repeated.any(axis=1))
-
-    dealt = occurrences.repartition(shuffle_partitions(occurrences.sparkSession), "bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(sort, "doc BIGINT, start INT, end INT")
+        for batch in whole_groups(batches, "part"):
+            yield from _sort_batch(batch, parsing, next_width)
+
+    dealt = occurrences.repartition(shuffle_partitions(occurrences.sparkSession), "part")
+    return dealt.sortWithinPartitions("part").mapInArrow(sort, from_arrow_schema(_SORTED_OUT))
+
+
+def _sort_batch(batch: pa.RecordBatch, parsing: Parsing, next_width: int) -> Iterator[pa.RecordBatch]:
+    doc, start, lead = (batch[name].to_numpy() for name in ("doc", "start", "lead"))
+    data, offsets = flat_bytes(batch["context"])
+    trigger_at = start + lead
+    position = (np.unique(doc, return_inverse=True)[1] << 32) + trigger_at
+    repeated, earliest = parsing.sort_out_suffixes(data, offsets, lead, position)
+
+    def extents(rows: np.ndarray, marks: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows that have marked suffixes, and the bytes that those cover. They overlap, so there is no gap."""
+        rows, marks = rows[marks.any(axis=1)], marks[marks.any(axis=1)]
+        first = trigger_at[rows] - nearest - (marks.shape[1] - 1 - marks[:, ::-1].argmax(axis=1))
+        return rows, first, trigger_at[rows] - nearest - marks.argmax(axis=1) + parsing.depth
+
+    rows, first, end = extents(np.arange(len(doc)), repeated, nearest=0)
+    yield pa.record_batch([doc[rows], first, end, *[pa.nulls(len(rows))] * 2], _SORTED_OUT.names).cast(_SORTED_OUT)
+
+    divided = np.flatnonzero(batch["divided"])
+    for nearest in range(0, parsing.stride, next_width) if len(divided) else ():
+        rows, first, end = extents(divided, earliest[divided, nearest : nearest + next_width], nearest)
+        shift = offsets[rows] - start[rows]
+        contexts = pa.array([data[a:b].tobytes() for a, b in zip(first + shift, end + shift)], pa.binary())
+        columns = [doc[rows], first, end, trigger_at[rows] - first, contexts]
+        yield pa.record_batch(columns, _SORTED_OUT.names).cast(_SORTED_OUT)
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
