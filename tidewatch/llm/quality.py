@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import WORD, digest, let, qualified, record, whole_text, words_of
-from tidewatch.llm.frames import attach, compute_once, unpack
+from tidewatch.llm.frames import attach, compute_once
 from tidewatch.operators.joins import lookup
 from tidewatch.operators.rows import named, spare_name
 from tidewatch.session import materialize
@@ -50,18 +50,22 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     Rows without a host form a host of their own. A null text has no words, and its `clean_text` is null.
     Texts of any length are read whole, `doc_id` plays no part, and no rows give no rows.
     """
-    verdict = spare_name("verdict", docs)
-    return unpack(_with_verdict(docs, verdict, host, rules), verdict)
+    rows, verdict = _verdict(docs, host, rules)
+    return rows.withColumns(verdict).drop(*rows.columns[len(docs.columns) :])
 
 
 def filter_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """The rows that `judge_documents` keeps, with their clean text as `text` and all else as it was."""
-    name = spare_name("verdict", docs)
-    kept = _with_verdict(docs, name, host, rules).where(F.col(name)["kept"])
-    return kept.withColumn("text", F.col(name)["clean_text"]).drop(name)
+    rows, verdict = _verdict(docs, host, rules)
+    kept = rows.where(verdict["kept"]).withColumn("text", verdict["clean_text"])
+    return kept.drop(*rows.columns[len(docs.columns) :])
 
 
-def _with_verdict(docs: DataFrame, name: str, host: str, rules: Rules) -> DataFrame:
+def _verdict(docs: DataFrame, host: str, rules: Rules) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows followed by working columns, and the parts of the verdict as expressions over them.
+
+    The parts are kept apart so that the texts stay out of the shuffle unless the clean text is wanted.
+    """
     key = qualified(digest(whole_text()), F.col(host))
     own_name, common_name = spare_name("own", docs), spare_name("common", docs)
     measured = compute_once(docs, own_name, _text_figures(whole_text(), rules.repeat_window))
@@ -72,16 +76,15 @@ def _with_verdict(docs: DataFrame, name: str, host: str, rules: Rules) -> DataFr
     left = n_words - n_common_words
     base_failed = (n_words < rules.min_words) | (100 * own["n_repeat_words"] > rules.max_repeat_percent * n_words)
     depleted = (n_common_words > 0) & ((left < rules.min_words) | (100 * left < rules.min_left_percent * n_words))
-    verdict = record(
+    return rows, {
         **{figure: own[figure] for figure in measured.schema[own_name].dataType.names},
-        base_failed=base_failed,
-        kept=~base_failed & ~depleted,
-        depleted=depleted,
-        n_common_lines=F.zeroifnull(F.array_size(common["line_numbers"])).cast("long"),
-        n_common_words=n_common_words,
-        clean_text=F.when(common.isNull(), F.col("text")).otherwise(_without_lines(common["line_numbers"])),
-    )
-    return rows.withColumn(name, verdict).drop(own_name, common_name)
+        "base_failed": base_failed,
+        "kept": ~base_failed & ~depleted,
+        "depleted": depleted,
+        "n_common_lines": F.zeroifnull(F.array_size(common["line_numbers"])).cast("long"),
+        "n_common_words": n_common_words,
+        "clean_text": F.when(common.isNull(), F.col("text")).otherwise(_without_lines(common["line_numbers"])),
+    }
 
 
 def _common_lines(docs: DataFrame, key: Column, host: str, rules: Rules) -> DataFrame:
