@@ -149,8 +149,20 @@ def _n_repeat_words(words: Column, width: int) -> Column:
         steps = F.transform(starts, lambda start, index: F.least(F.lit(width), F.get(starts, index + 1) - start))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, start: record(window=window, start=start)))
-        return F.when(_n_duplicates(windows) > 0, let(let(ordered, repeated_starts), covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    ordered = F.sort_array(F.transform(starts, lambda start: record(window=window_at(start), start=start)))
+    # Most texts have no two windows of equal hash, and only the others need theirs spelled out and sorted.
+    may_repeat = let(_window_hashes(words, width), _n_duplicates) > 0
+    return F.when(may_repeat, let(let(ordered, repeated_starts), covered)).otherwise(0)
 
-    return let(F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at), count)
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window of `width` words, made from those of the two half windows that cover it."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(halves: Column) -> Column:
+        size = F.size(halves) - width // 2
+        return F.zip_with(F.slice(halves, 1, size), F.slice(halves, -size, size), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, width - width // 2), paired)
