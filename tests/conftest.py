@@ -22,10 +22,8 @@ def spark():
         # On so few rows, the JVM's optimising compiler costs more time than it saves.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
-        # Nobody looks at the plans, and streams can share generated code if they share a class loader.
+        # Nobody looks at the plans.
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

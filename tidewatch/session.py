@@ -32,6 +32,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A micro-batch runs many small plans, whose generated code should still be there for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Equal steps share that code only if its class has the same name, and streams only if they share a class loader.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

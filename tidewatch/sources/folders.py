@@ -29,6 +29,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def is_local(self) -> bool:
+        """Whether the operating system serves the path, from a disk or a mount."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

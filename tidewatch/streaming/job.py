@@ -29,6 +29,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy user's events become sessions before the shuffle, and not all in one task after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Each of a micro-batch's many small plans would be described in full, and again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+}
+# On a local path, Spark's default manager starts several processes for every checkpoint file that it renames.
+LOCAL_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 _COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
@@ -208,12 +216,16 @@ class StreamJob:
     def _started(self, writers: Mapping[str, DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
         with ExitStack() as running:
             queries = []
-            with _SESSION_LOCK, _stream_settings(self.spark, self._count_state):
+            with _SESSION_LOCK, _stream_settings(self.spark, self._default_settings()):
                 for writer in writers.values():
                     queries.append(writer.trigger(**trigger).start())
                     running.callback(queries[-1].stop)
             yield queries
 
+    def _default_settings(self) -> dict[str, str]:
+        settings = {**STREAM_SETTINGS, **local_settings(self.spark), _COUNT_STATE_SETTING: str(self._count_state)}
+        return {**settings, **LOCAL_FOLDER_SETTINGS} if self.folder.is_local() else settings
+
 
 def _for_each_batch(rows: DataFrame, handle: BatchHandler, mode: str) -> DataStreamWriter:
     with _SESSION_LOCK:
@@ -221,9 +233,8 @@ def _for_each_batch(rows: DataFrame, handle: BatchHandler, mode: str) -> DataStr
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, count_state: bool) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings just while queries start, which is when they copy the session's settings."""
-    defaults = {**STREAM_SETTINGS, **local_settings(spark), _COUNT_STATE_SETTING: str(count_state)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
