@@ -74,6 +74,17 @@ def test_a_third_of_the_rows_are_copies(spark, hot, divided):
     assert_gapless(found)
 
 
+def test_a_row_that_repeats_in_every_partition_gets_neighbouring_slots(spark):
+    rows = [(None, "again", "a")] * 150 + [(1, None, "b")] * 120 + numbered(prose(n, 20) for n in range(180))
+    docs = cluttered(documents(spark, rows).repartition(5), "_part")
+    found = assign_shards(docs, n_shards=3, groups_per_lane=100).collect()
+    slots = sorted(row.slot for row in found if row.text == "again")
+    assert slots == list(range(slots[0], slots[0] + 150))
+    assert Counter(row[:3] for row in found) == Counter(rows)
+    assert_gapless(found)
+    assert_clutter_is_intact(found)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = cluttered(documents(spark, odd_rows()), "Shard", "slot")
     found = assign_shards(docs, n_shards=3, tokens=F.length("text")).collect()

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import document_key, record, whole_text, words_of
@@ -52,13 +52,8 @@ def assign_shards(
     shards = _place_groups(weighed.groupBy("group").agg(*_total_demands()), totals, n_shards, groups_per_lane)
     n_buckets = math.ceil(totals[2] / n_shards / groups_per_lane)
     members = materialize(lookup(weighed, shards, ["group"]).select("key", "shard", "rows"))
-    places = _with_first_slots(members, n_buckets)
-
-    key, name = spare_name("key", docs), spare_name("place", docs)
-    places = places.select(F.col("key").alias(key), F.struct("shard", "slot").alias(name))
-    slot = F.col(name)["slot"] + F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    placed = docs.withColumn(key, document_key()).join(places, key)
-    return unpack(placed.withColumn(name, record(shard=F.col(name)["shard"], slot=slot)).drop(key), name)
+    crowded = members.where(F.col("rows") > groups_per_lane)
+    return _in_slots(docs, _with_first_slots(members, n_buckets), crowded)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -134,12 +129,33 @@ def _pack_tier(groups: DataFrame, lanes: int, capacity: np.ndarray, room_shares:
 
 def _with_first_slots(placed: DataFrame, n_buckets: int) -> DataFrame:
     """Add each key's first `slot`. Shards are numbered bucket by bucket, so that no task sorts a whole one."""
-
-    def rows_before(window: Window) -> Column:
-        return F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")
-
     placed = placed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n_buckets)))
     buckets = placed.groupBy("shard", "bucket").agg(F.sum("rows").alias("rows"))
-    starts = buckets.withColumn("start", rows_before(Window.partitionBy("shard").orderBy("bucket"))).drop("rows")
-    slot = F.col("start") + rows_before(Window.partitionBy("shard", "bucket").orderBy("key"))
+    starts = buckets.withColumn("start", _rows_before(Window.partitionBy("shard").orderBy("bucket"))).drop("rows")
+    slot = F.col("start") + _rows_before(Window.partitionBy("shard", "bucket").orderBy("key"))
     return placed.join(starts, ["shard", "bucket"]).withColumn("slot", slot)
+
+
+def _in_slots(docs: DataFrame, places: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The rows in the slots from their key's first on. Those of a `crowded` key are numbered part by part."""
+    key, part, name = (spare_name(stem, docs) for stem in ("key", "part", "place"))
+
+    def numbered(rows: DataFrame, starts: DataFrame, on: list[str]) -> DataFrame:
+        placed = rows.join(starts.select(*on, F.struct("shard", "slot").alias(name)), on)
+        slot = F.col(name)["slot"] + F.row_number().over(Window.partitionBy(*on).orderBy(key)) - 1
+        return unpack(placed.withColumn(name, record(shard=F.col(name)["shard"], slot=slot)).drop(*on), name)
+
+    keyed, places = docs.withColumn(key, document_key()), places.withColumnRenamed("key", key)
+    if crowded.isEmpty():
+        return numbered(keyed, places, [key])
+    crowded = materialize(crowded.select(F.col("key").alias(key)))
+    # Equal rows differ only in where they lie. Once that is stored, it stays the same when a task runs again.
+    repeats = materialize(lookup(keyed.withColumn(part, F.spark_partition_id()), crowded, [key], "left_semi"))
+    parts = repeats.groupBy(key, part).agg(F.count("*").alias("rows")).join(places.drop("rows"), key)
+    starts = parts.withColumn("slot", F.col("slot") + _rows_before(Window.partitionBy(key).orderBy(part)))
+    others = lookup(keyed, crowded, [key], "left_anti")
+    return numbered(others, places, [key]).union(numbered(repeats, starts, [key, part]))
+
+
+def _rows_before(window: WindowSpec) -> Column:
+    return F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")
