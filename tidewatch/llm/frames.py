@@ -6,7 +6,10 @@ finds travels in one struct under a spare name, so the documents may have furthe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import lookup
@@ -33,14 +36,21 @@ def unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.drop(*rows.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but Spark frees the shuffle files at once, not when it next collects garbage."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query at its end, and not when it next collects garbage."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
     if before == "true":
-        return materialize(rows)
-    conf.set(_RELEASE_SHUFFLES, "true")
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the shuffle files are freed at once."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
