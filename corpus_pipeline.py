@@ -14,14 +14,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.frames import materialize_and_release
+from tidewatch.llm.frames import releasing_shuffles
 from tidewatch.llm.mixing import mix_sources
 from tidewatch.llm.pieces import sample_pieces
 from tidewatch.llm.quality import filter_documents
 from tidewatch.llm.repeats import remove_repeats
 from tidewatch.llm.simhash import drop_near_duplicates
 from tidewatch.llm.vocabularies import SENTENCEPIECE, vocabulary_path
-from tidewatch.session import builder
+from tidewatch.session import LoopTable, builder, temporary_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +59,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet table that the one before it wrote."""
+    """Apply the stages to the folder's documents. Each reads the Parquet table that the one before it wrote.
+
+    Once a stage's result is written, its working tables and its stored input are removed, so the shared folder
+    does not fill with a copy of the corpus for each stage.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *preparing, (_, last) = STAGES
+    corpus = LoopTable()
     for _, stage in preparing:
-        docs = materialize_and_release(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            kept = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                docs = corpus.replace(kept)
     return last(spark, docs, sf_dir)
 
 
