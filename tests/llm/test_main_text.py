@@ -28,6 +28,8 @@ BODY = paragraphs(BLOCKS[1:])
 COMMENTS = "".join(f'<div><a href="/u">reader {n}</a><p>{prose(n, 20)}</p></div>' for n in range(20, 24))
 LONG_COMMENTS = "".join(f"<article><p>{prose(n, 200)}</p></article>" for n in range(30, 36))
 HALVES = paragraphs(BLOCKS[1:3]), paragraphs(BLOCKS[3:])
+SUBTITLE = f"<h2>{BLOCKS[0]}</h2>"
+UNSIGNED = paragraphs([prose(n, 90) for n in range(40, 60)])
 
 LAYOUTS = {
     "declared": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id="cookieNotice">{prose(5, 40)}</div>
@@ -45,6 +47,14 @@ LAYOUTS = {
     "form around all": f'<form><nav>{LINKS}</nav><div class="page has-sidebar">{TITLE}{BODY}</div></form>',
     "list": f"{LINKS}<div>{TITLE}<ul>{''.join(f'<li>{block}' for block in BLOCKS[1:])}</ul></div>",
     "unclosed": f"<NAV>{LINKS}</NAV><DIV>{TITLE}{''.join(f'<P><b>{block}<br>' for block in BLOCKS[1:])}",
+    "long comments": f"<div>{LINKS}</div><div>{TITLE}{BODY}</div><div>{UNSIGNED}</div>",
+    "long comments, title apart": f"{LINKS}<div>{TITLE}<div>{BODY}</div></div><div>{UNSIGNED}</div>",
+    "long comments in main": f"<main><article>{TITLE}{BODY}</article><div>{UNSIGNED}</div></main>",
+    "labelled comments inside": f"<article>{TITLE}{BODY}<section><h2>20 Comments</h2>{UNSIGNED}</section></article>",
+    "signed comments inside": f"<div>{LINKS}</div><div>{TITLE}{BODY}<div>{COMMENTS}</div></div>",
+    "labelled boxes": f"{TITLE}{HALVES[0]}<div>Advertisement<p>{prose(6, 30)}</div>{HALVES[1]}<div>&copy; Site</div>",
+    "open for comments": f'<div>{LINKS}</div><div class="post comments-open">{SUBTITLE}{BODY}</div><div>End</div>',
+    "own header": f"<header><h1>Site</h1>{LINKS}</header><div><header>{TITLE}</header>{BODY}</div>",
 }
 
 
@@ -54,6 +64,21 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"{head}<body><!-- <p>old</p> -->{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("title", ["A title | Site", "Site &ndash; A  title"])
+def test_the_title_tells_the_headline_from_the_name_of_the_site(title):
+    site = f"<div><h1>Site</h1><p>{prose(9, 50)}</p></div>{LINKS}"
+    page = f"<title>{title}</title>{site}<div>{SUBTITLE}{BODY}</div><div>{UNSIGNED}</div>"
+    assert main_text(page).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize(
+    "part", ['<div><h2><a href="#x">Part</a></h2><p>{}</p></div>', "<section><h2>Comments on it</h2><p>{}</section>"]
+)
+def test_sections_that_resemble_comments_stay(part):
+    lines = main_text(f"<article>{TITLE}{''.join(map(part.format, BLOCKS[1:]))}</article>").split("\n")
+    assert lines[::2] == BLOCKS
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

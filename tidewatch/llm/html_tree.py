@@ -58,15 +58,19 @@ _MARKUP = re.compile(
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# What follows these words in a class describes the page or its subject, as in "has-sidebar" or "tag-cookies".
-_QUALIFIER = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_]\S*")
+# Classes that describe the page or its subject, as "has-sidebar", "tag-cookies" and "comments-open" do.
+_QUALIFIER = re.compile(r"(?<![a-zA-Z])(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|enabled))")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element. `own_chars` counts the text directly in it, and `in_link` and `in_article` include itself."""
+    """An element. `own_chars` counts the text directly in it, and `in_link` and `in_article` include itself.
+
+    `opening` is its first run of text, if that comes before all of its children. A `bare_header` is a header
+    outside declared content, which may belong to the site or to the article.
+    """
 
     tag: str
     css_class: str = ""
@@ -75,14 +79,17 @@ class Node:
     in_link: bool = False
     in_article: bool = False
     in_content: bool = False
+    bare_header: bool = False
     own_chars: int = 0
+    opening: str = ""
     children: list[Node] = field(default_factory=list)
 
 
 class Page:
-    """The `nodes` of a page in order, the body first, and its `pieces` of text with None between blocks."""
+    """A page's `title`, its `nodes` in order from the body on, and its `pieces` of text with None between blocks."""
 
     def __init__(self, html: str):
+        self.title = ""
         self.body = Node("body")
         self.nodes = [self.body]
         self.pieces: list[tuple[Node, str] | None] = []
@@ -105,12 +112,14 @@ class Page:
                 self._start(tag, attributes)
             elif not attributes.endswith(('"/', "'/", " /")):
                 position = _RAW_END[tag].search(html, position).start()
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[markup.end() : position]).split())
         self._add_text(html[position:])
 
     def _add_text(self, text: str) -> None:
-        if "&" in text:
-            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
-        node = self._open[-1][1]
+        text, node = _decoded(text), self._open[-1][1]
+        if not node.own_chars and not node.children:
+            node.opening = text.strip()
         node.own_chars += len(text.strip())
         self.pieces.append((node, text))
 
@@ -131,10 +140,10 @@ class Page:
         _, node, nearest_block = self._open[-1]
         css_class, furniture, is_header, is_content = _declared(tag, attributes)
         in_content = node.in_content or is_content
-        furniture = furniture or (is_header and not in_content)
-        if is_block or furniture or (tag == "a" and "href" in attributes.lower()):
+        bare_header = is_header and not in_content
+        if is_block or furniture or bare_header or (tag == "a" and "href" in attributes.lower()):
             in_link, in_article = node.in_link or tag == "a", node.in_article or tag == "article"
-            node = Node(tag, css_class, node, furniture, in_link, in_article, in_content)
+            node = Node(tag, css_class, node, furniture, in_link, in_article, in_content, bare_header)
             node.parent.children.append(node)
             self.nodes.append(node)
         self._depths[tag].append(len(self._open))
@@ -162,12 +171,16 @@ class Page:
             self._depths[self._open.pop()[0]].pop()
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=1024)
 def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """An element's class, and whether its start tag declares it to be furniture, a header, and content."""
     values = defaultdict(str, ((name.lower(), value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes)))
     # The id of a heading is an anchor made from its words, and says nothing about its part.
-    names = values["class"] if tag in HEADINGS else f"{values['class']} {values['id']}"
+    names = values["class"] if tag in HEADINGS else f"{values['class']} {values['id']} {values['itemprop']}"
     words = {word.lower() for word in _NAME_PART.findall(_QUALIFIER.sub("", names))}
     role = values["role"].lower()
     hidden = "hidden" in values or values["aria-hidden"] == "true" or bool(_INVISIBLE.search(values["style"]))

@@ -3,7 +3,7 @@
 Every element gets a density: its characters per tag, weighed down by its share of links. The element whose
 children have the largest sum of densities is the core of the text. The lowest density on the path from the body
 to the core is the page's threshold. It decides which neighbours continue the core, and which lists of links
-within it are dropped. What the markup declares to be furniture counts as links and is never text.
+within it are dropped. Furniture (see `furniture`) counts as links and is never text.
 """
 
 from __future__ import annotations
@@ -16,14 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.furniture import find_furniture
 from tidewatch.llm.html_tree import HEADINGS, Node, Page
 from tidewatch.llm.workers import ship_library
 
 _PARAGRAPHS = HEADINGS | frozenset("a blockquote caption dd dt figcaption li p pre".split())
 # Elements that are parts of a text, and never the container of a whole one.
 _TEXT_PARTS = _PARAGRAPHS | frozenset("dl figure ol table tbody thead tr ul".split())
-# How much more a sum counts where the markup declares content, and again where the title heads paragraphs.
+# How much more a sum counts for each hint: declared content, an article, and a title that heads paragraphs.
 _HINT_WEIGHT = 4
+# How much more it counts around the headline. Comments may well be many times as long as their article.
+_HEADLINE_WEIGHT = 16
+# A shorter block may be a mere date or byline.
+_MIN_BLOCK_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -69,6 +74,7 @@ class _Figures:
     chars: int = 0
     link_chars: int = 0
     heading_chars: int = 0
+    blocks: int = 0
     tags: int = 0
     link_tags: int = 0
     density: float = 0.0
@@ -80,10 +86,11 @@ class _Densities:
 
     def __init__(self, page: Page):
         self._page = page
-        self._furniture = _furniture(page)
+        self._furniture = find_furniture(page)
         self._of = {node: _Figures() for node in page.nodes}
         self._count()
         self._weigh()
+        self._story = self._around_headline()
         self.core = max(page.nodes, key=self._merit)
         self.threshold = min(self._of[node].density for node in _path_to_body(self.core))
 
@@ -105,6 +112,7 @@ class _Densities:
             # Text that lies directly in a container counts as a paragraph in it.
             own.tags += 1 + (node.own_chars > 0 and node.tag not in _PARAGRAPHS)
             own.link_tags += is_link
+            own.blocks += node.own_chars >= _MIN_BLOCK_CHARS and not is_link and node.tag not in HEADINGS
             if node.tag in HEADINGS and node not in self._furniture:
                 own.heading_chars = own.chars
             if node.parent:
@@ -112,6 +120,7 @@ class _Densities:
                 above.chars += own.chars
                 above.link_chars += own.link_chars
                 above.heading_chars += own.heading_chars
+                above.blocks += own.blocks
                 above.tags += own.tags
                 above.link_tags += own.link_tags
 
@@ -125,10 +134,28 @@ class _Densities:
                 if node.parent:
                     self._of[node.parent].density_sum += own.density
 
+    def _headline(self) -> Node | None:
+        """The longest heading that the page's title starts or ends with, or else the first of the top rank."""
+        headings = [node for node in self._page.nodes if node.tag in HEADINGS and self._of[node].density]
+        texts, title = {node: " ".join(node.opening.split()) for node in headings}, self._page.title
+        named = [node for node, text in texts.items() if text and (title.startswith(text) or title.endswith(text))]
+        first = next((node for node in headings if node.tag == "h1"), None)
+        return max(named, key=lambda node: len(texts[node]), default=first)
+
+    def _around_headline(self) -> set[Node]:
+        """The smallest subtree that holds the headline and two blocks of prose. One could be a tagline."""
+        path = _path_to_body(self._headline() or self._page.body)
+        story = {next((node for node in path if self._of[node].blocks > 1), self._page.body)}
+        for node in self._page.nodes:
+            if node.parent in story:
+                story.add(node)
+        return story
+
     def _merit(self, node: Node) -> float:
         tags = {child.tag for child in node.children if self._of[child].density}
         is_titled_text = "h1" in tags and ("p" in tags or node.own_chars > 0) and node.parent is not None
-        return self._of[node].density_sum * _HINT_WEIGHT ** (node.in_content + is_titled_text)
+        hints = node.in_content + node.in_article + is_titled_text
+        return self._of[node].density_sum * _HINT_WEIGHT**hints * _HEADLINE_WEIGHT ** (node in self._story)
 
     def _parts(self) -> list[Node]:
         """The subtrees that make up the text: the core's container, and what continues it on the way up."""
@@ -180,27 +207,6 @@ class _Densities:
         return 2 * (own.link_chars - declared) > own.chars - declared
 
 
-def _furniture(page: Page) -> set[Node]:
-    """The elements that are declared to be furniture, with all that they hold.
-
-    One that holds most of the page's plain text together with its title, main part or first article is a mere
-    wrapper, such as a form around the whole page.
-    """
-    first_article = next((node for node in page.nodes if node.tag == "article"), None)
-    landmarks = {node for node in page.nodes if node.tag in ("h1", "main") or node is first_article}
-    plain = {node: 0 if node.in_link else node.own_chars for node in page.nodes}
-    for node in reversed(page.nodes[1:]):
-        plain[node.parent] += plain[node]
-        if node in landmarks:
-            landmarks.add(node.parent)
-    furniture = set()
-    for node in page.nodes:
-        may_wrap = node in landmarks and node.tag not in ("aside", "footer", "header", "nav")
-        if node.parent in furniture or (node.furniture and not (may_wrap and 2 * plain[node] > plain[page.body])):
-            furniture.add(node)
-    return furniture
-
-
 def _path_to_body(node: Node) -> list[Node]:
     path = [node]
     while path[-1].parent:
