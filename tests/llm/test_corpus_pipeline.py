@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter((row.doc_id, row.text) for row in encoded) == Counter(mixed)
 
 
+def test_a_run_keeps_its_input_and_one_stored_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    planted_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("tidewatch.session._shared_root", lambda _: str(shared))
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    left = {file.parent: set(pq.read_schema(file).names) for file in shared.glob("*/*.parquet")}
+    assert sum(bool(columns & {"text", "context", "line"}) for columns in left.values()) == 1
+    assert encoded.count() > 0
+    assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == len(CLEAN | PLANTED)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name):
     docs = cluttered(documents(spark, odd_rows()), "kept", "fingerprint", "spans", "copy")
