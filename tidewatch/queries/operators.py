@@ -30,10 +30,10 @@ from tidewatch.sources.tables import (
     WEB_REQUESTS,
 )
 from tidewatch.sources.topics import FolderTopic, record_lines
-from tidewatch.streaming.intake import Input, is_end_marker
+from tidewatch.streaming.intake import Input
 from tidewatch.streaming.job import StreamJob
 from tidewatch.streaming.replay import Replay
-from tidewatch.streaming.windows import add_ranking, window_counts
+from tidewatch.streaming.windows import add_counts, add_ranking, window_counts
 
 _MINUTES = Windows("1 minute", "1 minute")
 
@@ -154,7 +154,7 @@ def late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     job, replay = StreamJob(spark, scratch_folder(spark, "late-drop")), Replay(deliveries=2)
     requests = Input("requests", WEB_REQUESTS.timed(replay.stream(WEB_REQUESTS.load(spark, data_dir), order="seq")))
     counts = window_counts(job, requests, TRAFFIC_DELAY, present("http_method"), "http_method", traffic.SLIDING_MINUTE)
-    job.append("counts", counts.where(~is_end_marker("window_end")))
+    add_counts(job, "counts", counts)
     replay.run(job)
     job.finish()
     return job.output("counts")
@@ -222,7 +222,7 @@ def side_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _closed_minutes(events: DataFrame, key: str, delay: str) -> DataFrame:
     job = StreamJob(events.sparkSession, scratch_folder(events.sparkSession, "closed-minutes"))
-    job.append("counts", window_counts(job, Input("events", events), delay, present(key), key, _MINUTES))
+    add_counts(job, "counts", window_counts(job, Input("events", events), delay, present(key), key, _MINUTES))
     job.catch_up()
     return job.output("counts")
 

@@ -1,68 +1,124 @@
 """Sliding windows over streams.
 
 Each window comes out once, when the latest event time minus the allowed `delay` reaches its last millisecond.
-Events are merged per pane before they are copied to their windows. The state is per window and not per pane,
-so a late event still counts in the windows that are open.
+A late event still counts in the windows that are open.
+
+The state store holds one row per open window, however many keys there are. Counts per key wait as panes in a
+carried table, and the batch operators add them up for the windows that a micro-batch closes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import micros
-from tidewatch.operators.ranking import by_count, top_n
-from tidewatch.operators.rows import named
+from tidewatch.operators.ranking import rank_panes
+from tidewatch.operators.rows import named, present
 from tidewatch.operators.sketches import distinct_sketch
-from tidewatch.operators.windows import Windows, panes
-from tidewatch.streaming.intake import Input, is_end_marker
+from tidewatch.operators.windows import Windows, panes, per_window, summed_panes
+from tidewatch.session import materialize, temporary_tables
+from tidewatch.streaming.carry import CarryOver
+from tidewatch.streaming.intake import Input
 from tidewatch.streaming.job import BatchHandler, StreamJob
 
 
-def window_counts(job: StreamJob, source: Input, delay: str, keep: Column, key: str, windows: Windows) -> DataFrame:
-    """The number of events that meet `keep`, `cnt`, per key and `window_end`."""
+@dataclass(frozen=True, eq=False)
+class WindowCounts:
+    """Counts per key and window, for `add_counts` or `add_ranking`. `pane_rows` streams the key, `ts` and `cnt`."""
+
+    pane_rows: DataFrame
+    key: str
+    windows: Windows
+
+
+def window_counts(job: StreamJob, source: Input, delay: str, keep: Column, key: str, windows: Windows) -> WindowCounts:
+    """The number of events that meet `keep`, per key and window."""
     return joint_window_counts(job, [source], delay, keep, key, windows)
 
 
 def joint_window_counts(
     job: StreamJob, sources: Sequence[Input], delay: str, keep: Column, key: str, windows: Windows
-) -> DataFrame:
+) -> WindowCounts:
     """`window_counts` over several inputs. A window waits for the one that is furthest behind."""
-    groups = _panes_by_window(job, sources, delay, keep, [key], windows, cnt=F.count("*"))
-    return groups.agg(F.sum("cnt").alias("cnt")).select(key, F.col("window.end").alias("window_end"), "cnt")
+    return WindowCounts(_pane_stream(job, sources, delay, keep, [key], windows, cnt=F.count("*")), key, windows)
 
 
 def window_distinct_estimates(
     job: StreamJob, source: Input, delay: str, keep: Column, member: str, windows: Windows
 ) -> DataFrame:
     """Per `window_end`: `cnt`, the events, and `members`, an estimate of the distinct `member` values."""
-    groups = _panes_by_window(job, [source], delay, keep, [], windows, cnt=F.count("*"), sketch=distinct_sketch(member))
-    merged = groups.agg(*named(cnt=F.sum("cnt"), members=F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
+    pane_rows = _pane_stream(job, [source], delay, keep, [], windows, cnt=F.count("*"), sketch=distinct_sketch(member))
+    totals = named(cnt=F.sum("cnt"), members=F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    merged = _by_window(pane_rows, windows).agg(*totals)
     return merged.select(F.col("window.end").alias("window_end"), "cnt", "members")
 
 
-def add_ranking(job: StreamJob, name: str, counts: DataFrame, key: str, n: int, report: BatchHandler) -> None:
-    """Pass the first `n` keys of each window of `window_counts` to `report` when the window closes.
+def add_counts(job: StreamJob, name: str, counts: WindowCounts) -> None:
+    """Send each key's `cnt` per `window_end` to the output `name` when the window closes."""
 
-    All of a window's counts come out in the same micro-batch, so they can be ranked there. No state
-    has to hold a window's keys together.
-    """
+    def write(closed: DataFrame, batch_id: int) -> None:
+        totals = per_window(summed_panes(closed, [counts.key]), counts.windows)
+        job.write(name, totals.select(counts.key, "window_end", "cnt"), batch_id)
+
+    _on_closing(job, name, counts, write, at_start=True)
+
+
+def add_ranking(job: StreamJob, name: str, counts: WindowCounts, key: str, n: int, report: BatchHandler) -> None:
+    """Pass the first `n` keys of each window of `window_counts` to `report` when the window closes."""
 
     def rank(closed: DataFrame, batch_id: int) -> None:
-        top = top_n(closed, ["window_end"], by_count(key), n).select("window_end", "rnk", key, "cnt").persist()
-        try:
-            if top.count():
-                report(top.where(~is_end_marker("window_end")), batch_id)
-        finally:
-            top.unpersist()
+        with temporary_tables():
+            report(materialize(rank_panes(closed, key, counts.windows, n)), batch_id)
 
-    job.for_each_batch(name, counts, rank)
+    _on_closing(job, name, counts, rank)
 
 
-def _panes_by_window(
+def _on_closing(job: StreamJob, name: str, counts: WindowCounts, handle: BatchHandler, at_start: bool = False) -> None:
+    """Pass the panes, cut down to the windows that a micro-batch closes, to `handle`.
+
+    With `at_start`, the first micro-batch is passed even if it closes nothing, so that an output exists from then on.
+    """
+    windows, waiting = counts.windows, CarryOver(job.folder / "_waiting" / name)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        closed, next_window = Observation(), windows.start("window_end")
+        bounds = named(start=F.min(next_window) - 1, stop=F.max(next_window))
+        rows = waiting.take_in(batch.observe(closed, *bounds), batch_id)
+        start, stop = closed.get["start"], closed.get["stop"]
+        if stop is not None:
+            handle(_within(rows, windows, F.lit(start), F.lit(stop)), batch_id)
+        elif at_start and batch_id == 0:
+            handle(_within(rows.limit(0), windows, F.lit(0)), batch_id)
+        waiting.pass_on(batch, batch_id, present("ts") if stop is None else windows.stop("ts") > stop)
+
+    def open_counts(watermark: Column) -> int:
+        rows = job.spark.read.parquet(waiting.latest())
+        totals = summed_panes(_within(rows, windows, windows.start(watermark)), [counts.key])
+        return totals.agg(F.zeroifnull(F.sum(F.col("stop") - F.col("start")))).first()[0]
+
+    # This aggregation gives each window that has events once, when the watermark closes it.
+    closings = _by_window(counts.pane_rows, windows).count().select(F.col("window.end").alias("window_end"))
+    both = counts.pane_rows.unionByName(closings, allowMissingColumns=True)
+    job.for_each_batch(name, both, step, count_pending=open_counts)
+
+
+def _within(pane_rows: DataFrame, windows: Windows, start: Column, stop: Column | None = None) -> DataFrame:
+    """The panes with only those of their windows that are numbered from `start`, and before `stop` if it is given."""
+    own_stop = windows.stop("ts") if stop is None else F.least(windows.stop("ts"), stop)
+    cut = pane_rows.withColumns({"start": F.greatest(windows.start("ts"), start), "stop": own_stop})
+    return cut.where(present("cnt") & (F.col("start") < F.col("stop"))).drop("ts", "window_end")
+
+
+def _by_window(pane_rows: DataFrame, windows: Windows) -> GroupedData:
+    return pane_rows.groupBy(F.window("ts", windows.size, windows.slide))
+
+
+def _pane_stream(
     job: StreamJob,
     sources: Sequence[Input],
     delay: str,
@@ -70,7 +126,7 @@ def _panes_by_window(
     keys: Sequence[str],
     windows: Windows,
     **aggregates: Column,
-) -> GroupedData:
+) -> DataFrame:
     def condense(events: DataFrame) -> DataFrame:
         return panes(events, keys, windows, ts=F.max("ts"), **aggregates).drop("start", "stop")
 
@@ -78,4 +134,4 @@ def _panes_by_window(
     spark_delay = f"{max(micros(delay) // micros('1 millisecond') - 1, 0)} milliseconds"
     first_end = windows.end(windows.start("ts"))
     streams = (job.watermarked(source, spark_delay, keep, first_end, condense) for source in sources)
-    return reduce(DataFrame.unionByName, streams).groupBy(*keys, F.window("ts", windows.size, windows.slide))
+    return reduce(DataFrame.unionByName, streams)
