@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import write_table
@@ -50,3 +51,18 @@ def test_the_state_of_a_joint_ranking_does_not_grow_with_the_items(job, stream,
     places = [(1, 7, 3), (2, 250, 2), (3, 0, 1)]
     assert rows_of(job.output("rankings")) == [(at(end), *place) for end in range(300, 3601, 300) for place in places]
     assert 0 < max(state_sizes) <= WINDOWS
+
+
+def test_a_range_reaches_the_queries_in_files_of_bounded_size(job, stream, tmp_path, monkeypatch):
+    file_sizes = []
+
+    def recording(job, queries, wait=StreamJob._await):
+        file_sizes.extend(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/_intake/inbox/**/*.parquet"))
+        wait(job, queries)
+
+    monkeypatch.setattr(StreamJob, "_await", recording)
+    monkeypatch.setattr("tidewatch.streaming.intake._EVENTS_PER_PARTITION", 50)
+    live.watch_items(job, stream(tables.BEHAVIOR_LINES, view_lines(KEYS)))
+    job.finish()
+    assert job.output("reports").count() == 12
+    assert sum(file_sizes) >= len(KEYS) and max(file_sizes) <= 50
