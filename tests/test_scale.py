@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings
+from tidewatch.operators import graphs
 from tidewatch.operators.joins import with_group_totals
 from tidewatch.operators.timeline import Timeline, sum_before
 from tidewatch.plans import fraud, items, lateness, logins, orders, shoppers, traffic
@@ -83,3 +84,20 @@ def test_a_lookup_lets_spark_split_a_dominant_key(spark, capsys):
         totals = with_group_totals(rows, ["key"], size=F.count("*")).groupBy("key").agg(F.max("size"), F.sum("id"))
         assert len(totals.collect()) == 10_000
         assert "skew=true" in plan_of(totals, capsys)
+
+
+def test_page_rank_broadcasts_nothing_and_fills_its_tasks_before_it_adds_more(spark, monkeypatch, capsys):
+    def recording(flows, tolerance, settle=graphs._settled_arrivals):
+        tasks.append(int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return settle(flows, tolerance)
+
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(graphs, "_settled_arrivals", recording)
+    monkeypatch.setattr(graphs, "_EDGES_PER_PART", 2)
+    size = 4 * cores
+    ring = spark.range(size).selectExpr("id AS source", f"(id + 1) % {size} AS target", "1 AS weight")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(size), "spark.sql.maxBroadcastTableSize": "1b"}):
+        scores = graphs.page_rank(spark.range(size).toDF("node"), ring)
+        assert [row.score for row in scores.collect()] == pytest.approx([1 / size] * size)
+    assert "Broadcast" not in plan_of(scores, capsys)
+    assert tasks == [cores]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import lookup
@@ -20,6 +20,7 @@ _LEVELS_PER_TABLE = 64
 _HOPS_BEFORE_PRUNING = 12
 _STEPS_PER_CHECK = 8
 _EDGES_PER_PART = 50_000
+_PARTS_PER_TASK = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -95,17 +96,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if size is None:
         return nodes.select("node", F.lit(0.0).alias("score"))
     # A step is short and always the same, so it gets a fixed plan and no more tasks than the graph needs.
-    partitions = min(shuffle_partitions(edges.sparkSession), size // _EDGES_PER_PART + 2)
+    partitions = _tasks_per_step(edges.sparkSession, size)
     walker = tuned_session(
         edges.sparkSession, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
     )
     arrivals = _settled_arrivals(materialize(_flows(nodes, edges), walker), tolerance)
-    time_spent = nodes.join(materialize(arrivals, nodes.sparkSession), "id").select(
+    time_spent = nodes.join(_shuffled(materialize(arrivals, nodes.sparkSession)), "id").select(
         "node", (F.col("score") * F.col("stay")).alias("score")
     )
     return time_spent.withColumn("score", F.col("score") / time_spent.agg(F.sum("score")).first()[0])
 
 
+def _tasks_per_step(spark: SparkSession, size: int) -> int:
+    """Once every core has a task, tasks grow before they multiply, since each one reports to Spark in every step."""
+    parts = size // _EDGES_PER_PART + 2
+    return min(shuffle_partitions(spark), parts, max(spark.sparkContext.defaultParallelism, parts // _PARTS_PER_TASK))
+
+
+def _shuffled(per_node: DataFrame) -> DataFrame:
+    """Keep a table that grows with the graph from being broadcast, however small its compressed files look."""
+    return per_node.hint("merge")
+
+
 def _numbered_nodes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Each node with a short `id`, the number of `parts` for its edges, and how a walker leaves it.
 
@@ -138,8 +150,8 @@ def _flows(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each node also gets a flow of no chance to itself, which takes its own facts along to the next step.
     """
-    sources = nodes.select(F.col("node").alias("source"), "id", "parts", "chance_per_weight")
-    targets = nodes.select(*named(target=F.col("node"), target_id=F.col("id")))
+    sources = _shuffled(nodes.select(F.col("node").alias("source"), "id", "parts", "chance_per_weight"))
+    targets = _shuffled(nodes.select(*named(target=F.col("node"), target_id=F.col("id"))))
     moves = lookup(lookup(edges.where(F.col("source") != F.col("target")), sources, ["source"]), targets, ["target"])
     onward = named(
         part=F.pmod(F.xxhash64("target_id"), "parts"),
