@@ -66,3 +66,11 @@ def test_a_range_reaches_the_queries_in_files_of_bounded_size(job, stream, tmp_p
     job.finish()
     assert job.output("reports").count() == 12
     assert sum(file_sizes) >= len(KEYS) and max(file_sizes) <= 50
+
+
+def test_the_state_of_client_rates_does_not_grow_with_the_clients(job, stream, state_sizes):
+    requests = stream(tables.WEB_REQUESTS, [(key, str(key), "-", "GET", "/", T0 * 1000) for key in KEYS])
+    live.watch_client_rates(job, tables.WEB_REQUESTS.timed(requests))
+    job.finish()
+    assert rows_of(job.output("counts")) == sorted((str(key), at(end), 1) for key in KEYS for end in range(5, 61, 5))
+    assert 0 < max(state_sizes) <= WINDOWS
