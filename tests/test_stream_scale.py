@@ -74,3 +74,12 @@ def test_the_state_of_client_rates_does_not_grow_with_the_clients(job, stream, s
     job.finish()
     assert rows_of(job.output("counts")) == sorted((str(key), at(end), 1) for key in KEYS for end in range(5, 61, 5))
     assert 0 < max(state_sizes) <= WINDOWS
+
+
+def test_the_traffic_ranking_does_not_copy_its_clients_to_their_windows(job, stream, state_sizes):
+    lines = (f"c{key} - - {at(0):%d/%m/%Y:%H:%M:%S} +0000 GET /" for key in (*KEYS, 9))
+    live.watch_traffic(job, stream(tables.ACCESS_LOG_LINES, list(enumerate(lines))))
+    job.finish()
+    reports = [report for _, report in rows_of(job.output("reports"))]
+    assert len(reports) == 12 and all("No1:  商品ID=c9  浏览量=2\nNo2:  商品ID=c0 " in report for report in reports)
+    assert 0 < max(state_sizes) <= WINDOWS
