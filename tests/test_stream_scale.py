@@ -83,3 +83,18 @@ def test_the_traffic_ranking_does_not_copy_its_clients_to_their_windows(job, str
     reports = [report for _, report in rows_of(job.output("reports"))]
     assert len(reports) == 12 and all("No1:  商品ID=c9  浏览量=2\nNo2:  商品ID=c0 " in report for report in reports)
     assert 0 < max(state_sizes) <= WINDOWS
+
+
+@pytest.mark.parametrize(("watch", "wake_ups"), [(live.watch_login_bursts, 1), (live.watch_failure_sequences, 0)])
+def test_waiting_events_count_as_pending_and_only_their_times_are_state(job, stream, state_sizes, watch, wake_ups):
+    logins = stream(tables.LOGIN_EVENTS, [(key, key, "a", "fail", T0) for key in KEYS])
+    watch(job, tables.LOGIN_EVENTS.timed(logins))
+    job.catch_up()
+    assert job.pending_rows == len(KEYS) + wake_ups
+    assert max(state_sizes) == 1 + wake_ups
+
+
+def test_each_key_is_pending_once_in_each_of_its_open_windows(job, stream):
+    live.watch_items(job, stream(tables.BEHAVIOR_LINES, [*view_lines(KEYS), (-1, f"1,0,1,pv,{T0 + 600}")]))
+    job.catch_up()
+    assert job.pending_rows == 10 * len(KEYS) + 2
