@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_table
-from tests.support import T0, at, rows_of
+from tests.support import T0, assert_matches_sql, at, request_rows, rows_of
+from tests.test_streaming import Harness
 from tidewatch.jobs import live
+from tidewatch.queries import streams, streams_sql
 from tidewatch.sources import tables
+from tidewatch.streaming import intake
 from tidewatch.streaming.job import StreamJob
 
 KEYS = range(300)
@@ -85,6 +91,63 @@ def test_the_traffic_ranking_does_not_copy_its_clients_to_their_windows(job, str
     assert 0 < max(state_sizes) <= WINDOWS
 
 
+def check_traffic_reports(spark, folder, seconds) -> None:
+    """Run the traffic job on one request at each of the seconds, each from another client."""
+    lines = (f"c{key} - - {at(second):%d/%m/%Y:%H:%M:%S} +0000 GET /" for key, second in enumerate(seconds))
+    data_dir = write_table(folder, tables.ACCESS_LOG_LINES, list(enumerate(lines)))
+    assert assert_matches_sql(streams.hot_traffic_job(spark, data_dir), streams_sql.HOT_TRAFFIC_JOB, data_dir) > 0
+
+
+@pytest.mark.parametrize("seconds", [range(1_200), [0, 100] * 600], ids=["steady", "floods"])
+def test_no_task_writes_a_whole_range(spark, tmp_path, monkeypatch, seconds):
+    rows_by_task = Counter()
+
+    def recording(*arguments, write=intake._write_ranges):
+        write(*arguments)
+        task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+        rows_by_task.update(rows_of(spark.read.parquet(arguments[-1].path).select(task)))
+
+    monkeypatch.setattr(intake, "_write_ranges", recording)
+    monkeypatch.setattr(intake, "_EVENTS_PER_PARTITION", 100)
+    monkeypatch.setattr(intake, "_EVENTS_PER_MERGE_TASK", 100)
+    check_traffic_reports(spark, tmp_path, seconds)
+    assert rows_by_task.total() >= len(seconds) and max(rows_by_task.values()) <= 200
+
+
+def test_a_larger_backlog_is_read_and_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    largest_tasks, session_settings = [], spark.conf.getAll
+
+    def largest_task(rows) -> int:
+        return max(Counter(rows.withColumn("task", F.spark_partition_id()).toPandas()["task"]).values())
+
+    def reading(self, staged, n_events, cuts=intake.Intake._cuts):
+        largest_tasks.extend(map(largest_task, staged))
+        return cuts(self, staged, n_events)
+
+    def merging(rows, *arguments, write=intake._write_ranges):
+        largest_tasks.append(largest_task(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(intake.Intake, "_cuts", reading)
+    monkeypatch.setattr(intake, "_write_ranges", merging)
+    monkeypatch.setattr(intake, "_EVENTS_PER_PARTITION", 50)
+    monkeypatch.setattr(intake, "_EVENTS_PER_MERGE_TASK", 50)
+    check_traffic_reports(spark, tmp_path, range(1_200))
+    assert len(largest_tasks) == 2 and max(largest_tasks) <= 100
+    assert spark.conf.getAll == session_settings
+
+
+def test_a_release_for_several_tasks_sets_its_late_events_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "_EVENTS_PER_MERGE_TASK", 1)
+    harness = Harness(spark, tmp_path)
+    harness.add(live.watch_client_rates, tables.WEB_REQUESTS)
+    harness.catch_up_with(tables.WEB_REQUESTS, request_rows([("a", "/", 0), ("b", "/", 500)]))
+    job = harness.catch_up_with(tables.WEB_REQUESTS, request_rows([("late", "/", 1), ("c", "/", 999)]))
+    assert rows_of(job.output("late/requests"), "ip", "ts") == [("late", at(1))]
+    assert job.accounts()["requests"].released.late == 1
+    assert rows_of(job.output("counts"), "ip", "cnt") == [("a", 1)] * 12 + [("b", 1)] * 12
+
+
 @pytest.mark.parametrize(("watch", "wake_ups"), [(live.watch_login_bursts, 1), (live.watch_failure_sequences, 0)])
 def test_waiting_events_count_as_pending_and_only_their_times_are_state(job, stream, state_sizes, watch, wake_ups):
     logins = stream(tables.LOGIN_EVENTS, [(key, key, "a", "fail", T0) for key in KEYS])
