Read waiting events in place in alert_feed_stream

Symptom: alert_feed_stream read 16,941,310 rows for tables of 1,616,000, nearly all of them from its own intermediate files.
Evidence: Each released span was copied to a second table before analysis, wake-up rows were stored beside the orders, and whole tables were scanned for a span's last rows, such as 401,358 rows to keep 6.
Fix: Sequence detectors work straight from the waiting table, which now leaves out wake-up rows and has time-ordered files with time statistics, so a span's last rows come from the last pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 1052 s, shuffle 1.50 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2466 -> 2323 s, shuffle 9.01 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 20.63 -> 13.68 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1170 -> 1098 s, shuffle 1.54 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.56 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -36,7 +36,7 @@ class Pattern:
         return F.lit(True) if self.adjacent else self.begin | self.then
 
 
-def attempts(events: DataFrame, keys: Sequence[str], pattern: Pattern) -> DataFrame:
+def attempts(events: DataFrame, keys: Sequence[str], pattern: Pattern, like: DataFrame | None = None) -> DataFrame:
     """One row for every event that begins the pattern. Events are ordered by `ts`, then `seq`.
 
     Besides the keys, the row has:
@@ -45,6 +45,8 @@ def attempts(events: DataFrame, keys: Sequence[str], pattern: Pattern) -> DataFr
         next       its followers in order, whether in time or not; fewer than wanted if they run out
         deadline   the time by which the attempt expires, or null without a time bound
         matched    whether the attempt met the whole pattern
+
+    If the events are costly to compute, the large keys can be looked for in `like`. See `Timeline.of`.
     """
     events = events.where(pattern.concerns())
     event = F.struct(*(name for name in events.columns if name not in keys))
@@ -57,15 +59,15 @@ def attempts(events: DataFrame, keys: Sequence[str], pattern: Pattern) -> DataFr
     if pattern.within is not None:
         deadline = later("ts", pattern.within)
         matched &= last_event()["ts"] < deadline
-    beginnings = Timeline.of(events, keys).scan(**scans).rows.where(pattern.begin)
+    beginnings = Timeline.of(events, keys, like=like).scan(**scans).rows.where(pattern.begin)
     return beginnings.select(
         *keys, event.alias("begin"), "next", deadline.alias("deadline"), matched.alias("matched")
     )
 
 
-def matches(events: DataFrame, keys: Sequence[str], pattern: Pattern) -> DataFrame:
+def matches(events: DataFrame, keys: Sequence[str], pattern: Pattern, like: DataFrame | None = None) -> DataFrame:
     """The attempts that met the pattern: the keys, `begin` and `next`."""
-    return attempts(events, keys, pattern).where("matched").select(*keys, "begin", "next")
+    return attempts(events, keys, pattern, like).where("matched").select(*keys, "begin", "next")
 
 
 def timeouts(events: DataFrame, keys: Sequence[str], pattern: Pattern) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 
 from tidewatch.sources.folders import Folder
 
+_TIME_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
+
 
 class CarryOver:
     """The rows that each micro-batch left for the next, in folders named by the batch's number.
@@ -34,17 +36,29 @@ class CarryOver:
     def pass_on(self, batch: DataFrame, batch_id: int, needed: Column) -> None:
         """Complete the table that `take_in` began with those of the carried rows that are still `needed`."""
         if path := self.latest(before=batch_id):
-            _read_like(batch, path).where(needed).write.mode("append").parquet((self._folder / str(batch_id)).path)
+            _write(_read_like(batch, path).where(needed), self._folder / str(batch_id), "append")
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         target = self._folder / str(batch_id)
         target.create()
-        rows.write.mode("overwrite").parquet(target.path)
+        _write(rows, target, "overwrite")
         self._written = [folder for folder in self._written if folder.path != target.path] + [target]
         # This batch may be run again, so the folder before it stays. Older ones from this run can go.
         while len(self._written) > 2:
             self._written.pop(0).discard()
 
 
+def _write(rows: DataFrame, folder: Folder, mode: str) -> None:
+    """Store times as microseconds. Unlike Spark's default type, those let a filter on time skip files and pages."""
+    # A streaming query has a session of its own, so no other writer sees the setting.
+    conf = rows.sparkSession.conf
+    before = conf.get(_TIME_TYPE_SETTING)
+    conf.set(_TIME_TYPE_SETTING, "TIMESTAMP_MICROS")
+    try:
+        rows.write.mode(mode).parquet(folder.path)
+    finally:
+        conf.set(_TIME_TYPE_SETTING, before)
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -34,6 +34,10 @@ class Span(NamedTuple):
     first: Column
     last: Column
 
+    def recent(self, duration: str) -> Column:
+        """Whether `ts` is later than `duration` before `last`, in a form that is pushed down to the scan."""
+        return F.col("ts") > earlier(self.last, duration)
+
 
 @dataclass(frozen=True, eq=False)
 class Detector(ABC):
@@ -45,6 +49,10 @@ class Detector(ABC):
         """For an event that starts a wait, when the wait ends, so that a quiet stream ends it too."""
         return None
 
+    def longest_wait(self) -> str:
+        """How long after its event a wake-up can come."""
+        return "0 seconds"
+
     def timed(self, events: DataFrame) -> DataFrame:
         """The stream of events with the time, in `ts`, until which each awaits the watermark."""
         return events
@@ -54,8 +62,11 @@ class Detector(ABC):
         return events.groupBy(*events.columns).count().drop("count")
 
     @abstractmethod
-    def find(self, rows: DataFrame, span: Span) -> DataFrame:
-        """The findings in the carried and released rows. Those with `due` set are reported now."""
+    def find(self, rows: DataFrame, span: Span, unmerged: DataFrame) -> DataFrame:
+        """The findings in the carried and released rows. Those with `due` set are reported now.
+
+        Each pass over `rows` merges them anew. `unmerged` has the same keys and times, and costs only a scan.
+        """
 
     @abstractmethod
     def carry(self, rows: DataFrame, findings: DataFrame, span: Span) -> DataFrame:
@@ -71,11 +82,15 @@ class Bursts(Detector):
     def wake_up_at(self) -> Column:
         return later("ts", self.horizon)
 
+    def longest_wait(self) -> str:
+        return self.horizon
+
     def hold(self, events: DataFrame) -> DataFrame:
         return ticks(events, self.keys)
 
-    def find(self, rows: DataFrame, span: Span) -> DataFrame:
-        return bursts(rows, self.keys, self.horizon).withColumn("due", self.wake_up_at() <= span.last)
+    def find(self, rows: DataFrame, span: Span, unmerged: DataFrame) -> DataFrame:
+        # The ticks are read several times. From a table, that never merges them again.
+        return bursts(materialize(rows), self.keys, self.horizon).withColumn("due", self.wake_up_at() <= span.last)
 
     def carry(self, rows: DataFrame, findings: DataFrame, span: Span) -> DataFrame:
         return findings.where(~F.col("due")).drop("due")
@@ -91,11 +106,11 @@ class Matches(Detector):
         if self.pattern.within is None:
             raise ValueError("a pattern on a stream needs a time bound")
 
-    def find(self, rows: DataFrame, span: Span) -> DataFrame:
-        return matches(rows, self.keys, self.pattern).withColumn("due", last_event()["ts"] >= span.first)
+    def find(self, rows: DataFrame, span: Span, unmerged: DataFrame) -> DataFrame:
+        return matches(rows, self.keys, self.pattern, like=unmerged).withColumn("due", last_event()["ts"] >= span.first)
 
     def carry(self, rows: DataFrame, findings: DataFrame, span: Span) -> DataFrame:
-        return rows.where(later("ts", self.pattern.within) > span.last)
+        return rows.where(span.recent(self.pattern.within))
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,9 +126,12 @@ class Outcomes(Detector):
     def wake_up_at(self) -> Column:
         return F.when(self.pattern.begin, later("ts", self.pattern.within))
 
-    def find(self, rows: DataFrame, span: Span) -> DataFrame:
+    def longest_wait(self) -> str:
+        return self.pattern.within
+
+    def find(self, rows: DataFrame, span: Span, unmerged: DataFrame) -> DataFrame:
         decided = F.col("matched") | (F.col("deadline") <= span.last)
-        return attempts(rows, self.keys, self.pattern).withColumn("due", decided)
+        return attempts(rows, self.keys, self.pattern, like=unmerged).withColumn("due", decided)
 
     def carry(self, rows: DataFrame, findings: DataFrame, span: Span) -> DataFrame:
         return findings.where(~F.col("due")).select(*self.keys, "begin.*")
@@ -139,13 +157,14 @@ class TrailingCounts(Detector):
         groups = events.groupBy(*events.drop("exact").columns)
         return groups.agg(*named(cnt=F.count("*"), last_ts=F.timestamp_micros(F.max("exact"))))
 
-    def find(self, rows: DataFrame, span: Span) -> DataFrame:
+    def find(self, rows: DataFrame, span: Span, unmerged: DataFrame) -> DataFrame:
+        rows = materialize(rows)
         subjects = rows.where(present("seq")).drop("cnt", "last_ts")
         counted = with_trailing_count(subjects, rows.where(~present("seq")), self.keys, self.length)
         return counted.withColumn("due", F.lit(True))
 
     def carry(self, rows: DataFrame, findings: DataFrame, span: Span) -> DataFrame:
-        return rows.where(~present("seq") & (later("ts", self.length) > span.last))
+        return rows.where(~present("seq") & span.recent(self.length))
 
 
 def add_detector(job: StreamJob, name: str, events: DataFrame, detector: Detector, report: BatchHandler) -> None:
@@ -158,25 +177,26 @@ def add_detector(job: StreamJob, name: str, events: DataFrame, detector: Detecto
         if times.get["first"] is not None:
             span = Span(**{end: F.timestamp_micros(F.lit(value)) for end, value in times.get.items()})
             analyse(held.where(F.col("ts").between(*span) & present(*detector.keys)), span, batch_id)
-            needed = F.col("ts") > span.last
+            # An event stays while its wake-up is pending. Later spans begin after it, so it is not released again.
+            needed = span.recent(detector.longest_wait())
         waiting.pass_on(batch, batch_id, needed)
 
     def analyse(released: DataFrame, span: Span, batch_id: int) -> None:
         with temporary_tables() as cleanup:
-            # The events are read several times. From a table, that never merges them again.
-            rows = carry_over.joined_with(materialize(detector.hold(released)), batch_id)
-            findings = detector.find(rows, span).persist()
+            rows = carry_over.joined_with(detector.hold(released), batch_id)
+            findings = detector.find(rows, span, carry_over.joined_with(released, batch_id)).persist()
             cleanup.callback(findings.unpersist)
             report(findings.where("due").drop("due"), batch_id)
             carry_over.save(detector.carry(rows, findings, span), batch_id)
 
     def still_held(watermark: Column) -> int:
-        held = job.spark.read.parquet(waiting.latest()).drop("_passed")
+        held = _with_wake_ups(job.spark.read.parquet(waiting.latest()).drop("_passed"), detector.wake_up_at())
         return detector.hold(held.where(F.col("ts") > watermark)).count()
 
-    timed = detector.timed(_with_wake_ups(events, detector.wake_up_at()))
+    timed = detector.timed(events)
+    awaited = _with_wake_ups(timed, detector.wake_up_at())
     # This aggregation gives each time once, when the watermark passes it, and never that of a late event.
-    passed = timed.groupBy("ts").count().select(F.unix_micros("ts").alias("_passed"))
+    passed = awaited.groupBy("ts").count().select(F.unix_micros("ts").alias("_passed"))
     job.for_each_batch(name, timed.unionByName(passed, allowMissingColumns=True), step, count_pending=still_held)
 
 

@@ -321,7 +321,9 @@ def _shared_out(rows: DataFrame, n_ranges: int, n_events: int) -> DataFrame:
     shares = math.ceil(n_events / n_ranges / _EVENTS_PER_PARTITION)
     # The partition that a row comes from also divides a flood of events in one instant.
     task = F.col("range") * shares + F.pmod(F.hash("ts").cast("long") + F.spark_partition_id(), F.lit(shares))
-    return rows.withColumn("_task", task.cast("int")).repartitionById(n_ranges * shares, "_task").drop("_task")
+    shared = rows.withColumn("_task", task.cast("int")).repartitionById(n_ranges * shares, "_task").drop("_task")
+    # This takes the place of the writer's sort. In time order, a range's last events can be read without the rest.
+    return shared.sortWithinPartitions("range", "ts")
 
 
 def _cuts_before(time: Column, cuts: Sequence[int], skipped: int = 0) -> Column:
