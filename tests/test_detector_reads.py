@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import write_table
-from tests.support import T0, arrivals, assert_matches_sql, at, rows_of
+from tests.support import T0, arrivals, assert_matches_sql, at, request_rows, rows_of
 from tests.test_streaming import Harness
 from tidewatch.jobs import live
 from tidewatch.queries import streams, streams_sql
-from tidewatch.sources.tables import LOGIN_EVENTS, ORDER_EVENTS
+from tidewatch.sources.tables import LOGIN_EVENTS, ORDER_EVENTS, WEB_REQUESTS
 
 EVENTS = 6_000
 
@@ -76,3 +76,28 @@ def test_the_alert_feed_on_repeated_null_and_late_rows(spark, tmp_path):
     ]
     schemas = (pq.read_metadata(file).schema for file in tmp_path.glob("job/alerts/**/*.parquet"))
     assert {schema.column(schema.names.index("alert_ts")).physical_type for schema in schemas} == {"INT96"}
+
+
+def test_failed_logins_and_their_traffic_are_read_in_the_same_passes(spark, tmp_path, small_pages, rows_moved):
+    logins = [(1, f"c{second % 7}", "fail", second) for second in range(0, EVENTS, 10)]
+    write_table(tmp_path, LOGIN_EVENTS, arrivals(logins))
+    sent = [(f"c{second % 7}", "/", second) for second in range(EVENTS)]
+    data_dir = write_table(tmp_path, WEB_REQUESTS, request_rows(sent[1::2] + sent[::2]))
+    enriched = streams.failed_login_traffic_stream(spark, data_dir)
+    moved, events = rows_moved(), len(logins) + len(sent)
+    assert events <= moved["read"] < 7.5 * events
+    assert moved["written"] < 4.5 * events
+    assert assert_matches_sql(enriched, streams_sql.FAILED_LOGIN_TRAFFIC_STREAM, data_dir) == len(logins)
+
+
+def test_failed_login_traffic_on_repeated_and_null_rows(spark, tmp_path, sliced):
+    logins = arrivals([(1, "a", "fail", 60), (None, "a", "fail", 61), (2, None, "fail", 60), (3, "", "fail", 60)])
+    write_table(tmp_path, LOGIN_EVENTS, logins * 2 + [(0, 4, "a", "fail", T0 + 60)])
+    sent = request_rows([("a", None, -0.001), ("a", "/", 0), ("a", "/", 59.999), ("a", "/", 60), (None, "/", 30)])
+    enriched = streams.failed_login_traffic_stream(spark, write_table(tmp_path, WEB_REQUESTS, sent * 2))
+    assert rows_of(enriched) == [
+        (0, 1, "a", at(60), 4, at(59.999)),
+        (0, 4, "a", at(60), 4, at(59.999)),
+        (1, None, "a", at(61), 4, at(60)),
+        (3, 3, "", at(60), 0, None),
+    ]
