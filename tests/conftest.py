@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 
 import pytest
 
@@ -64,3 +65,21 @@ def sliced(spark):
     """Treat every key as a large one, so that a few rows are enough to cross slice boundaries."""
     with settings(spark, EVERY_ROW_A_CUT):
         yield
+
+
+@pytest.fixture
+def rows_moved(spark):
+    """A function that gives the rows read from files, written to them and shuffled since the test began."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+
+    def totals() -> Counter:
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+        moved = Counter()
+        for number in {number for job in jobs for number in job.stageIds}:
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+        return moved
+
+    return totals

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,24 +24,6 @@ def small_pages(spark):
     conf.unset("parquet.page.row.count.limit")
 
 
-@pytest.fixture
-def rows_moved(spark):
-    """A function that gives the rows read from files and written to them since the test began."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    first_job = context.dagScheduler().numTotalJobs()
-
-    def totals() -> Counter:
-        context.listenerBus().waitUntilEmpty()
-        jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-        moved = Counter()
-        for number in {number for job in jobs for number in job.stageIds}:
-            stage = context.statusStore().lastStageAttempt(number)
-            moved.update(read=stage.inputRecords(), written=stage.outputRecords())
-        return moved
-
-    return totals
-
-
 def test_the_alert_feed_neither_copies_a_span_nor_rereads_it_for_its_end(spark, tmp_path, small_pages, rows_moved):
     logins = [(second // 20, "a", "fail" if second % 20 < 5 else "success", second) for second in range(EVENTS)]
     orders = [(step // 2 + step // 1_001, ("create", "pay")[step % 2], 30 * step) for step in range(EVENTS)]

@@ -83,9 +83,9 @@ def with_places(pane_rows: DataFrame, rankings: DataFrame, key: str, windows: Wi
         .agg(F.collect_list(F.struct("window_end", "rnk", "cnt")).alias("places"))
     )
     blocked = pane_rows.withColumn("_block", floor_div(F.col("start"), windows.overlap))
-    ends = {"_first": windows.end(F.col("start")), "_last": windows.end(F.col("stop") - 1)}
-    own = F.filter("places", lambda place: place["window_end"].between(F.col("_first"), F.col("_last")))
-    return lookup(blocked.withColumns(ends), nearby, [key, "_block"]).select(*pane_rows.columns, own.alias("places"))
+    first, last = windows.end(F.col("start")), windows.end(F.col("stop") - 1)
+    own = F.filter("places", lambda place: place["window_end"].between(first, last))
+    return lookup(blocked, nearby, [key, "_block"]).select(*pane_rows.columns, own.alias("places"))
 
 
 def ranking_changes(rankings: DataFrame, former: DataFrame, key: str, prefix: str, how: str = "left") -> DataFrame:

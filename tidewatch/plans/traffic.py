@@ -15,7 +15,7 @@ from tidewatch.operators.joins import with_group_totals
 from tidewatch.operators.ranking import most_frequent, with_places
 from tidewatch.operators.rows import named, present
 from tidewatch.operators.timeline import Timeline, following
-from tidewatch.operators.windows import Windows, panes, stretches, with_run
+from tidewatch.operators.windows import Windows, panes, stretches, summed_panes, with_run
 from tidewatch.session import materialize
 
 SLIDING_MINUTE = Windows("1 minute", "5 seconds")
@@ -32,19 +32,24 @@ def hot_traffic(
 
 def hot_client_top_pages(requests: DataFrame, windows: Windows = SLIDING_MINUTE, n: int = TOP_N) -> DataFrame:
     """The busiest clients, each with its number of different urls and the one it requested most."""
-    url_panes = panes(requests.where(present("ip")), ["ip", "url"], windows, url_cnt=F.count("url"))
-    ranking = ("window_end", "rnk", "ip", "cnt")
-    per_url = (
-        with_places(url_panes, hot_traffic(requests, "ip", windows, n), "ip", windows)
-        .select("ip", "url", "url_cnt", F.inline("places"))
-        .groupBy(*ranking, "url")
-        .agg(F.sum("url_cnt").alias("url_cnt"))
+    rankings = hot_traffic(requests, "ip", windows, n)
+    url_panes = panes(requests.where(present("ip")), ["ip", "url"], windows, cnt=F.count("*"))
+    hot_panes = with_places(url_panes, rankings, "ip", windows).where(F.size("places") > 0)
+    # Requests without a url keep their client in the result, but count for no page.
+    has_url = present("url").cast("long")
+    per_url = summed_panes(hot_panes, ["ip", "url"]).withColumns(
+        {"n_urls": has_url, "top_url": F.col("url"), "top_url_cnt": has_url * F.col("cnt")}
     )
-    return per_url.groupBy(*ranking).agg(
-        F.count("url").alias("n_urls"),
-        F.min(F.struct(-F.col("url_cnt"), "url"))["url"].alias("top_url"),
-        F.max("url_cnt").alias("top_url_cnt"),
+    summary = named(
+        n_urls=F.sum("n_urls"),
+        top_url=F.min(F.struct(-F.col("top_url_cnt"), "top_url"))["top_url"],
+        top_url_cnt=F.max("top_url_cnt"),
     )
+    # A url's stretches never overlap, so the urls can be summed up before anything is copied to windows.
+    # Each stretch lies within a pane's windows, and so finds its places as a pane does.
+    per_range = per_url.groupBy("ip", "start", "stop").agg(*summary)
+    per_place = with_places(per_range, rankings, "ip", windows).select("*", F.inline("places"))
+    return per_place.groupBy("window_end", "rnk", "ip", "cnt").agg(*summary)
 
 
 def rate_episodes(requests: DataFrame, min_requests: int = 30, windows: Windows = SLIDING_MINUTE) -> DataFrame:
